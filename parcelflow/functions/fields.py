@@ -221,3 +221,44 @@ def page_verdict(title, text, kind: str) -> Column:
         )
     missing = t.contains(config.MISSING_TITLE_PHRASE) | missing_body
     return F.when(blocked, "blocked").when(missing, "missing").otherwise("ok")
+
+
+def phrase_flags(text) -> Column:
+    """Which verdict phrases a text holds (case-insensitive); NULL when the text is NULL.
+
+    Lets a job test a wide text column where it is read and carry four booleans onward
+    instead of the text itself.
+    """
+    t = col_of(text)
+    low = F.lower(t)
+    return F.when(
+        t.isNotNull(),
+        F.struct(
+            low.contains(config.BLOCKED_PHRASE).alias("blocked"),
+            low.contains(config.REJECTED_TITLE_PHRASES[0]).alias("err400"),
+            low.contains(config.MISSING_TITLE_PHRASE).alias("err404"),
+            low.contains(config.MISSING_BODY_PHRASE).alias("gone"),
+        ),
+    )
+
+
+def verdict_from_flags(title_flags, text_flags, kind: str) -> Column:
+    """:func:`page_verdict` over :func:`phrase_flags` of the title and of the text."""
+    tf, bf = col_of(title_flags), col_of(text_flags)
+
+    def has(flags: Column, name: str) -> Column:
+        return F.coalesce(flags[name], F.lit(False))
+
+    blocked = has(tf, "blocked") | has(bf, "blocked")
+    if kind == "search":
+        return (
+            F.when(blocked, "blocked")
+            .when(has(tf, "err400") | has(tf, "err404"), "rejected")
+            .when(has(bf, "gone"), "missing")
+            .otherwise("ok")
+        )
+    return (
+        F.when(blocked, "blocked")
+        .when(has(tf, "err404") | has(bf, "gone"), "missing")
+        .otherwise("ok")
+    )

@@ -15,6 +15,7 @@ from parcelflow.functions import fields
 from parcelflow.operators import archive as archive_ops
 from parcelflow.operators import captures as capture_ops
 from parcelflow.operators import pages, quality, traffic
+from parcelflow.operators.common import spread_small_scan
 from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
 from parcelflow.plans import cards as card_plan
@@ -35,16 +36,21 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _pages(spark: SparkSession, base: str) -> DataFrame:
+    """Captures for jobs that run the page pass, spread over every core when the file is small."""
+    return spread_small_scan(_t(spark, base, "captures"), "page_id")
+
+
 def structured_run(spark: SparkSession, base: str) -> StructuredRun:
-    return StructuredRun(_t(spark, base, "cities"), _t(spark, base, "captures"), crawl_config(spark))
+    return StructuredRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
 
 
 def deep_run(spark: SparkSession, base: str) -> deep_plan.DeepRun:
-    return deep_plan.DeepRun(_t(spark, base, "cities"), _t(spark, base, "captures"), crawl_config(spark))
+    return deep_plan.DeepRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
 
 
 def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
-    return card_plan.CardRun(_t(spark, base, "cities"), _t(spark, base, "captures"), crawl_config(spark))
+    return card_plan.CardRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
 
 
 # Cities and frontier -------------------------------------------------------------------
@@ -93,47 +99,47 @@ def fetch_volume_by_hour(spark, base):
 
 
 def node_text(spark, base):
-    return pages.node_text(_t(spark, base, "captures"))
+    return pages.node_text(_pages(spark, base))
 
 
 def visible_text(spark, base):
-    return pages.visible_text(_t(spark, base, "captures"))
+    return pages.visible_text(_pages(spark, base))
 
 
 def text_lines(spark, base):
-    return pages.text_lines(_t(spark, base, "captures"))
+    return pages.text_lines(_pages(spark, base))
 
 
 def page_status(spark, base):
-    return pages.page_status(_t(spark, base, "captures"))
+    return pages.page_status(_pages(spark, base))
 
 
 def jsonld_objects(spark, base):
-    return pages.jsonld_objects(_t(spark, base, "captures"))
+    return pages.jsonld_objects(_pages(spark, base))
 
 
 def property_objects(spark, base):
-    return pages.property_objects(_t(spark, base, "captures"))
+    return pages.property_objects(_pages(spark, base))
 
 
 def itemlist_links_all(spark, base):
-    return pages.itemlist_links_all(_t(spark, base, "captures"))
+    return pages.itemlist_links_all(_pages(spark, base))
 
 
 def itemlist_links_first(spark, base):
-    return pages.itemlist_links_first(_t(spark, base, "captures"))
+    return pages.itemlist_links_first(_pages(spark, base))
 
 
 def anchor_links(spark, base):
-    return pages.anchor_links(_t(spark, base, "captures"))
+    return pages.anchor_links(_pages(spark, base))
 
 
 def links_with_fallback(spark, base):
-    return pages.links_with_fallback(_t(spark, base, "captures"))
+    return pages.links_with_fallback(_pages(spark, base))
 
 
 def jsonld_parse_failures(spark, base):
-    parsed = pages.parse(_t(spark, base, "captures"), ["jsonld"], ["page_id", "url"])
+    parsed = pages.parse(_pages(spark, base), ["jsonld"], ["page_id", "url"])
     return parsed.filter(F.col("scripts") > 0).select(
         "page_id", "url", "scripts", "invalid", F.size("objects").cast("int").alias("objects")
     )
@@ -143,7 +149,7 @@ def jsonld_parse_failures(spark, base):
 
 
 def _lines(spark, base, profiles):
-    return pages.page_lines(_t(spark, base, "captures"), profiles)
+    return pages.page_lines(_pages(spark, base), profiles)
 
 
 def text_price(spark, base):
@@ -180,7 +186,7 @@ def labelled_contact(spark, base):
 
 
 def _objects(spark, base):
-    parsed = pages.parse(_t(spark, base, "captures"), ["jsonld"], ["page_id"])
+    parsed = pages.parse(_pages(spark, base), ["jsonld"], ["page_id"])
     return parsed.select("page_id", fields.property_objects("objects").alias("props"))
 
 
@@ -244,11 +250,7 @@ def crawl_rejects(spark, base):
 
 
 def recrawl_queue(spark, base):
-    caps = _t(spark, base, "captures")
-    status = pages.page_status(caps).select("page_id", "verdict")
-    run = StructuredRun(_t(spark, base, "cities"), caps, crawl_config(spark))
-    verdicts = run.latest.select("url", "page_id").join(status, "page_id", "inner").select("url", "verdict")
-    return quality.recrawl_queue(run, verdicts)
+    return quality.recrawl_queue(structured_run(spark, base))
 
 
 def link_name_variants(spark, base):
@@ -321,15 +323,15 @@ def profile_disagreement(spark, base):
 
 
 def price_cards(spark, base):
-    return card_plan.price_cards(_t(spark, base, "captures"))
+    return card_plan.price_cards(_pages(spark, base))
 
 
 def distinct_cards(spark, base):
-    return card_plan.distinct_cards(card_plan.price_cards(_t(spark, base, "captures")))
+    return card_plan.distinct_cards(card_plan.price_cards(_pages(spark, base)))
 
 
 def card_line_classes(spark, base):
-    cards = card_plan.distinct_cards(card_plan.price_cards(_t(spark, base, "captures")))
+    cards = card_plan.distinct_cards(card_plan.price_cards(_pages(spark, base)))
     return card_plan.card_line_classes(cards)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.session import checkpoint_dir
+
 # Largest row count a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -37,3 +39,29 @@ def dense_positions(df: DataFrame, group: list[str], block: str, order: list[str
         .withColumn(out, (F.col("_off") + F.col("_r")).cast("int"))
         .drop("_off", "_r")
     )
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and read on from there.
+
+    Used on narrow per-page tables that several branches of a job read: the page pass
+    behind them then runs once, and a lost executor re-reads checkpoint files instead of
+    re-parsing HTML.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a plain scan that yields fewer partitions than the cluster has cores.
+
+    A small capture file is one or two row groups, so its scan is one or two tasks and the
+    page pass would run on one or two cores. Large inputs already scan as many partitions
+    and pass through unchanged, so raw HTML is shuffled only when the input is small.
+    Call this on the scan itself (before any exchange); filters and column pruning still
+    reach the parquet reader below the repartition.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)

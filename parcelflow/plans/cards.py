@@ -16,7 +16,7 @@ from parcelflow.config import CrawlConfig
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.functions.text import ustrip
 from parcelflow.operators.captures import latest_by_url
-from parcelflow.operators.common import bounded_broadcast, dense_positions
+from parcelflow.operators.common import bounded_broadcast, cut_lineage, dense_positions
 from parcelflow.operators.frontier import city_dimension, search_frontier
 from parcelflow.sources.tables import with_capture_defaults
 
@@ -126,9 +126,12 @@ class CardRun:
     def pages(self) -> DataFrame:
         """Card-view search pages: each frontier URL with its latest capture's cards."""
         front = bounded_broadcast(search_frontier(self.cities, self.conf, ["cards"]).drop("profile"))
-        parsed = parse_cards(self.captures)
+        # Only card-view search pages are parsed: the frontier is small (cities x pages),
+        # so a broadcast semi-join drops every other capture before the page pass.
+        wanted = self.captures.join(front.select("url"), "url", "left_semi")
+        parsed = parse_cards(wanted)
         latest = latest_by_url(parsed, ["page_id", "fetched_at", "cards"])
-        return front.join(latest, "url", "inner")
+        return cut_lineage(front.join(latest, "url", "inner"))
 
     @cached_property
     def cards(self) -> DataFrame:

@@ -18,7 +18,7 @@ from parcelflow.functions import fields
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.functions.text import lines_of
 from parcelflow.operators.captures import latest_by_url
-from parcelflow.operators.common import bounded_broadcast, dense_positions
+from parcelflow.operators.common import bounded_broadcast, cut_lineage, dense_positions
 from parcelflow.operators.frontier import city_dimension, search_frontier
 from parcelflow.operators.pages import deep_text, fallback_links, link_name, page_title
 from parcelflow.sources.tables import with_capture_defaults
@@ -71,7 +71,7 @@ class DeepRun:
     def latest(self) -> DataFrame:
         per_capture = deep_page_fields(self.captures)
         cols = [c for c in per_capture.columns if c != "url"]
-        return latest_by_url(per_capture, cols)
+        return cut_lineage(latest_by_url(per_capture, cols))
 
     @cached_property
     def resolved_pages(self) -> DataFrame:

@@ -20,7 +20,7 @@ from parcelflow.functions import fields
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.functions.text import lines_of
 from parcelflow.operators.captures import latest_by_url, usable
-from parcelflow.operators.common import bounded_broadcast, dense_positions
+from parcelflow.operators.common import bounded_broadcast, cut_lineage, dense_positions
 from parcelflow.operators.frontier import city_dimension, search_frontier
 from parcelflow.operators.pages import bad_entry_count, link_name, links_all
 from parcelflow.sources.tables import with_capture_defaults
@@ -33,7 +33,10 @@ LISTING_COLUMNS = [
 def structured_page_fields(captures: DataFrame) -> DataFrame:
     """Per capture: fetch outcome, structured links and listing fields (narrow columns).
 
-    Unusable captures (status other than 200 or empty HTML) are not parsed.
+    Unusable captures (status other than 200 or empty HTML) are not parsed. The detail
+    verdict (blocked / missing / ok, from the title and text) is worked out for usable
+    pages only; the captured title and body text are reduced to phrase flags before the
+    Python step, so they never travel through it.
     """
     caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
     caps = caps.select(
@@ -43,15 +46,22 @@ def structured_page_fields(captures: DataFrame) -> DataFrame:
         "fetched_at",
         usable().alias("usable"),
         F.coalesce(F.col("html") == "", F.lit(False)).alias("empty_html"),
+        F.when(usable(), fields.phrase_flags("title")).alias("title_flags"),
+        F.when(usable(), fields.phrase_flags("body_text")).alias("body_flags"),
         F.when(usable(), F.col("html")).alias("html"),
     )
     parsed = page_pass(
         caps,
-        ["jsonld", "node_text"],
-        keep=["page_id", "url", "status", "fetched_at", "usable", "empty_html"],
+        ["jsonld", "node_text", "title_html"],
+        keep=["page_id", "url", "status", "fetched_at", "usable", "empty_html", "title_flags", "body_flags"],
     )
     props = fields.property_objects("objects")
     lines = lines_of("node_text")
+    verdict = fields.verdict_from_flags(
+        F.coalesce("title_flags", fields.phrase_flags("title_html")),
+        F.coalesce("body_flags", fields.phrase_flags("node_text")),
+        "detail",
+    )
     return parsed.select(
         "page_id",
         "url",
@@ -59,6 +69,7 @@ def structured_page_fields(captures: DataFrame) -> DataFrame:
         "fetched_at",
         "usable",
         "empty_html",
+        F.when(F.col("usable"), verdict).alias("verdict"),
         links_all("objects").alias("links"),
         bad_entry_count("objects").alias("bad_entries"),
         F.coalesce(fields.offer_price(props), fields.text_price(lines)).alias("price"),
@@ -89,7 +100,7 @@ class StructuredRun:
         """One row per captured URL: the latest capture's outcome, links and fields."""
         per_capture = structured_page_fields(self.captures)
         cols = [c for c in per_capture.columns if c != "url"]
-        return latest_by_url(per_capture, cols)
+        return cut_lineage(latest_by_url(per_capture, cols))
 
     @cached_property
     def search_pages(self) -> DataFrame:
