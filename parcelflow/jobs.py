@@ -22,7 +22,12 @@ from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure
-from parcelflow.sources.tables import read_table
+from parcelflow.sources.tables import read_table, stream_table
+from parcelflow.streaming import captures as stream_captures
+from parcelflow.streaming import links as stream_links
+from parcelflow.streaming import traffic as stream_traffic
+from parcelflow.streaming.captures import read_output
+from parcelflow.streaming.runs import append_to_files, finish, job_folder, use_rocksdb_state
 
 PORTAL_HOST = "https://www.gharkhoj.example"
 
@@ -393,3 +398,47 @@ def request_response_pairs(spark, base):
 
 def response_content_types(spark, base):
     return traffic.response_content_types(_t(spark, base, "responses"))
+
+
+# Streams -----------------------------------------------------------------------------------
+# Each job reads its tables with ``readStream``, runs until the files present are processed
+# (``availableNow``), and returns everything its sink holds. Checkpoint and output live in a
+# folder of the shared checkpoint folder named for the job and its inputs, so running it
+# again resumes: only files that arrived since are read, and nothing is emitted twice.
+
+
+def new_links_stream(spark, base):
+    use_rocksdb_state(spark)
+    folder = job_folder(spark, "new_links_stream", base)
+    keys = stream_links.new_link_keys(
+        stream_table(spark, base, "captures"), _t(spark, base, "cities"), crawl_config(spark)
+    )
+    finish(append_to_files(keys, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_output(spark, f"{folder}/out", stream_links.LINK_KEY_SCHEMA)
+
+
+def structured_listings_stream(spark, base):
+    use_rocksdb_state(spark)
+    folder = job_folder(spark, "structured_listings_stream", base)
+    rows = stream_links.streamed_listings(
+        stream_table(spark, base, "captures"), _t(spark, base, "cities"), crawl_config(spark)
+    )
+    finish(append_to_files(rows, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_output(spark, f"{folder}/out", stream_links.STREAM_LISTING_SCHEMA)
+
+
+def capture_quarantine_stream(spark, base):
+    folder = job_folder(spark, "capture_quarantine_stream", base)
+    return stream_captures.run_quarantine(
+        spark, stream_table(spark, base, "captures"), f"{folder}/out", f"{folder}/checkpoint"
+    )
+
+
+def traffic_stream(spark, base):
+    configure(spark)
+    folder = job_folder(spark, "traffic_stream", base)
+    events = stream_traffic.traffic_events(
+        stream_table(spark, base, "requests"), stream_table(spark, base, "responses")
+    )
+    finish(append_to_files(events, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_output(spark, f"{folder}/out", stream_traffic.TRAFFIC_SCHEMA)

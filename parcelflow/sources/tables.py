@@ -40,12 +40,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None):
-    """Read one crawl table as a stream of parquet files with its declared schema."""
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one crawl table as a stream with its declared schema.
+
+    The table is either a folder of parquet files (new files are picked up as they land)
+    or a single ``{name}.parquet`` file inside ``base``.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def with_capture_defaults(df: DataFrame) -> DataFrame:
