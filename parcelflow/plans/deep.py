@@ -80,6 +80,7 @@ class DeepRun:
             self.latest.select("url", "page_id", "search_verdict", "found"), "url", "left"
         )
         attempt = F.struct(
+            F.col("url"),
             F.col("page_id"),
             F.coalesce(F.col("search_verdict"), F.lit("failed")).alias("verdict"),
             F.col("found.links").alias("links"),
@@ -96,6 +97,7 @@ class DeepRun:
             F.col("page_no").cast("int").alias("page_no"),
             F.when(chosen["verdict"] == "ok", chosen["page_id"]).alias("page_id"),
             rank.alias("template_rank"),
+            chosen["url"].alias("url"),
             chosen["verdict"].alias("verdict"),
             F.when(chosen["verdict"] == "ok", chosen["links"]).alias("links"),
         )
@@ -221,3 +223,27 @@ def seen_update(run: DeepRun, seen: DataFrame) -> DataFrame:
     earlier = seen.filter(F.col("url").isNotNull()).select("city_id", "url")
     attempted = run.distinct_links.select("city_id", "url")
     return earlier.unionByName(attempted).distinct()
+
+
+def deep_rejects(run: DeepRun) -> DataFrame:
+    """Everything the deep crawl passed over: cities, abandoned page numbers, skipped listings.
+
+    stage 'city' (url NULL): empty_slug or bad_max_pages. stage 'search': the page number's
+    reported template URL with its verdict (blocked, failed, rejected or missing). stage
+    'detail': a distinct link whose detail page was blocked, missing or absent.
+    """
+    city_rows = run.dimension.select(
+        "city_id",
+        F.lit(None).cast("string").alias("url"),
+        F.lit("city").alias("stage"),
+        F.when(F.col("slug") == "", "empty_slug")
+        .when(F.coalesce(F.col("max_pages") < 1, F.lit(True)), "bad_max_pages")
+        .alias("reason"),
+    ).filter(F.col("reason").isNotNull())
+    search_rows = run.resolved_pages.filter(F.col("verdict") != "ok").select(
+        "city_id", "url", F.lit("search").alias("stage"), F.col("verdict").alias("reason")
+    )
+    detail_rows = run.link_verdicts.filter(F.col("verdict") != "ok").select(
+        "city_id", "url", F.lit("detail").alias("stage"), F.col("verdict").alias("reason")
+    )
+    return city_rows.unionByName(search_rows).unionByName(detail_rows)
