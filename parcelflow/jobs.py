@@ -144,10 +144,13 @@ def links_with_fallback(spark, base):
 
 
 def jsonld_parse_failures(spark, base):
-    parsed = pages.parse(_pages(spark, base), ["jsonld"], ["page_id", "url"])
-    return parsed.filter(F.col("scripts") > 0).select(
-        "page_id", "url", "scripts", "invalid", F.size("objects").cast("int").alias("objects")
-    )
+    return pages.jsonld_report(_pages(spark, base))
+
+
+def jsonld_quarantine(spark, base):
+    """Captures whose every JSON-LD script is invalid: nothing structured can be read from them."""
+    report = pages.jsonld_report(_pages(spark, base))
+    return report.filter(F.col("invalid") == F.col("scripts"))
 
 
 # Field rules, one page at a time -----------------------------------------------------------
@@ -254,6 +257,10 @@ def crawl_rejects(spark, base):
     return quality.crawl_rejects(structured_run(spark, base))
 
 
+def deep_rejects(spark, base):
+    return deep_plan.deep_rejects(deep_run(spark, base))
+
+
 def recrawl_queue(spark, base):
     return quality.recrawl_queue(structured_run(spark, base))
 

@@ -110,3 +110,24 @@ def archive_fill_trend(archive: DataFrame) -> DataFrame:
         F.col("m.missing").cast("bigint").alias("missing"),
         fill_pct(F.col("m.missing"), F.col("total")).alias("pct"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the fill trend.
+
+ARCHIVE_FILL_TREND_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM listing_archive),
+per_day AS (
+    SELECT CAST(scraped_at AS DATE) AS day, count(*) AS total,
+           count_if(price = 'N/A') AS m_price, count_if(location = 'N/A') AS m_location,
+           count_if(size = 'N/A') AS m_size, count_if(contact = 'N/A') AS m_contact
+    FROM rows GROUP BY 1
+), stacked AS (
+    SELECT day, total, 'price' AS field, m_price AS missing FROM per_day
+    UNION ALL SELECT day, total, 'location', m_location FROM per_day
+    UNION ALL SELECT day, total, 'size', m_size FROM per_day
+    UNION ALL SELECT day, total, 'contact', m_contact FROM per_day
+)
+SELECT day, field, CAST(total AS BIGINT) AS total, CAST(missing AS BIGINT) AS missing,
+       CAST(round_even((1 - CAST(missing AS DOUBLE) / CAST(total AS DOUBLE)) * 100, 0) AS INTEGER) AS pct
+FROM stacked
+"""

@@ -123,3 +123,62 @@ def latest_row_window(df: DataFrame, key: list[str], order: list) -> DataFrame:
     """Keep the first row per ``key`` in ``order`` (for small or already-narrow frames)."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what some of
+# these jobs return; the tests compare each job with its statement.
+
+FETCHED_OK_SQL = """
+SELECT page_id, url, final_url, fetched_at
+FROM captures
+WHERE status = 200 AND html IS NOT NULL AND html <> ''
+"""
+
+LATEST_CAPTURES_SQL = """
+SELECT url, page_id, status, fetched_at, n_captures
+FROM (
+    SELECT url, page_id, status, fetched_at,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn,
+           CAST(count(*) OVER (PARTITION BY url) AS BIGINT) AS n_captures
+    FROM captures
+    WHERE url IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+CAPTURE_SCAN_SQL = """
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY page_id) AS copies FROM captures
+)
+SELECT page_id, url, coalesce(final_url, url) AS final_url, coalesce(status, 200) AS status,
+       html, title, body_text, fetched_at
+FROM counted
+WHERE page_id IS NOT NULL AND url IS NOT NULL AND html IS NOT NULL AND copies = 1
+"""
+
+REFETCH_CHANGES_SQL = """
+WITH ordered AS (
+    SELECT url, status, fetched_at, html,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS first_rn,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS last_rn,
+           count(*) OVER (PARTITION BY url) AS n
+    FROM captures
+    WHERE url IS NOT NULL
+)
+SELECT f.url, CAST(f.n AS BIGINT) AS n_captures,
+       f.status AS first_status, l.status AS latest_status,
+       f.fetched_at AS first_at, l.fetched_at AS latest_at,
+       f.html IS DISTINCT FROM l.html AS html_changed
+FROM ordered f JOIN ordered l ON f.url = l.url AND l.last_rn = 1
+WHERE f.first_rn = 1 AND f.n >= 2
+"""
+
+FETCH_VOLUME_BY_HOUR_SQL = """
+SELECT date_trunc('hour', fetched_at) AS hour,
+       CASE WHEN url LIKE '%-spid-%' OR url LIKE '%-npxid-%' THEN 'detail' ELSE 'search' END AS kind,
+       CAST(CAST(trunc(status / 100) AS INTEGER) * 100 AS INTEGER) AS status_class,
+       CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(html = '') AS BIGINT) AS empty_html
+FROM captures
+GROUP BY ALL
+"""

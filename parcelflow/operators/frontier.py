@@ -69,3 +69,54 @@ def search_frontier(cities: DataFrame, conf: CrawlConfig, profiles=("deep", "str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names). DuckDB's regular
+# expressions know only ASCII blanks, so Python's whitespace set is spelled out.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SLUG = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(city, "
+    f"'^{_WS}+|{_WS}+$', '', 'g')), '(?:{_WS}|_)+', '-', 'g'), '[^a-z0-9-]', '', 'g'), '-{{2,}}', '-', 'g'), '-')"
+)
+
+CITY_DIMENSION_SQL = f"""
+WITH slugged AS (
+    SELECT city_id, city, max_pages, {_SLUG} AS slug FROM cities
+), spaced AS (
+    SELECT *, replace(slug, '-', ' ') AS s FROM slugged
+)
+SELECT city_id, slug,
+       CASE WHEN slug = '' THEN NULL ELSE array_to_string(list_transform(range(1, length(s) + 1), lambda i:
+           CASE WHEN substr(s, i, 1) BETWEEN 'a' AND 'z'
+                     AND (i = 1 OR NOT (substr(s, i - 1, 1) BETWEEN 'a' AND 'z'))
+                THEN upper(substr(s, i, 1)) ELSE substr(s, i, 1) END), '') END AS name,
+       upper(substr(city, 1, 1)) || lower(substr(city, 2)) AS card_name,
+       slug <> '' AND coalesce(max_pages >= 1, false) AS valid_deep,
+       coalesce(max_pages >= 1, false) AS valid_structured
+FROM spaced
+"""
+
+SEARCH_FRONTIER_SQL = f"""
+WITH pages AS (
+    SELECT city_id, city, {_SLUG} AS slug, CAST(unnest(range(1, max_pages + 1)) AS INTEGER) AS page_no
+    FROM cities
+    WHERE max_pages >= 1
+), suffixed AS (
+    SELECT *, CASE WHEN page_no = 1 THEN '' ELSE '-page-' || page_no END AS suffix FROM pages
+)
+SELECT 'deep' AS profile, city_id, page_no, 1 AS template_rank,
+       'https://www.gharkhoj.example/property-in-' || slug || '-ffid' || suffix AS url
+FROM suffixed WHERE slug <> ''
+UNION ALL
+SELECT 'deep', city_id, page_no, 2,
+       'https://www.gharkhoj.example/property-for-sale-in-' || slug || '-ffid' || suffix
+FROM suffixed WHERE slug <> ''
+UNION ALL
+SELECT 'structured', city_id, page_no, 1,
+       'https://www.gharkhoj.example/property-in-' || slug || '-ffid' || suffix
+FROM suffixed
+UNION ALL
+SELECT 'cards', city_id, page_no, 1,
+       'https://www.gharkhoj.example/search/property/buy/' || city || suffix || '?city=1&preference=S&res_com=R'
+FROM suffixed
+"""

@@ -98,6 +98,14 @@ def jsonld_objects(captures: DataFrame) -> DataFrame:
     )
 
 
+def jsonld_report(captures: DataFrame) -> DataFrame:
+    """Per capture with JSON-LD scripts: how many, how many invalid, how many objects kept."""
+    parsed = parse(captures, ["jsonld"], ["page_id", "url"])
+    return parsed.filter(F.col("scripts") > 0).select(
+        "page_id", "url", "scripts", "invalid", F.size("objects").cast("int").alias("objects")
+    )
+
+
 def property_objects(captures: DataFrame) -> DataFrame:
     return jsonld_objects(captures).filter(F.col("type").isin(*config.PROPERTY_TYPES))
 

@@ -134,3 +134,77 @@ def response_content_types(responses: DataFrame) -> DataFrame:
             F.count_if("_kept").alias("kept"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what these
+# jobs return; the tests compare each job with its statement.
+
+XHR_REQUESTS_SQL = """
+SELECT seq, url, resource_type, method
+FROM requests
+WHERE resource_type IN ('xhr', 'fetch')
+"""
+
+JSON_RESPONSES_SQL = """
+SELECT seq, url, CAST(length(body) AS INTEGER) AS length, substr(body, 1, 120) AS sample, body
+FROM responses
+WHERE contains(headers['content-type'], 'json') AND length(body) > 200
+"""
+
+REQUEST_SUMMARY_SQL = """
+WITH calls AS (
+    SELECT seq, url, resource_type, method FROM requests WHERE resource_type IN ('xhr', 'fetch')
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY seq, url, method, resource_type) AS rn FROM calls
+)
+SELECT CAST(rn AS INTEGER) AS rank, seq, method, resource_type, substr(url, 1, 100) AS url,
+       (SELECT CAST(count(*) AS BIGINT) FROM calls) AS total
+FROM ranked
+WHERE rn <= 30
+"""
+
+RESPONSE_SUMMARY_SQL = """
+WITH kept AS (
+    SELECT seq, url, CAST(length(body) AS INTEGER) AS length, substr(body, 1, 120) AS sample
+    FROM responses
+    WHERE contains(headers['content-type'], 'json') AND length(body) > 200
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY seq) AS rn FROM kept
+)
+SELECT CAST(rn AS INTEGER) AS rank, seq, substr(url, 1, 90) AS url, length, sample,
+       (SELECT CAST(count(*) AS BIGINT) FROM kept) AS total
+FROM ranked
+WHERE rn <= 25
+"""
+
+API_ENDPOINT_STATS_SQL = """
+SELECT split_part(url, '?', 1) AS endpoint,
+       CAST(count(DISTINCT seq) AS BIGINT) AS calls,
+       list_sort(list_distinct(list(upper(method)))) AS methods,
+       min(seq) AS first_seq,
+       max(seq) AS last_seq
+FROM requests
+WHERE resource_type IN ('xhr', 'fetch')
+GROUP BY 1
+"""
+
+REQUEST_RESPONSE_PAIRS_SQL = """
+WITH reqs AS (
+    SELECT DISTINCT ON (seq) seq, url, resource_type, method FROM requests ORDER BY seq
+)
+SELECT r.seq, r.url, r.resource_type, r.method,
+       p.seq IS NOT NULL AS answered,
+       p.headers['content-type'] AS content_type,
+       CAST(length(p.body) AS INTEGER) AS body_length
+FROM reqs r LEFT JOIN responses p ON r.seq = p.seq
+"""
+
+RESPONSE_CONTENT_TYPES_SQL = """
+SELECT headers['content-type'] AS content_type,
+       CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(body IS NULL) AS BIGINT) AS null_bodies,
+       CAST(count_if(coalesce(contains(headers['content-type'], 'json'), false)
+                     AND coalesce(length(body) > 200, false)) AS BIGINT) AS kept
+FROM responses
+GROUP BY 1
+"""
