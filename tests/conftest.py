@@ -33,7 +33,7 @@ def data_root() -> str:
 
 
 def table_rows(base: str, name: str) -> list[dict]:
-    """A whole table as plain Python rows, for the row-by-row reference versions."""
+    """A whole table as plain Python rows, for the row-by-row versions of the jobs."""
     return pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
 
 
