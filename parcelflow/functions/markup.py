@@ -371,12 +371,3 @@ def price_cards(page: str, symbol: str = "₹") -> tuple[int, list[str]]:
         if p is not None:
             cards.append(_rendered_lines(p))
     return count, cards
-
-
-def resolve(base: str | None, href: str | None) -> str | None:
-    if href is None:
-        return None
-    try:
-        return urljoin(base or "", href)
-    except ValueError:
-        return None

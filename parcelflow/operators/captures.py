@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import config
-from parcelflow.operators.common import bounded_broadcast
 from parcelflow.sources.tables import CAPTURE_COLUMNS, with_capture_defaults
 
 
@@ -25,7 +24,8 @@ def capture_scan(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
         .filter(F.col("_copies") > 1)
         .select("page_id", F.lit(True).alias("_repeated"))
     )
-    tagged = caps.join(bounded_broadcast(repeated), "page_id", "left")
+    # The repeated ids are few; adaptive execution broadcasts them once their size is known.
+    tagged = caps.join(repeated, "page_id", "left")
     reason = (
         F.when(F.col("page_id").isNull(), "missing_page_id")
         .when(F.col("url").isNull(), "missing_url")
@@ -119,11 +119,6 @@ def fetch_volume_by_hour(captures: DataFrame) -> DataFrame:
     )
 
 
-def latest_row_window(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    """Keep the first row per ``key`` in ``order`` (for small or already-narrow frames)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what some of
 # these jobs return; the tests compare each job with its statement.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelflow.session import checkpoint_dir
 
 # Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

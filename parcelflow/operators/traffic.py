@@ -7,7 +7,7 @@ which is unique per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DATA_CALL_TYPES = ("xhr", "fetch")
@@ -46,12 +46,12 @@ def json_responses(responses: DataFrame) -> DataFrame:
 def request_summary(requests: DataFrame, n: int = 30, width: int = 100) -> DataFrame:
     """The first ``n`` data calls by seq, URLs cut to ``width``, each with the total count."""
     calls = xhr_requests(requests)
-    total = calls.agg(F.count(F.lit(1)).alias("total"))
+    total = calls.select(F.count(F.lit(1))).scalar()
     first = calls.orderBy("seq", "url", "method", "resource_type").limit(n)
     ranked = first.withColumn(
         "rank", F.row_number().over(_global_order("seq", "url", "method", "resource_type"))
-    )
-    return ranked.crossJoin(total).select(
+    ).withColumn("total", total)
+    return ranked.select(
         F.col("rank").cast("int"),
         "seq",
         "method",
@@ -63,10 +63,10 @@ def request_summary(requests: DataFrame, n: int = 30, width: int = 100) -> DataF
 
 def response_summary(responses: DataFrame, n: int = 25, width: int = 90) -> DataFrame:
     data = json_responses(responses)
-    total = data.agg(F.count(F.lit(1)).alias("total"))
+    total = data.select(F.count(F.lit(1))).scalar()
     first = data.orderBy("seq").limit(n)
-    ranked = first.withColumn("rank", F.row_number().over(_global_order("seq")))
-    return ranked.crossJoin(total).select(
+    ranked = first.withColumn("rank", F.row_number().over(_global_order("seq"))).withColumn("total", total)
+    return ranked.select(
         F.col("rank").cast("int"),
         "seq",
         F.substring("url", 1, width).alias("url"),
@@ -77,9 +77,7 @@ def response_summary(responses: DataFrame, n: int = 25, width: int = 90) -> Data
 
 
 def _global_order(*cols):
-    from pyspark.sql import Window
-
-    # Ranks at most ``n`` rows that a limit already gathered into one partition.
+    """Order for ranking the at most ``n`` rows that a top-n limit already gathered."""
     return Window.orderBy(*cols)
 
 
