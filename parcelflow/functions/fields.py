@@ -49,21 +49,26 @@ def keyword_size(lines) -> Column:
 
 
 def keyword_contact(lines) -> Column:
-    """First line holding a role word (any case, as a substring), with the line before it."""
+    """First line holding a role word (any case, as a substring), with the line before it.
+
+    Each line's candidate is built in one pass over the array, so the first-match index is
+    never re-evaluated for every place that reads it.
+    """
     lines = col_of(lines)
-    i = _first_index(lines, lambda s: contains_any_ci(s, _ROLES_LOWER))
-    line = F.get(lines, i)
-    prev = F.get(lines, i - 1)
-    use_prev = (
-        prev.isNotNull()
-        & (F.length(prev) > 2)
-        & ~prev.isin("Overview", "Details", "Articles")
-    )
-    return F.when(
-        i.isNotNull(),
-        F.when(F.coalesce(use_prev, F.lit(False)), F.concat(prev, F.lit(" ("), line, F.lit(")")))
-        .otherwise(line),
-    )
+
+    def candidate(s: Column, i: Column) -> Column:
+        prev = F.get(lines, i - 1)
+        use_prev = (
+            prev.isNotNull()
+            & (F.length(prev) > 2)
+            & ~prev.isin("Overview", "Details", "Articles")
+        )
+        return F.when(
+            contains_any_ci(s, _ROLES_LOWER),
+            F.when(F.coalesce(use_prev, F.lit(False)), F.concat(prev, F.lit(" ("), s, F.lit(")"))).otherwise(s),
+        )
+
+    return _first(F.filter(F.transform(lines, candidate), lambda v: v.isNotNull()))
 
 
 def _is_role_line(s: Column) -> Column:
@@ -73,25 +78,34 @@ def _is_role_line(s: Column) -> Column:
 def labelled_contact(lines) -> Column:
     """The ``Owner Details`` block, else the first role line with the line before it (deep)."""
     lines = col_of(lines)
-    od = _first_index(lines, lambda s: s == "Owner Details")
-    name = F.get(lines, od + 1)
-    after = F.get(lines, od + 2)
-    from_block = F.when(
-        name.isNotNull(),
-        F.when(
-            F.coalesce(_is_role_line(after), F.lit(False)),
-            F.concat(name, F.lit(" ("), after, F.lit(")")),
-        ).otherwise(name),
-    )
-    r = _first_index(lines, _is_role_line)
-    role = F.get(lines, r)
-    prev = F.get(lines, r - 1)
-    alone = prev.isNull() | prev.isin("Owner Details", "Overview", "Articles")
-    from_role = F.when(
-        r.isNotNull(),
-        F.when(alone, role).otherwise(F.concat(prev, F.lit(" ("), role, F.lit(")"))),
+
+    def from_block(s: Column, i: Column) -> Column:
+        name = F.get(lines, i + 1)
+        after = F.get(lines, i + 2)
+        return F.when(
+            (s == "Owner Details") & name.isNotNull(),
+            F.when(
+                F.coalesce(_is_role_line(after), F.lit(False)),
+                F.concat(name, F.lit(" ("), after, F.lit(")")),
+            ).otherwise(name),
+        )
+
+    def from_role(s: Column, i: Column) -> Column:
+        prev = F.get(lines, i - 1)
+        alone = prev.isNull() | prev.isin("Owner Details", "Overview", "Articles")
+        return F.when(
+            _is_role_line(s),
+            F.when(alone, s).otherwise(F.concat(prev, F.lit(" ("), s, F.lit(")"))),
+        )
+
+    # Only the first 'Owner Details' line counts, even when it is the last line.
+    first_block = F.array_position(lines, "Owner Details")
+    block = F.when(
+        first_block > 0,
+        F.get(F.transform(lines, from_block), (first_block - 1).cast("int")),
     )
-    return F.coalesce(from_block, from_role)
+    role = _first(F.filter(F.transform(lines, from_role), lambda v: v.isNotNull()))
+    return F.coalesce(block, role)
 
 
 def _starts_with_specific(v: Column) -> Column:

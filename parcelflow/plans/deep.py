@@ -35,19 +35,25 @@ def deep_page_fields(captures: DataFrame) -> DataFrame:
         keep=["page_id", "url", "status", "fetched_at", "title", "body_text"],
         base_col="final_url",
     )
-    text = deep_text()
-    title = page_title()
-    lines = lines_of(text)
-    return parsed.select(
+    # Text, title and lines are computed once here and read by several rules below.
+    staged = parsed.select(
         "page_id",
         "url",
         "fetched_at",
-        fields.page_verdict(title, text, "search").alias("search_verdict"),
-        fields.page_verdict(title, text, "detail").alias("detail_verdict"),
+        deep_text().alias("text"),
+        page_title().alias("page_title"),
         fallback_links().alias("found"),
-        fields.text_price(lines).alias("price"),
-        fields.labelled_size(lines, text).alias("size"),
-        fields.labelled_contact(lines).alias("contact"),
+    ).select("*", lines_of("text").alias("lines"))
+    return staged.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        fields.page_verdict("page_title", "text", "search").alias("search_verdict"),
+        fields.page_verdict("page_title", "text", "detail").alias("detail_verdict"),
+        "found",
+        fields.text_price("lines").alias("price"),
+        fields.labelled_size("lines", "text").alias("size"),
+        fields.labelled_contact("lines").alias("contact"),
     )
 
 

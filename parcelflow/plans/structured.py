@@ -55,14 +55,13 @@ def structured_page_fields(captures: DataFrame) -> DataFrame:
         ["jsonld", "node_text", "title_html"],
         keep=["page_id", "url", "status", "fetched_at", "usable", "empty_html", "title_flags", "body_flags"],
     )
-    props = fields.property_objects("objects")
-    lines = lines_of("node_text")
     verdict = fields.verdict_from_flags(
         F.coalesce("title_flags", fields.phrase_flags("title_html")),
         F.coalesce("body_flags", fields.phrase_flags("node_text")),
         "detail",
     )
-    return parsed.select(
+    # Lines and property objects are computed once here and read by several rules below.
+    staged = parsed.select(
         "page_id",
         "url",
         "status",
@@ -72,10 +71,23 @@ def structured_page_fields(captures: DataFrame) -> DataFrame:
         F.when(F.col("usable"), verdict).alias("verdict"),
         links_all("objects").alias("links"),
         bad_entry_count("objects").alias("bad_entries"),
-        F.coalesce(fields.offer_price(props), fields.text_price(lines)).alias("price"),
-        fields.address_location(props).alias("jsonld_location"),
-        F.coalesce(fields.structured_size(props), fields.keyword_size(lines)).alias("size"),
-        fields.keyword_contact(lines).alias("contact"),
+        fields.property_objects("objects").alias("props"),
+        lines_of("node_text").alias("lines"),
+    )
+    return staged.select(
+        "page_id",
+        "url",
+        "status",
+        "fetched_at",
+        "usable",
+        "empty_html",
+        "verdict",
+        "links",
+        "bad_entries",
+        F.coalesce(fields.offer_price("props"), fields.text_price("lines")).alias("price"),
+        fields.address_location("props").alias("jsonld_location"),
+        F.coalesce(fields.structured_size("props"), fields.keyword_size("lines")).alias("size"),
+        fields.keyword_contact("lines").alias("contact"),
     )
 
 
