@@ -22,7 +22,8 @@ from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure
-from parcelflow.sources.tables import read_table, stream_table
+from parcelflow.sinks.files import read_listings_csv, write_listings_csv
+from parcelflow.sources.tables import is_directory, read_table, stream_table
 from parcelflow.streaming import captures as stream_captures
 from parcelflow.streaming import links as stream_links
 from parcelflow.streaming import traffic as stream_traffic
@@ -449,3 +450,16 @@ def traffic_stream(spark, base):
     )
     finish(append_to_files(events, f"{folder}/out", f"{folder}/checkpoint"))
     return read_output(spark, f"{folder}/out", stream_traffic.TRAFFIC_SCHEMA)
+
+
+# Export ------------------------------------------------------------------------------------
+
+
+def listing_csv(spark, base):
+    """The structured job's per-city CSV export, written to the shared folder and read back."""
+    configure(spark)
+    folder = job_folder(spark, "listing_csv", base)
+    out = f"{folder}/listings"
+    if not is_directory(spark, out):
+        write_listings_csv(structured_run(spark, base).listings, out)
+    return read_listings_csv(spark, out)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.config import CSV_HEADERS, MISSING
 
@@ -51,10 +52,20 @@ def write_listings_csv(listings: DataFrame, path: str, with_url: bool = True, mo
     )
 
 
-def read_listings_csv(spark, path: str) -> DataFrame:
-    """Read back a folder written by :func:`write_listings_csv` (header names without the BOM)."""
-    df = (
-        spark.read.option("header", True)
+def read_listings_csv(spark, path: str, with_url: bool = True) -> DataFrame:
+    """Read back a folder written by :func:`write_listings_csv`.
+
+    The schema is given (every column a string, ``city_slug`` included), so header names
+    carry no BOM and slugs that look like numbers stay strings.
+    """
+    cols = ["city", "price", "location", "size", "contact"] + (["url"] if with_url else [])
+    schema = T.StructType(
+        [T.StructField(CSV_HEADERS[c], T.StringType()) for c in cols]
+        + [T.StructField("city_slug", T.StringType())]
+    )
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
@@ -62,4 +73,3 @@ def read_listings_csv(spark, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.withColumnsRenamed({c: c.lstrip(BOM) for c in df.columns})
