@@ -38,13 +38,21 @@ def capture_scan(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, quarantine
 
 
+def usable_condition(status="status", html="html"):
+    """Fetched successfully: status exactly 200 and a non-empty body (NULL when unknown).
+
+    As a filter it is pushed into the parquet scan; wrap it in :func:`usable` for a value.
+    """
+    return (F.col(status) == 200) & (F.col(html) != "")
+
+
 def usable(status="status", html="html"):
-    """Fetched successfully: status exactly 200 and a non-empty body."""
-    return F.coalesce((F.col(status) == 200) & (F.col(html) != ""), F.lit(False))
+    """:func:`usable_condition` as a boolean value, false when status or body is NULL."""
+    return F.coalesce(usable_condition(status, html), F.lit(False))
 
 
 def fetched_ok(captures: DataFrame) -> DataFrame:
-    return captures.filter(usable()).select("page_id", "url", "final_url", "fetched_at")
+    return captures.filter(usable_condition()).select("page_id", "url", "final_url", "fetched_at")
 
 
 def latest_by_url(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parcelflow.config import CrawlConfig
 from parcelflow.functions.pagepass import page_pass
-from parcelflow.operators.captures import usable
+from parcelflow.operators.captures import usable_condition
 from parcelflow.operators.common import bounded_broadcast
 from parcelflow.operators.frontier import search_frontier
 from parcelflow.operators.pages import links_all
@@ -48,7 +48,7 @@ def structured_search_urls(cities: DataFrame, conf: CrawlConfig) -> DataFrame:
 def new_link_keys(captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig) -> DataFrame:
     """Each (city_id, url) listed on a usable structured search page, emitted once."""
     front = structured_search_urls(cities, conf)
-    caps = with_capture_defaults(captures_stream).filter(F.col("url").isNotNull() & usable())
+    caps = with_capture_defaults(captures_stream).filter(F.col("url").isNotNull() & usable_condition())
     search = caps.join(front.select("url"), "url", "left_semi").select("page_id", "url", "html")
     parsed = page_pass(search, ["jsonld"], keep=["page_id", "url"])
     links = parsed.select(F.col("url").alias("page_url"), F.explode(links_all("objects")).alias("l"))
