@@ -60,12 +60,16 @@ def listing_changes(archive: DataFrame, current: DataFrame) -> DataFrame:
     When distinct archive rows share the latest time, the URL is ambiguous and left out.
     """
     rows = archive.select(*ARCHIVE_COLUMNS).distinct()
-    top = rows.groupBy("url").agg(F.max("scraped_at").alias("_top"))
-    latest = rows.join(top, "url").filter(F.col("scraped_at") == F.col("_top"))
-    unique_latest = (
-        latest.groupBy("url")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.first(f).alias(f"a_{f}") for f in FIELDS])
-        .filter(F.col("_n") == 1)
+    # Two grouped steps instead of a self-join, so a URL with very many archive rows is
+    # combined map-side rather than sent whole to one task.
+    per_time = rows.groupBy("url", "scraped_at").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.first(f).alias(f"a_{f}") for f in FIELDS]
+    )
+    latest = per_time.groupBy("url").agg(
+        F.max_by(F.struct("_n", *[f"a_{f}" for f in FIELDS]), F.col("scraped_at")).alias("_l")
+    )
+    unique_latest = latest.filter(F.col("_l._n") == 1).select(
+        "url", *[F.col(f"_l.a_{f}").alias(f"a_{f}") for f in FIELDS]
     )
     cur = as_archive_rows(current).select("url", *[F.col(f).alias(f"c_{f}") for f in FIELDS])
     j = cur.join(unique_latest, "url", "inner")

@@ -13,6 +13,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages run to megabytes; small Arrow batches bound the page pass's Python memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 
