@@ -151,17 +151,23 @@ def page_pass(
     keep: list[str],
     html_col: str = "html",
     base_col: str | None = None,
+    only_where: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add the requested ``outputs`` (keys of :data:`OUTPUTS`) to ``df[keep]``.
 
     ``base_col`` names the URL that relative anchors resolve against; it is needed only
-    for ``anchors``.
+    for ``anchors``. ``only_where`` maps an output to a boolean column: the output is
+    worked out only on rows where that column is true and is NULL elsewhere, so a job
+    that already has a value (say, captured body text) does not parse for it again.
     """
     unknown = [o for o in outputs if o not in OUTPUTS]
     if unknown:
         raise ValueError(f"unknown page pass outputs: {unknown}")
     ship_package(df.sparkSession)
-    in_cols = list(dict.fromkeys(keep + [html_col] + ([base_col] if base_col else [])))
+    only_where = dict(only_where or {})
+    in_cols = list(
+        dict.fromkeys(keep + [html_col] + ([base_col] if base_col else []) + list(only_where.values()))
+    )
     src = df.select(*in_cols)
     keep_fields = [src.schema[c] for c in keep]
     out_fields = list(keep_fields)
@@ -181,7 +187,11 @@ def page_pass(
             )
             arrays = [batch.column(in_cols.index(c)) for c in keep]
             for o in wanted:
-                arrays.extend(_compute(o, pages, bases))
+                todo = pages
+                if o in only_where:
+                    mask = batch.column(in_cols.index(only_where[o])).to_pylist()
+                    todo = [p if m else None for p, m in zip(pages, mask)]
+                arrays.extend(_compute(o, todo, bases))
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return src.mapInArrow(run, schema)

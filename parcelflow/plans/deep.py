@@ -20,40 +20,75 @@ from parcelflow.functions.text import lines_of
 from parcelflow.operators.captures import latest_by_url
 from parcelflow.operators.common import bounded_broadcast, cut_lineage, dense_positions
 from parcelflow.operators.frontier import city_dimension, search_frontier
-from parcelflow.operators.pages import deep_text, fallback_links, link_name, page_title
+from parcelflow.operators.pages import fallback_links, link_name
 from parcelflow.sources.tables import with_capture_defaults
 
 VERDICTS = ("ok", "blocked", "rejected", "missing", "failed")
 
 
+def _text_fields(lines, text) -> F.Column:
+    return F.struct(
+        fields.text_price(lines).alias("price"),
+        fields.labelled_size(lines, text).alias("size"),
+        fields.labelled_contact(lines).alias("contact"),
+    )
+
+
 def deep_page_fields(captures: DataFrame) -> DataFrame:
-    """Per capture: search and detail verdicts, fallback links and labelled fields."""
+    """Per capture: search and detail verdicts, fallback links and labelled fields.
+
+    The deep profile reads the captured body text, and the page's text nodes only when no
+    body text was captured. So the rules run on the body text before the Python step, only
+    their narrow results travel through it, and text nodes (and the HTML title) are
+    extracted just for the pages that lack a captured value.
+    """
     caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
+    has_body = F.col("body_text").isNotNull()
+    body_lines = lines_of("body_text")
+    pre = caps.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        "final_url",
+        "html",
+        (~has_body).alias("needs_node_text"),
+        F.col("title").isNull().alias("needs_title"),
+        fields.phrase_flags("title").alias("title_flags"),
+        fields.phrase_flags("body_text").alias("body_flags"),
+        F.when(has_body, _text_fields(body_lines, F.col("body_text"))).alias("body_fields"),
+    )
     parsed = page_pass(
-        caps,
+        pre,
         ["title_html", "node_text", "jsonld", "anchors"],
-        keep=["page_id", "url", "status", "fetched_at", "title", "body_text"],
+        keep=["page_id", "url", "fetched_at", "title_flags", "body_flags", "body_fields"],
         base_col="final_url",
+        only_where={"node_text": "needs_node_text", "title_html": "needs_title"},
     )
-    # Text, title and lines are computed once here and read by several rules below.
+    title_flags = F.coalesce("title_flags", fields.phrase_flags("title_html"))
+    text_flags = F.coalesce("body_flags", fields.phrase_flags("node_text"))
     staged = parsed.select(
         "page_id",
         "url",
         "fetched_at",
-        deep_text().alias("text"),
-        page_title().alias("page_title"),
+        fields.verdict_from_flags(title_flags, text_flags, "search").alias("search_verdict"),
+        fields.verdict_from_flags(title_flags, text_flags, "detail").alias("detail_verdict"),
         fallback_links().alias("found"),
-    ).select("*", lines_of("text").alias("lines"))
+        "body_fields",
+        "node_text",
+    ).select("*", lines_of("node_text").alias("node_lines"))
+    text = F.coalesce("body_fields", _text_fields("node_lines", F.col("node_text")))
     return staged.select(
+        "page_id", "url", "fetched_at", "search_verdict", "detail_verdict", "found", text.alias("t")
+    ).select(
         "page_id",
         "url",
         "fetched_at",
-        fields.page_verdict("page_title", "text", "search").alias("search_verdict"),
-        fields.page_verdict("page_title", "text", "detail").alias("detail_verdict"),
+        "search_verdict",
+        "detail_verdict",
         "found",
-        fields.text_price("lines").alias("price"),
-        fields.labelled_size("lines", "text").alias("size"),
-        fields.labelled_contact("lines").alias("contact"),
+        F.col("t.price").alias("price"),
+        F.col("t.size").alias("size"),
+        F.col("t.contact").alias("contact"),
     )
 
 

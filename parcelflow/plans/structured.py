@@ -50,10 +50,12 @@ def structured_page_fields(captures: DataFrame) -> DataFrame:
         F.when(usable(), fields.phrase_flags("body_text")).alias("body_flags"),
         F.when(usable(), F.col("html")).alias("html"),
     )
+    caps = caps.withColumn("needs_title", F.col("usable") & F.col("title_flags").isNull())
     parsed = page_pass(
         caps,
         ["jsonld", "node_text", "title_html"],
         keep=["page_id", "url", "status", "fetched_at", "usable", "empty_html", "title_flags", "body_flags"],
+        only_where={"title_html": "needs_title"},
     )
     verdict = fields.verdict_from_flags(
         F.coalesce("title_flags", fields.phrase_flags("title_html")),
