@@ -20,6 +20,7 @@ from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
 from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
+from parcelflow.plans.shared import latest_for_profiles
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure
 from parcelflow.sinks.files import read_listings_csv, write_listings_csv
@@ -327,9 +328,11 @@ def missing_counts(spark, base):
 
 
 def profile_disagreement(spark, base):
-    return quality.profile_disagreement(
-        structured_run(spark, base).listings, deep_run(spark, base).listings
-    )
+    cities, caps, conf = _t(spark, base, "cities"), _pages(spark, base), crawl_config(spark)
+    s_latest, d_latest = latest_for_profiles(caps)
+    structured = StructuredRun(cities, caps, conf, latest=s_latest)
+    deep = deep_plan.DeepRun(cities, caps, conf, latest=d_latest)
+    return quality.profile_disagreement(structured.listings, deep.listings)
 
 
 # Card crawl --------------------------------------------------------------------------------

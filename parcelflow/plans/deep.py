@@ -34,71 +34,86 @@ def _text_fields(lines, text) -> F.Column:
     )
 
 
-def deep_page_fields(captures: DataFrame) -> DataFrame:
-    """Per capture: search and detail verdicts, fallback links and labelled fields.
+# Columns the deep rules need from a capture before the page pass, and keep after it.
+DEEP_KEEP = ["title_flags", "body_flags", "body_fields"]
+
+
+def deep_inputs() -> dict:
+    """Pre-pass columns over defaulted captures.
 
     The deep profile reads the captured body text, and the page's text nodes only when no
-    body text was captured. So the rules run on the body text before the Python step, only
-    their narrow results travel through it, and text nodes (and the HTML title) are
-    extracted just for the pages that lack a captured value.
+    body text was captured. So its text rules run on the body text here, before the Python
+    step, and only their narrow results travel through it; ``needs_node_text`` and
+    ``needs_title`` mark the pages whose text nodes or HTML title must be extracted.
     """
-    caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
     has_body = F.col("body_text").isNotNull()
-    body_lines = lines_of("body_text")
-    pre = caps.select(
-        "page_id",
-        "url",
-        "fetched_at",
-        "final_url",
-        "html",
-        (~has_body).alias("needs_node_text"),
-        F.col("title").isNull().alias("needs_title"),
-        fields.phrase_flags("title").alias("title_flags"),
-        fields.phrase_flags("body_text").alias("body_flags"),
-        F.when(has_body, _text_fields(body_lines, F.col("body_text"))).alias("body_fields"),
-    )
-    parsed = page_pass(
-        pre,
-        ["title_html", "node_text", "jsonld", "anchors"],
-        keep=["page_id", "url", "fetched_at", "title_flags", "body_flags", "body_fields"],
-        base_col="final_url",
-        only_where={"node_text": "needs_node_text", "title_html": "needs_title"},
-    )
+    return {
+        "needs_node_text": ~has_body,
+        "needs_title": F.col("title").isNull(),
+        "title_flags": fields.phrase_flags("title"),
+        "body_flags": fields.phrase_flags("body_text"),
+        "body_fields": F.when(has_body, _text_fields(lines_of("body_text"), F.col("body_text"))),
+    }
+
+
+def deep_fields_of(parsed: DataFrame, keep: list[str] | None = None, prefix: str = "") -> DataFrame:
+    """Verdicts, fallback links and labelled fields from page-pass output.
+
+    ``parsed`` holds ``page_id``, ``url``, ``fetched_at``, :data:`DEEP_KEEP` and the pass
+    outputs ``title_html``, ``node_text``, ``objects`` and ``anchors``.
+    """
+    keep = list(keep or [])
     title_flags = F.coalesce("title_flags", fields.phrase_flags("title_html"))
     text_flags = F.coalesce("body_flags", fields.phrase_flags("node_text"))
     staged = parsed.select(
         "page_id",
         "url",
         "fetched_at",
-        fields.verdict_from_flags(title_flags, text_flags, "search").alias("search_verdict"),
-        fields.verdict_from_flags(title_flags, text_flags, "detail").alias("detail_verdict"),
-        fallback_links().alias("found"),
+        *keep,
+        fields.verdict_from_flags(title_flags, text_flags, "search").alias(prefix + "search_verdict"),
+        fields.verdict_from_flags(title_flags, text_flags, "detail").alias(prefix + "detail_verdict"),
+        fallback_links().alias(prefix + "found"),
         "body_fields",
-        "node_text",
-    ).select("*", lines_of("node_text").alias("node_lines"))
-    text = F.coalesce("body_fields", _text_fields("node_lines", F.col("node_text")))
-    return staged.select(
-        "page_id", "url", "fetched_at", "search_verdict", "detail_verdict", "found", text.alias("t")
-    ).select(
+        # Text nodes count only where no body text was captured.
+        F.when(F.col("body_fields").isNull(), F.col("node_text")).alias("_node_text"),
+    ).select("*", lines_of("_node_text").alias("_node_lines"))
+    text = F.coalesce("body_fields", _text_fields("_node_lines", F.col("_node_text")))
+    outs = [prefix + c for c in ("search_verdict", "detail_verdict", "found")]
+    return staged.select("page_id", "url", "fetched_at", *keep, *outs, text.alias("_t")).select(
         "page_id",
         "url",
         "fetched_at",
-        "search_verdict",
-        "detail_verdict",
-        "found",
-        F.col("t.price").alias("price"),
-        F.col("t.size").alias("size"),
-        F.col("t.contact").alias("contact"),
+        *keep,
+        *outs,
+        *[F.col(f"_t.{c}").alias(prefix + c) for c in ("price", "size", "contact")],
+    )
+
+
+def deep_page_fields(captures: DataFrame) -> DataFrame:
+    """Per capture: search and detail verdicts, fallback links and labelled fields."""
+    caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
+    pre = caps.select(
+        "page_id", "url", "fetched_at", "final_url", "html", *[c.alias(n) for n, c in deep_inputs().items()]
+    )
+    parsed = page_pass(
+        pre,
+        ["title_html", "node_text", "jsonld", "anchors"],
+        keep=["page_id", "url", "fetched_at", *DEEP_KEEP],
+        base_col="final_url",
+        only_where={"node_text": "needs_node_text", "title_html": "needs_title"},
     )
+    return deep_fields_of(parsed)
 
 
 class DeepRun:
     """Lazily built stages of one deep crawl over ``cities`` and ``captures``."""
 
-    def __init__(self, cities: DataFrame, captures: DataFrame, conf: CrawlConfig):
+    def __init__(self, cities: DataFrame, captures: DataFrame, conf: CrawlConfig, latest: DataFrame | None = None):
         self.cities = cities
         self.captures = captures
         self.conf = conf
+        if latest is not None:
+            self.latest = latest
 
     @cached_property
     def dimension(self) -> DataFrame:

@@ -30,76 +30,98 @@ LISTING_COLUMNS = [
 ]
 
 
-def structured_page_fields(captures: DataFrame) -> DataFrame:
-    """Per capture: fetch outcome, structured links and listing fields (narrow columns).
+# Columns the structured rules need from a capture before the page pass, and keep after it.
+STRUCTURED_KEEP = ["status", "usable", "empty_html", "title_flags", "body_flags"]
+
 
-    Unusable captures (status other than 200 or empty HTML) are not parsed. The detail
-    verdict (blocked / missing / ok, from the title and text) is worked out for usable
-    pages only; the captured title and body text are reduced to phrase flags before the
-    Python step, so they never travel through it.
+def structured_inputs() -> dict:
+    """Pre-pass columns over defaulted captures: fetch outcome and verdict phrase flags.
+
+    The captured title and body text are reduced to phrase flags here, so they never
+    travel through the Python step.
     """
-    caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
-    caps = caps.select(
-        "page_id",
-        "url",
-        "status",
-        "fetched_at",
-        usable().alias("usable"),
-        F.coalesce(F.col("html") == "", F.lit(False)).alias("empty_html"),
-        F.when(usable(), fields.phrase_flags("title")).alias("title_flags"),
-        F.when(usable(), fields.phrase_flags("body_text")).alias("body_flags"),
-        F.when(usable(), F.col("html")).alias("html"),
-    )
-    caps = caps.withColumn("needs_title", F.col("usable") & F.col("title_flags").isNull())
-    parsed = page_pass(
-        caps,
-        ["jsonld", "node_text", "title_html"],
-        keep=["page_id", "url", "status", "fetched_at", "usable", "empty_html", "title_flags", "body_flags"],
-        only_where={"title_html": "needs_title"},
-    )
+    return {
+        "usable": usable(),
+        "empty_html": F.coalesce(F.col("html") == "", F.lit(False)),
+        "title_flags": fields.phrase_flags("title"),
+        "body_flags": fields.phrase_flags("body_text"),
+    }
+
+
+def structured_fields_of(parsed: DataFrame, keep: list[str] | None = None, prefix: str = "") -> DataFrame:
+    """Structured links and listing fields from page-pass output, for usable pages only.
+
+    ``parsed`` holds ``page_id``, ``url``, ``fetched_at``, :data:`STRUCTURED_KEEP` and the
+    pass outputs ``objects``, ``node_text`` and ``title_html``. ``keep`` names further
+    columns to carry through; ``prefix`` is put before every structured output column.
+    """
+    keep = list(keep or [])
+    ok = F.col("usable")
     verdict = fields.verdict_from_flags(
         F.coalesce("title_flags", fields.phrase_flags("title_html")),
         F.coalesce("body_flags", fields.phrase_flags("node_text")),
         "detail",
     )
+    objects = F.when(ok, F.col("objects"))
     # Lines and property objects are computed once here and read by several rules below.
     staged = parsed.select(
         "page_id",
         "url",
-        "status",
         "fetched_at",
-        "usable",
-        "empty_html",
-        F.when(F.col("usable"), verdict).alias("verdict"),
-        links_all("objects").alias("links"),
-        bad_entry_count("objects").alias("bad_entries"),
-        fields.property_objects("objects").alias("props"),
-        lines_of("node_text").alias("lines"),
+        *keep,
+        *[F.col(c).alias(prefix + c) for c in ("status", "usable", "empty_html")],
+        F.when(ok, verdict).alias(prefix + "verdict"),
+        links_all(objects).alias(prefix + "links"),
+        bad_entry_count(objects).alias(prefix + "bad_entries"),
+        fields.property_objects(objects).alias("_props"),
+        lines_of(F.when(ok, F.col("node_text"))).alias("_lines"),
     )
     return staged.select(
         "page_id",
         "url",
-        "status",
         "fetched_at",
-        "usable",
-        "empty_html",
-        "verdict",
-        "links",
-        "bad_entries",
-        F.coalesce(fields.offer_price("props"), fields.text_price("lines")).alias("price"),
-        fields.address_location("props").alias("jsonld_location"),
-        F.coalesce(fields.structured_size("props"), fields.keyword_size("lines")).alias("size"),
-        fields.keyword_contact("lines").alias("contact"),
+        *keep,
+        *[prefix + c for c in ("status", "usable", "empty_html", "verdict", "links", "bad_entries")],
+        F.coalesce(fields.offer_price("_props"), fields.text_price("_lines")).alias(prefix + "price"),
+        fields.address_location("_props").alias(prefix + "jsonld_location"),
+        F.coalesce(fields.structured_size("_props"), fields.keyword_size("_lines")).alias(prefix + "size"),
+        fields.keyword_contact("_lines").alias(prefix + "contact"),
     )
 
 
+def structured_page_fields(captures: DataFrame) -> DataFrame:
+    """Per capture: fetch outcome, structured links and listing fields (narrow columns).
+
+    Unusable captures (status other than 200 or empty HTML) are not parsed, and the HTML
+    title is extracted only for usable pages without a captured title.
+    """
+    caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
+    pre = caps.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        "status",
+        *[c.alias(n) for n, c in structured_inputs().items()],
+        F.when(usable(), F.col("html")).alias("html"),
+    ).withColumn("needs_title", F.col("usable") & F.col("title_flags").isNull())
+    parsed = page_pass(
+        pre,
+        ["jsonld", "node_text", "title_html"],
+        keep=["page_id", "url", "fetched_at", *STRUCTURED_KEEP],
+        only_where={"title_html": "needs_title"},
+    )
+    return structured_fields_of(parsed)
+
+
 class StructuredRun:
     """Lazily built stages of one structured crawl over ``cities`` and ``captures``."""
 
-    def __init__(self, cities: DataFrame, captures: DataFrame, conf: CrawlConfig):
+    def __init__(self, cities: DataFrame, captures: DataFrame, conf: CrawlConfig, latest: DataFrame | None = None):
         self.cities = cities
         self.captures = captures
         self.conf = conf
+        if latest is not None:
+            self.latest = latest
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -111,7 +133,11 @@ class StructuredRun:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """One row per captured URL: the latest capture's outcome, links and fields."""
+        """One row per captured URL: the latest capture's outcome, links and fields.
+
+        A job that runs several profiles over the same captures may pass this table in,
+        parsed once for all of them.
+        """
         per_capture = structured_page_fields(self.captures)
         cols = [c for c in per_capture.columns if c != "url"]
         return cut_lineage(latest_by_url(per_capture, cols))
