@@ -10,8 +10,9 @@ Run the pass before any shuffle: raw HTML never crosses the network, only its re
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
-import tempfile
 import zipfile
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from parcelflow.functions import markup
+from parcelflow.session import checkpoint_dir
 
 _LINK = T.StructType(
     [
@@ -77,23 +79,40 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``parcelflow`` importable in Python workers (once per SparkContext)."""
+    """Make ``parcelflow`` importable in Python workers (once per SparkContext).
+
+    The package is zipped in memory and written to the shared checkpoint folder, named by
+    a digest of its contents, and added from there; no machine-local folder is involved,
+    so it works the same in local mode and on a cluster.
+    """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    out_dir = tempfile.mkdtemp(prefix="parcelflow-pyfiles-")
-    zip_path = os.path.join(out_dir, "parcelflow.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            if "__pycache__" in root:
-                continue
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in sorted(os.walk(pkg_dir)):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_dir(spark).rstrip('/')}/pyfiles/parcelflow-{digest}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
