@@ -24,7 +24,8 @@ from parcelflow.plans.shared import latest_for_profiles
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure
 from parcelflow.sinks.files import read_listings_csv, write_listings_csv
-from parcelflow.sources.tables import is_directory, read_table, stream_table
+from parcelflow.sinks.tables import complete_attempt
+from parcelflow.sources.tables import read_table, stream_table
 from parcelflow.streaming import captures as stream_captures
 from parcelflow.streaming import links as stream_links
 from parcelflow.streaming import traffic as stream_traffic
@@ -462,7 +463,8 @@ def listing_csv(spark, base):
     """The structured job's per-city CSV export, written to the shared folder and read back."""
     configure(spark)
     folder = job_folder(spark, "listing_csv", base)
-    out = f"{folder}/listings"
-    if not is_directory(spark, out):
+    out, attempt = complete_attempt(spark, folder)
+    if out is None:
+        out = f"{folder}/attempt={attempt}"
         write_listings_csv(structured_run(spark, base).listings, out)
     return read_listings_csv(spark, out)

@@ -18,19 +18,13 @@ from parcelflow.plans.cards import CardRun
 from parcelflow.plans.deep import DeepRun, deep_rejects, missing_counts, seen_update, unseen
 from parcelflow.plans.structured import StructuredRun
 from parcelflow.sinks.files import write_listings_csv
-from parcelflow.sinks.tables import latest_version, read_latest, write_new_version
+from parcelflow.sinks.tables import complete_attempt, latest_version, read_latest, write_new_version
 from parcelflow.sources.tables import SCHEMAS
 
 SEEN_SCHEMA = SCHEMAS["seen"]
 ARCHIVE_SCHEMA = SCHEMAS["listing_archive"]
 
 
-def _done(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_structured_run(run: StructuredRun, out_dir: str) -> DataFrame:
     """Listings CSV, per-city fill rates and the rejects table of a structured run."""
     listings = cut_lineage(run.listings)
@@ -72,9 +66,11 @@ def resume_deep_run(run: DeepRun, seen_root: str, out_root: str, first_seen: Dat
         write_new_version(seed.select("city_id", "url"), seen_root)
         v = latest_version(spark, seen_root)
     seen = read_latest(spark, seen_root, SEEN_SCHEMA)
-    out = os.path.join(out_root, f"run={v}")
-    if not _done(spark, out):
-        unseen(run.listings, seen).write.mode("overwrite").parquet(out)
+    folder = os.path.join(out_root, f"run={v}")
+    out, attempt = complete_attempt(spark, folder)
+    if out is None:
+        out = f"{folder}/attempt={attempt}"
+        unseen(run.listings, seen).write.mode("errorifexists").parquet(out)
     write_new_version(seen_update(run, seen), seen_root)
     return spark.read.parquet(out)
 

@@ -20,18 +20,24 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest complete version under ``root`` (one with a ``_SUCCESS`` marker), or None."""
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(number, complete) of every ``version=N`` folder under ``root``."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return None
-    best = None
+        return []
+    out = []
     for status in fs.listStatus(path):
         m = _VERSION_RE.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            v = int(m.group(1))
-            best = v if best is None or v > best else best
-    return best
+        if m and status.isDirectory():
+            done = fs.exists(status.getPath().suffix("/_SUCCESS"))
+            out.append((int(m.group(1)), bool(done)))
+    return out
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest complete version under ``root`` (one with a ``_SUCCESS`` marker), or None."""
+    done = [v for v, complete in _versions(spark, root) if complete]
+    return max(done) if done else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -42,8 +48,29 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def write_new_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return its number."""
+    """Write ``df`` as the next version of the table at ``root``; return its number.
+
+    The number is past every existing folder, complete or not, so a version left half
+    written by a stopped run is skipped rather than removed.
+    """
     spark = df.sparkSession
-    v = (latest_version(spark, root) or 0) + 1
+    v = max((n for n, _ in _versions(spark, root)), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{root}/version={v}")
     return v
+
+
+def complete_attempt(spark: SparkSession, folder: str) -> tuple[str | None, int]:
+    """The first complete ``attempt=N`` under ``folder`` (or None), and the next free N."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done, used = [], [0]
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("attempt=") and name[8:].isdigit():
+                used.append(int(name[8:]))
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    done.append(int(name[8:]))
+    first = f"{folder}/attempt={min(done)}" if done else None
+    return first, max(used) + 1

@@ -1,8 +1,12 @@
-"""Validating captures as they arrive: good rows to the page table, bad rows to quarantine."""
+"""Validating captures as they arrive: good rows to the page table, bad rows to quarantine.
 
-from __future__ import annotations
+One stream writes one file-sink table partitioned by ``kind``: ``kind=pages`` holds the
+good captures and ``kind=quarantine`` the rest with their reason. The file sink's commit
+log makes each micro-batch land exactly once, so a restart from the checkpoint neither
+repeats nor loses rows and never has to remove anything it wrote.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from parcelflow.functions.text import ustrip
 from parcelflow.sources.tables import CAPTURE_COLUMNS, SCHEMAS, is_directory
 from parcelflow.streaming.runs import finish
 
-QUARANTINE_COLUMNS = [*CAPTURE_COLUMNS, "reason"]
+OUTPUT_SCHEMA = SCHEMAS["captures"] + ", reason string, kind string"
 
 
 def capture_reason() -> Column:
@@ -23,37 +27,17 @@ def capture_reason() -> Column:
     )
 
 
-def _writer(pages_path: str, quarantine_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch lands in its own batch_id partition, overwritten on a replay,
-        # so a restart that repeats a batch leaves one copy of it.
-        rows = batch.withColumn("reason", capture_reason()).withColumn("batch_id", F.lit(batch_id))
-        rows.persist()
-        try:
-            for path, keep, cols in (
-                (pages_path, F.col("reason").isNull(), CAPTURE_COLUMNS),
-                (quarantine_path, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
-            ):
-                (
-                    rows.filter(keep)
-                    .select(*cols, "batch_id")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(path)
-                )
-        finally:
-            rows.unpersist()
-
-    return write
-
-
 def quarantine_captures(captures_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the validating stream: ``out_dir/pages`` gets good rows, ``out_dir/quarantine`` the rest."""
-    pages_path = os.path.join(out_dir, "pages")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    writer = captures_stream.writeStream.foreachBatch(_writer(pages_path, quarantine_path)).option(
-        "checkpointLocation", checkpoint
+    """Start the validating stream into ``out_dir`` (``kind=pages`` and ``kind=quarantine``)."""
+    tagged = captures_stream.select(*CAPTURE_COLUMNS, capture_reason().alias("reason")).withColumn(
+        "kind", F.when(F.col("reason").isNull(), "pages").otherwise("quarantine")
+    )
+    writer = (
+        tagged.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("kind")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -61,21 +45,30 @@ def quarantine_captures(captures_stream: DataFrame, out_dir: str, checkpoint: st
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream's output folder; empty with ``schema`` before its first non-empty batch."""
+    """A stream's output folder; empty with ``schema`` before its first batch."""
     if is_directory(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def page_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The good captures the stream has accepted so far."""
+    return read_output(spark, out_dir, OUTPUT_SCHEMA).filter(F.col("kind") == "pages").select(*CAPTURE_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected captures so far, with the reason."""
+    rows = read_output(spark, out_dir, OUTPUT_SCHEMA).filter(F.col("kind") == "quarantine")
+    return rows.select(*CAPTURE_COLUMNS, "reason")
+
+
 def validated_captures(spark: SparkSession, out_dir: str) -> DataFrame:
     """Both outputs of :func:`quarantine_captures` as one verdict per capture."""
-    pages = read_output(spark, os.path.join(out_dir, "pages"), SCHEMAS["captures"] + ", batch_id long")
-    bad = read_output(spark, os.path.join(out_dir, "quarantine"), SCHEMAS["captures"] + ", reason string, batch_id long")
-    good_rows = pages.select("page_id", "url", "status", F.lit(True).alias("good"), F.lit(None).cast("string").alias("reason"))
-    bad_rows = bad.select("page_id", "url", "status", F.lit(False).alias("good"), "reason")
-    return good_rows.unionByName(bad_rows)
+    rows = read_output(spark, out_dir, OUTPUT_SCHEMA)
+    return rows.select("page_id", "url", "status", F.col("reason").isNull().alias("good"), "reason")
 
 
 def run_quarantine(spark: SparkSession, captures_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     finish(quarantine_captures(captures_stream, out_dir, checkpoint))
     return validated_captures(spark, out_dir)
+
