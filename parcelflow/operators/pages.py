@@ -18,12 +18,25 @@ from parcelflow.sources.tables import with_capture_defaults
 TEXT_PROFILES = ("structured", "deep")
 
 
-def parse(captures: DataFrame, outputs: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Run the page pass over captures that have HTML, keeping ``keep`` columns."""
+def parse(
+    captures: DataFrame,
+    outputs: list[str],
+    keep: list[str] | None = None,
+    only_where: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Run the page pass over captures that have HTML, keeping ``keep`` columns.
+
+    ``only_where`` maps an output to a condition on the capture; the output is extracted
+    only where it holds (see :func:`parcelflow.functions.pagepass.page_pass`).
+    """
     caps = with_capture_defaults(captures).filter(F.col("html").isNotNull())
     keep = keep or ["page_id", "url"]
+    masks = {}
+    for i, (out, cond) in enumerate((only_where or {}).items()):
+        caps = caps.withColumn(f"_only_{i}", F.coalesce(cond, F.lit(False)))
+        masks[out] = f"_only_{i}"
     base = "final_url" if "anchors" in outputs else None
-    return page_pass(caps, outputs, keep=keep, base_col=base)
+    return page_pass(caps, outputs, keep=keep, base_col=base, only_where=masks)
 
 
 def deep_text(body_text="body_text", node_text="node_text") -> Column:
@@ -41,7 +54,12 @@ def node_text(captures: DataFrame) -> DataFrame:
 
 def visible_text(captures: DataFrame) -> DataFrame:
     """Title and rendered body text: captured values when present, else derived from markup."""
-    parsed = parse(captures, ["title_html", "visible_text"], ["page_id", "title", "body_text"])
+    parsed = parse(
+        captures,
+        ["title_html", "visible_text"],
+        ["page_id", "title", "body_text"],
+        only_where={"title_html": F.col("title").isNull(), "visible_text": F.col("body_text").isNull()},
+    )
     return parsed.select(
         "page_id",
         page_title().alias("title"),
@@ -80,11 +98,31 @@ def page_status(captures: DataFrame) -> DataFrame:
     caps = captures.filter(
         F.col("url").contains(config.LINK_MARKERS[0]) | F.col("url").contains(config.LINK_MARKERS[1])
     )
-    parsed = parse(caps, ["title_html", "node_text"], ["page_id", "url", "title", "body_text"])
+    # The captured title and text are reduced to phrase flags before the Python step;
+    # the HTML title and text nodes are extracted only where nothing was captured.
+    flagged = with_capture_defaults(caps).select(
+        "page_id",
+        "url",
+        "html",
+        "title",
+        "body_text",
+        fields.phrase_flags("title").alias("title_flags"),
+        fields.phrase_flags("body_text").alias("body_flags"),
+    )
+    parsed = parse(
+        flagged.drop("title", "body_text"),
+        ["title_html", "node_text"],
+        ["page_id", "url", "title_flags", "body_flags"],
+        only_where={"title_html": F.col("title_flags").isNull(), "node_text": F.col("body_flags").isNull()},
+    )
     return parsed.select(
         "page_id",
         "url",
-        fields.page_verdict(page_title(), deep_text(), "detail").alias("verdict"),
+        fields.verdict_from_flags(
+            F.coalesce("title_flags", fields.phrase_flags("title_html")),
+            F.coalesce("body_flags", fields.phrase_flags("node_text")),
+            "detail",
+        ).alias("verdict"),
     )
 
 
