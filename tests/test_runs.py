@@ -76,3 +76,12 @@ def test_archive_merge_is_idempotent(spark, data_root, tmp_path):
     assert as_set(once, cols) == as_set(jobs.listing_archive_upsert(spark, base), cols)
     twice = runs.merge_into_archive(current, root)
     assert as_set(twice, cols) == as_set(once, cols)
+
+
+def test_command_line_structured_run(spark, data_root, tmp_path):
+    from parcelflow.__main__ import main
+
+    out = str(tmp_path / "cli")
+    main(["structured", "--tables", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert sorted(d for d in os.listdir(out) if not d.startswith(".")) == ["fill_rates", "listings", "rejects"]
+    assert spark.read.parquet(os.path.join(out, "fill_rates")).count() > 0
