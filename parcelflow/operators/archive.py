@@ -71,7 +71,8 @@ def listing_changes(archive: DataFrame, current: DataFrame) -> DataFrame:
     unique_latest = latest.filter(F.col("_l._n") == 1).select(
         "url", *[F.col(f"_l.a_{f}").alias(f"a_{f}") for f in FIELDS]
     )
-    cur = as_archive_rows(current).select("url", *[F.col(f).alias(f"c_{f}") for f in FIELDS])
+    # A URL listed for two cities is one current row per city; equal rows count once.
+    cur = as_archive_rows(current).select("url", *[F.col(f).alias(f"c_{f}") for f in FIELDS]).distinct()
     j = cur.join(unique_latest, "url", "inner")
     return (
         j.select(
