@@ -32,12 +32,6 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def _first_index(lines: Column, pred) -> Column:
-    """Zero-based index of the first line satisfying ``pred``, or NULL."""
-    pos = F.array_position(F.transform(lines, pred), True)
-    return F.when(pos > 0, (pos - 1).cast("int"))
-
-
 def text_price(lines) -> Column:
     """The whole first line that holds the currency sign."""
     return _first(F.filter(col_of(lines), lambda s: s.contains(config.CURRENCY)))

@@ -121,6 +121,10 @@ def test_capture_quarantine_stream_keeps_every_row_once(spark, data_root, tmp_pa
         tuple(r) for r in want.collect()
     )
     assert got.filter("good <> (reason IS NULL)").count() == 0
+    good_ids = {r.page_id for r in stream_captures.page_table(spark, out).collect()}
+    bad = {r.page_id: r.reason for r in stream_captures.quarantine_table(spark, out).collect()}
+    assert good_ids == {r.page_id for r in want.filter("reason IS NULL").collect()}
+    assert bad == {r.page_id: r.reason for r in want.filter("reason IS NOT NULL").collect()}
 
 
 def test_traffic_stream_emits_each_input_row_once(spark, data_root, tmp_path):
