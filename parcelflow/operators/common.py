@@ -52,16 +52,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a plain scan that yields fewer partitions than the cluster has cores.
+# Largest input (bytes on storage) that may be reshuffled to spread the page pass.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_scan(df: DataFrame, key: str, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Hash-spread a small scan that yields fewer partitions than the cluster has cores.
 
     A small capture file is one or two row groups, so its scan is one or two tasks and the
-    page pass would run on one or two cores. Large inputs already scan as many partitions
-    and pass through unchanged, so raw HTML is shuffled only when the input is small.
-    Call this on the scan itself (before any exchange); filters and column pruning still
-    reach the parquet reader below the repartition.
+    page pass would run on one or two cores. Only inputs under ``max_bytes`` are spread:
+    reshuffling more HTML would cost more than the idle cores save, and large inputs scan
+    as many partitions anyway. Call this on the scan itself (before any exchange); filters
+    and column pruning still reach the parquet reader below the repartition.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    if size > max_bytes:
+        return df
     return df.repartition(want, key)
