@@ -68,7 +68,7 @@ def spread_small_scan(df: DataFrame, key: str, max_bytes: int = SPREAD_MAX_BYTES
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size > max_bytes:
         return df
     return df.repartition(want, key)
