@@ -2,6 +2,10 @@
 
     spark-submit -m parcelflow structured --tables s3://bucket/crawl --out s3://bucket/run-1
     python -m parcelflow deep --tables DIR --out DIR --seen-root DIR
+    python -m parcelflow deep --city "New Delhi" --pages 3 --tables DIR --out DIR
+
+With ``--city`` (and ``--pages``, default 1) the run covers that one city instead of the
+``cities`` table.
 
 The Spark session comes from the launcher (``spark-submit`` settings or a local default).
 """
@@ -15,7 +19,10 @@ from pyspark.sql import SparkSession
 from parcelflow import jobs
 from parcelflow.plans import runs
 from parcelflow.session import configure
-from parcelflow.sources.tables import read_table
+from parcelflow.plans.cards import CardRun
+from parcelflow.plans.deep import DeepRun
+from parcelflow.plans.structured import StructuredRun
+from parcelflow.sources.tables import SCHEMAS, read_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,21 +32,28 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="new folder for this run's outputs")
     parser.add_argument("--host", help="portal host the search URLs start with")
     parser.add_argument("--seen-root", help="deep only: versioned seen table to resume from and extend")
+    parser.add_argument("--city", help="crawl this one city instead of the cities table")
+    parser.add_argument("--pages", type=int, default=1, help="with --city: search pages to read")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"parcelflow-{args.profile}").getOrCreate())
     if args.host:
         spark.conf.set("parcelflow.host", args.host)
+    cities = read_table(spark, args.tables, "cities")
+    if args.city is not None:
+        cities = spark.createDataFrame([(1, args.city, args.pages)], SCHEMAS["cities"])
+    captures = jobs.page_captures(spark, args.tables)
+    conf = jobs.crawl_config(spark)
     if args.profile == "structured":
-        runs.write_structured_run(jobs.structured_run(spark, args.tables), args.out)
+        runs.write_structured_run(StructuredRun(cities, captures, conf), args.out)
     elif args.profile == "deep":
-        run = jobs.deep_run(spark, args.tables)
+        run = DeepRun(cities, captures, conf)
         if args.seen_root:
             first = read_table(spark, args.tables, "seen")
             runs.resume_deep_run(run, args.seen_root, f"{args.out}/incremental", first_seen=first)
         runs.write_deep_run(run, args.out)
     else:
-        runs.write_card_run(jobs.card_run(spark, args.tables), args.out)
+        runs.write_card_run(CardRun(cities, captures, conf), args.out)
 
 
 if __name__ == "__main__":

@@ -44,21 +44,22 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _pages(spark: SparkSession, base: str) -> DataFrame:
+def page_captures(spark: SparkSession, base: str) -> DataFrame:
     """Captures for jobs that run the page pass, spread over every core when the file is small."""
     return spread_small_scan(_t(spark, base, "captures"), "page_id")
 
 
+
 def structured_run(spark: SparkSession, base: str) -> StructuredRun:
-    return StructuredRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
+    return StructuredRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
 def deep_run(spark: SparkSession, base: str) -> deep_plan.DeepRun:
-    return deep_plan.DeepRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
+    return deep_plan.DeepRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
 def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
-    return card_plan.CardRun(_t(spark, base, "cities"), _pages(spark, base), crawl_config(spark))
+    return card_plan.CardRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
 # Cities and frontier -------------------------------------------------------------------
@@ -107,52 +108,52 @@ def fetch_volume_by_hour(spark, base):
 
 
 def node_text(spark, base):
-    return pages.node_text(_pages(spark, base))
+    return pages.node_text(page_captures(spark, base))
 
 
 def visible_text(spark, base):
-    return pages.visible_text(_pages(spark, base))
+    return pages.visible_text(page_captures(spark, base))
 
 
 def text_lines(spark, base):
-    return pages.text_lines(_pages(spark, base))
+    return pages.text_lines(page_captures(spark, base))
 
 
 def page_status(spark, base):
-    return pages.page_status(_pages(spark, base))
+    return pages.page_status(page_captures(spark, base))
 
 
 def jsonld_objects(spark, base):
-    return pages.jsonld_objects(_pages(spark, base))
+    return pages.jsonld_objects(page_captures(spark, base))
 
 
 def property_objects(spark, base):
-    return pages.property_objects(_pages(spark, base))
+    return pages.property_objects(page_captures(spark, base))
 
 
 def itemlist_links_all(spark, base):
-    return pages.itemlist_links_all(_pages(spark, base))
+    return pages.itemlist_links_all(page_captures(spark, base))
 
 
 def itemlist_links_first(spark, base):
-    return pages.itemlist_links_first(_pages(spark, base))
+    return pages.itemlist_links_first(page_captures(spark, base))
 
 
 def anchor_links(spark, base):
-    return pages.anchor_links(_pages(spark, base))
+    return pages.anchor_links(page_captures(spark, base))
 
 
 def links_with_fallback(spark, base):
-    return pages.links_with_fallback(_pages(spark, base))
+    return pages.links_with_fallback(page_captures(spark, base))
 
 
 def jsonld_parse_failures(spark, base):
-    return pages.jsonld_report(_pages(spark, base))
+    return pages.jsonld_report(page_captures(spark, base))
 
 
 def jsonld_quarantine(spark, base):
     """Captures whose every JSON-LD script is invalid: nothing structured can be read from them."""
-    report = pages.jsonld_report(_pages(spark, base))
+    report = pages.jsonld_report(page_captures(spark, base))
     return report.filter(F.col("invalid") == F.col("scripts"))
 
 
@@ -160,7 +161,7 @@ def jsonld_quarantine(spark, base):
 
 
 def _lines(spark, base, profiles):
-    return pages.page_lines(_pages(spark, base), profiles)
+    return pages.page_lines(page_captures(spark, base), profiles)
 
 
 def text_price(spark, base):
@@ -197,7 +198,7 @@ def labelled_contact(spark, base):
 
 
 def _objects(spark, base):
-    parsed = pages.parse(_pages(spark, base), ["jsonld"], ["page_id"])
+    parsed = pages.parse(page_captures(spark, base), ["jsonld"], ["page_id"])
     return parsed.select("page_id", fields.property_objects("objects").alias("props"))
 
 
@@ -284,7 +285,7 @@ def delisted_urls(spark, base):
 # Deep crawl --------------------------------------------------------------------------------
 
 
-def resolved_search_pages(spark, base):
+def resolved_searchpage_captures(spark, base):
     return deep_run(spark, base).resolved_pages.select(
         "city_id", "page_no", "page_id", "template_rank", "verdict"
     )
@@ -329,7 +330,7 @@ def missing_counts(spark, base):
 
 
 def profile_disagreement(spark, base):
-    cities, caps, conf = _t(spark, base, "cities"), _pages(spark, base), crawl_config(spark)
+    cities, caps, conf = _t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark)
     s_latest, d_latest = latest_for_profiles(caps)
     structured = StructuredRun(cities, caps, conf, latest=s_latest)
     deep = deep_plan.DeepRun(cities, caps, conf, latest=d_latest)
@@ -340,15 +341,15 @@ def profile_disagreement(spark, base):
 
 
 def price_cards(spark, base):
-    return card_plan.price_cards(_pages(spark, base))
+    return card_plan.price_cards(page_captures(spark, base))
 
 
 def distinct_cards(spark, base):
-    return card_plan.distinct_cards(card_plan.price_cards(_pages(spark, base)))
+    return card_plan.distinct_cards(card_plan.price_cards(page_captures(spark, base)))
 
 
 def card_line_classes(spark, base):
-    cards = card_plan.distinct_cards(card_plan.price_cards(_pages(spark, base)))
+    cards = card_plan.distinct_cards(card_plan.price_cards(page_captures(spark, base)))
     return card_plan.card_line_classes(cards)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from parcelflow import jobs
 from parcelflow.operators import quality
 from parcelflow.plans import runs
@@ -85,3 +87,17 @@ def test_command_line_structured_run(spark, data_root, tmp_path):
     main(["structured", "--tables", os.path.join(data_root, "sf0.001"), "--out", out])
     assert sorted(d for d in os.listdir(out) if not d.startswith(".")) == ["fill_rates", "listings", "rejects"]
     assert spark.read.parquet(os.path.join(out, "fill_rates")).count() > 0
+
+
+def test_command_line_one_city(spark, data_root, tmp_path):
+    from parcelflow.__main__ import main
+
+    base = os.path.join(data_root, "sf0.01")
+    found = jobs.deep_listings(spark, base).groupBy("city_id").count().orderBy(F.desc("count"), "city_id").first()
+    city = read_table(spark, base, "cities").filter(f"city_id = {found.city_id}").first()
+    out = str(tmp_path / "one")
+    pages = min(2, city.max_pages)
+    main(["deep", "--city", city.city, "--pages", str(pages), "--tables", base, "--out", out])
+    got = read_listings_csv(spark, os.path.join(out, "listings"))
+    want = jobs.deep_listings(spark, base).filter(f"city_id = {city.city_id} AND page_no <= {pages}")
+    assert got.count() == want.count() > 0
