@@ -49,7 +49,6 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
     return spread_small_scan(_t(spark, base, "captures"), "page_id")
 
 
-
 def structured_run(spark: SparkSession, base: str) -> StructuredRun:
     return StructuredRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
