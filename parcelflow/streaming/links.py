@@ -45,17 +45,29 @@ def structured_search_urls(cities: DataFrame, conf: CrawlConfig) -> DataFrame:
     return bounded_broadcast(front)
 
 
-def new_link_keys(captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig) -> DataFrame:
-    """Each (city_id, url) listed on a usable structured search page, emitted once."""
+def new_link_keys(
+    captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig, forget_after: str | None = None
+) -> DataFrame:
+    """Each (city_id, url) listed on a usable structured search page, emitted once.
+
+    By default every key ever emitted stays in state, so a URL is never emitted twice.
+    ``forget_after`` (say ``"30 days"``) bounds the state instead: a key is remembered for
+    that long after the capture that listed it, and may be emitted again later.
+    """
     front = structured_search_urls(cities, conf)
     caps = with_capture_defaults(captures_stream).filter(F.col("url").isNotNull() & usable_condition())
-    search = caps.join(front.select("url"), "url", "left_semi").select("page_id", "url", "html")
-    parsed = page_pass(search, ["jsonld"], keep=["page_id", "url"])
-    links = parsed.select(F.col("url").alias("page_url"), F.explode(links_all("objects")).alias("l"))
+    search = caps.join(front.select("url"), "url", "left_semi").select("page_id", "url", "fetched_at", "html")
+    parsed = page_pass(search, ["jsonld"], keep=["page_id", "url", "fetched_at"])
+    links = parsed.select(
+        F.col("url").alias("page_url"), "fetched_at", F.explode(links_all("objects")).alias("l")
+    )
     mapped = links.join(front, links["page_url"] == front["url"], "inner").select(
-        "city_id", F.col("l.url").alias("url")
+        "city_id", F.col("l.url").alias("url"), "fetched_at"
     )
-    return mapped.dropDuplicates(["city_id", "url"])
+    if forget_after is None:
+        return mapped.dropDuplicates(["city_id", "url"]).select("city_id", "url")
+    timed = mapped.withWatermark("fetched_at", forget_after)
+    return timed.dropDuplicatesWithinWatermark(["city_id", "url"]).select("city_id", "url")
 
 
 def _event(kind: str, url, **values) -> F.Column:

@@ -156,3 +156,18 @@ def test_traffic_stream_emits_each_input_row_once(spark, data_root, tmp_path):
     assert Counter(tuple(r) for r in got.filter("kind = 'response'").select("seq", "url", "length", "sample").collect()) == Counter(
         tuple(r) for r in replies.select("seq", "url", "length", "sample").collect()
     )
+
+
+def test_new_links_with_bounded_state_cover_the_same_keys(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    base = tmp_path / "in"
+    files = land_in_parts(src, str(base), "captures", "page_id", 2)
+    publish(files, str(base), "captures")
+    copy_table(src, str(base), "cities")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    caps = stream_table(spark, str(base), "captures")
+    keys = stream_links.new_link_keys(caps, read_table(spark, str(base), "cities"), jobs.crawl_config(spark), "400 days")
+    finish(append_to_files(keys, out, ck))
+    got = read_output(spark, out, stream_links.LINK_KEY_SCHEMA).collect()
+    assert len(got) == len(set(got))
+    assert set(got) == set(jobs.distinct_links(spark, src).select("city_id", "url").collect())
