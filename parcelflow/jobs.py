@@ -421,7 +421,7 @@ def response_content_types(spark, base):
 
 def new_links_stream(spark, base):
     use_rocksdb_state(spark)
-    folder = job_folder(spark, "new_links_stream", base)
+    folder = job_folder(spark, "new_links_stream", base, layout=stream_links.LINK_KEY_SCHEMA)
     keys = stream_links.new_link_keys(
         stream_table(spark, base, "captures"), _t(spark, base, "cities"), crawl_config(spark)
     )
@@ -431,7 +431,7 @@ def new_links_stream(spark, base):
 
 def structured_listings_stream(spark, base):
     use_rocksdb_state(spark)
-    folder = job_folder(spark, "structured_listings_stream", base)
+    folder = job_folder(spark, "structured_listings_stream", base, layout=stream_links.STREAM_LISTING_SCHEMA)
     rows = stream_links.streamed_listings(
         stream_table(spark, base, "captures"), _t(spark, base, "cities"), crawl_config(spark)
     )
@@ -440,7 +440,7 @@ def structured_listings_stream(spark, base):
 
 
 def capture_quarantine_stream(spark, base):
-    folder = job_folder(spark, "capture_quarantine_stream", base)
+    folder = job_folder(spark, "capture_quarantine_stream", base, layout=stream_captures.OUTPUT_SCHEMA)
     return stream_captures.run_quarantine(
         spark, stream_table(spark, base, "captures"), f"{folder}/out", f"{folder}/checkpoint"
     )
@@ -448,7 +448,7 @@ def capture_quarantine_stream(spark, base):
 
 def traffic_stream(spark, base):
     configure(spark)
-    folder = job_folder(spark, "traffic_stream", base)
+    folder = job_folder(spark, "traffic_stream", base, layout=stream_traffic.TRAFFIC_SCHEMA)
     events = stream_traffic.traffic_events(
         stream_table(spark, base, "requests"), stream_table(spark, base, "responses")
     )
@@ -462,7 +462,7 @@ def traffic_stream(spark, base):
 def listing_csv(spark, base):
     """The structured job's per-city CSV export, written to the shared folder and read back."""
     configure(spark)
-    folder = job_folder(spark, "listing_csv", base)
+    folder = job_folder(spark, "listing_csv", base, layout="csv-v1")
     out, attempt = complete_attempt(spark, folder)
     if out is None:
         out = f"{folder}/attempt={attempt}"

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelflow import __version__
 from parcelflow.session import state_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,13 +21,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+def job_folder(spark: SparkSession, job: str, *inputs: str, layout: str = "") -> str:
     """A folder under the shared checkpoint folder for one job over given inputs.
 
     Running the same job over the same inputs again resumes from the same checkpoint, so it
-    only processes files that arrived since.
+    only processes files that arrived since. ``layout`` (the output schema, say) is part
+    of the name, so a job whose output changed shape starts a fresh folder instead of
+    resuming an incompatible one.
     """
-    key = hashlib.sha1("\n".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()
+    named = [i if "://" in i else os.path.abspath(i) for i in inputs]
+    key = hashlib.sha1("\n".join([*named, layout, __version__]).encode()).hexdigest()
     return state_path(spark, f"{job}-{key[:16]}")
 
 
