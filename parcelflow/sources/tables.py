@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.operators.common import bounded_broadcast
+
 SCHEMAS = {
     "cities": "city_id bigint, city string, max_pages int",
     "captures": (
@@ -77,3 +79,32 @@ def with_capture_defaults(df: DataFrame) -> DataFrame:
     return df.withColumn("final_url", F.coalesce("final_url", "url")).withColumn(
         "status", F.coalesce(F.col("status"), F.lit(200))
     )
+
+
+MANIFEST_SCHEMA = (
+    "file string, page_id bigint, url string, final_url string, status int, title string, "
+    "body_text string, fetched_at timestamp"
+)
+
+
+def read_captures(spark: SparkSession, path: str, fmt: str = "parquet", manifest: DataFrame | None = None) -> DataFrame:
+    """Captured pages from ``path`` in one of three layouts, always with the capture schema.
+
+    ``parquet`` and ``json`` (JSON lines) hold capture rows directly. ``html`` is a folder
+    of raw page files, one page per file; ``manifest`` then gives each file's capture
+    fields (:data:`MANIFEST_SCHEMA`, ``file`` being the file name). The manifest is joined
+    by file name where the files are read: broadcast when its row count is within the
+    bound, otherwise by a shuffle join.
+    """
+    if fmt in ("parquet", "json"):
+        return spark.read.schema(SCHEMAS["captures"]).format(fmt).load(path)
+    if fmt != "html":
+        raise ValueError(f"unknown capture format {fmt!r}")
+    if manifest is None:
+        raise ValueError("raw HTML captures need a manifest naming each file's url and page_id")
+    pages = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
+        F.col("value").alias("html"),
+    )
+    meta = bounded_broadcast(manifest.select(*[c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]))
+    return pages.join(meta, "file", "inner").select(*CAPTURE_COLUMNS)

@@ -101,3 +101,29 @@ def test_command_line_one_city(spark, data_root, tmp_path):
     got = read_listings_csv(spark, os.path.join(out, "listings"))
     want = jobs.deep_listings(spark, base).filter(f"city_id = {city.city_id} AND page_no <= {pages}")
     assert got.count() == want.count() > 0
+
+
+def test_captures_from_json_lines_and_raw_html(spark, data_root, tmp_path):
+    from datetime import datetime
+
+    from parcelflow.sources.tables import read_captures
+
+    base = os.path.join(data_root, "sf0.001")
+    caps = read_table(spark, base, "captures")
+    caps.write.json(str(tmp_path / "json"))
+    back = read_captures(spark, str(tmp_path / "json"), "json")
+    assert as_set(back, ["page_id", "url", "status"]) == as_set(caps, ["page_id", "url", "status"])
+    # Two made-up page files and their manifest.
+    folder = tmp_path / "html"
+    folder.mkdir()
+    (folder / "a.html").write_text("<html><title>A</title><p>₹ 5 Lac</p></html>", encoding="utf-8")
+    (folder / "b.html").write_text("<html><p>x</p></html>", encoding="utf-8")
+    manifest = spark.createDataFrame(
+        [("a.html", 1, "https://h.example/a-spid-1", None, 200, None, None, datetime(2026, 3, 1)),
+         ("b.html", 2, "https://h.example/b-spid-2", None, 404, None, None, datetime(2026, 3, 2))],
+        "file string, page_id bigint, url string, final_url string, status int, title string, body_text string, fetched_at timestamp",
+    )
+    got = read_captures(spark, str(folder), "html", manifest)
+    rows = {r.page_id: (r.url, r.status, r.html) for r in got.collect()}
+    assert rows[1] == ("https://h.example/a-spid-1", 200, "<html><title>A</title><p>₹ 5 Lac</p></html>")
+    assert rows[2][1] == 404 and len(rows) == 2
