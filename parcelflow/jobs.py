@@ -330,7 +330,7 @@ def missing_counts(spark, base):
 
 def profile_disagreement(spark, base):
     cities, caps, conf = _t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark)
-    s_latest, d_latest = latest_for_profiles(caps)
+    s_latest, d_latest = latest_for_profiles(caps, conf.link_markers)
     structured = StructuredRun(cities, caps, conf, latest=s_latest)
     deep = deep_plan.DeepRun(cities, caps, conf, latest=d_latest)
     return quality.profile_disagreement(structured.listings, deep.listings)

@@ -220,10 +220,10 @@ def distinct_in_page(links: Column) -> Column:
     return F.filter(links, lambda link, i: F.array_position(urls, link["url"]) == i + 1)
 
 
-def fallback_links(objects="objects", anchors="anchors") -> Column:
+def fallback_links(objects="objects", anchors="anchors", markers=config.LINK_MARKERS) -> Column:
     """Deep link set of a page: JSON-LD links, else marked anchors, distinct by URL."""
     first = links_first(objects)
-    anchored = marked_anchors(anchors)
+    anchored = marked_anchors(anchors, markers)
     chosen = F.when(F.size(first) > 0, first).otherwise(anchored)
     return F.struct(
         distinct_in_page(chosen).alias("links"),

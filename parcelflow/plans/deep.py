@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.config import FIELDS, MISSING, CrawlConfig
+from parcelflow.config import FIELDS, LINK_MARKERS, MISSING, CrawlConfig
 from parcelflow.functions import fields
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.functions.text import lines_of
@@ -56,7 +56,9 @@ def deep_inputs() -> dict:
     }
 
 
-def deep_fields_of(parsed: DataFrame, keep: list[str] | None = None, prefix: str = "") -> DataFrame:
+def deep_fields_of(
+    parsed: DataFrame, keep: list[str] | None = None, prefix: str = "", markers=LINK_MARKERS
+) -> DataFrame:
     """Verdicts, fallback links and labelled fields from page-pass output.
 
     ``parsed`` holds ``page_id``, ``url``, ``fetched_at``, :data:`DEEP_KEEP` and the pass
@@ -72,7 +74,7 @@ def deep_fields_of(parsed: DataFrame, keep: list[str] | None = None, prefix: str
         *keep,
         fields.verdict_from_flags(title_flags, text_flags, "search").alias(prefix + "search_verdict"),
         fields.verdict_from_flags(title_flags, text_flags, "detail").alias(prefix + "detail_verdict"),
-        fallback_links().alias(prefix + "found"),
+        fallback_links(markers=markers).alias(prefix + "found"),
         "body_fields",
         # Text nodes count only where no body text was captured.
         F.when(F.col("body_fields").isNull(), F.col("node_text")).alias("_node_text"),
@@ -89,7 +91,7 @@ def deep_fields_of(parsed: DataFrame, keep: list[str] | None = None, prefix: str
     )
 
 
-def deep_page_fields(captures: DataFrame) -> DataFrame:
+def deep_page_fields(captures: DataFrame, markers=LINK_MARKERS) -> DataFrame:
     """Per capture: search and detail verdicts, fallback links and labelled fields."""
     caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
     pre = caps.select(
@@ -102,7 +104,7 @@ def deep_page_fields(captures: DataFrame) -> DataFrame:
         base_col="final_url",
         only_where={"node_text": "needs_node_text", "title_html": "needs_title"},
     )
-    return deep_fields_of(parsed)
+    return deep_fields_of(parsed, markers=markers)
 
 
 class DeepRun:
@@ -125,7 +127,7 @@ class DeepRun:
 
     @cached_property
     def latest(self) -> DataFrame:
-        per_capture = deep_page_fields(self.captures)
+        per_capture = deep_page_fields(self.captures, self.conf.link_markers)
         cols = [c for c in per_capture.columns if c != "url"]
         return cut_lineage(latest_by_url(per_capture, cols))
 

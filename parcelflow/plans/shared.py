@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.config import LINK_MARKERS
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.operators.captures import latest_by_url
 from parcelflow.operators.common import cut_lineage
@@ -23,7 +24,7 @@ _STRUCTURED_OUT = [
 _DEEP_OUT = ["search_verdict", "detail_verdict", "found", "price", "size", "contact"]
 
 
-def latest_for_profiles(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def latest_for_profiles(captures: DataFrame, markers=LINK_MARKERS) -> tuple[DataFrame, DataFrame]:
     """(structured latest, deep latest): each profile's per-URL table, from one page pass."""
     caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
     inputs = {**structured_inputs(), **deep_inputs()}
@@ -40,7 +41,7 @@ def latest_for_profiles(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     deep_needs = [*DEEP_KEEP, "title_html", "node_text", "objects", "anchors"]
     with_structured = structured_fields_of(parsed, keep=deep_needs, prefix="s_")
-    both = deep_fields_of(with_structured, keep=[f"s_{c}" for c in _STRUCTURED_OUT], prefix="d_")
+    both = deep_fields_of(with_structured, keep=[f"s_{c}" for c in _STRUCTURED_OUT], prefix="d_", markers=markers)
     cols = [c for c in both.columns if c != "url"]
     latest = cut_lineage(latest_by_url(both, cols))
     common = ["url", "page_id", "fetched_at"]
