@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelflow import jobs
+from parcelflow.functions import markup
 from parcelflow.operators.traffic import json_responses, xhr_requests
 from parcelflow.sources.tables import read_table, stream_table
 from parcelflow.streaming import captures as stream_captures
@@ -18,6 +19,8 @@ from parcelflow.streaming import links as stream_links
 from parcelflow.streaming import traffic as stream_traffic
 from parcelflow.streaming.captures import read_output
 from parcelflow.streaming.runs import append_to_files, finish
+from tests import brute_force as bf
+from tests.conftest import table_rows
 
 
 def land_in_parts(src_base: str, dst_base: str, name: str, order: str, parts: int) -> list[str]:
@@ -97,10 +100,51 @@ def test_structured_listings_stream_matches_batch(spark, data_root, tmp_path, sc
 
     run_twice(tmp_path, files, base, "captures", start)
     cols = ["city_id", "url", "price", "size", "contact"]
-    got = [tuple(r) for r in read_output(spark, out, stream_links.STREAM_LISTING_SCHEMA).select(*cols).collect()]
+    got_rows = read_output(spark, out, stream_links.STREAM_LISTING_SCHEMA).collect()
+    got = [tuple(r[c] for c in cols) for r in got_rows]
     assert len(got) == len({g[:2] for g in got}), "a listing was emitted twice"
     want = jobs.structured_listings(spark, src).select(*cols).collect()
     assert set(got) == {tuple(r) for r in want}
+    # Name and page number come from the first search page in arrival order.
+    arrival = arrival_order_links(table_rows(str(once), "captures"), table_rows(src, "cities"))
+    by_key = {(r.city_id, r.url): (r.page_no, r.location) for r in got_rows}
+    for key, (page_no, location) in by_key.items():
+        first_page, name, jsonld_location = arrival[key]
+        assert page_no == first_page
+        assert location == (jsonld_location or name or None)
+
+
+def arrival_order_links(captures, cities):
+    """(city_id, url) -> (page_no, name, JSON-LD location of the detail page), by page_id order."""
+    host = jobs.PORTAL_HOST
+    frontier = {}
+    for c in cities:
+        if c["max_pages"] is None or c["max_pages"] < 1:
+            continue
+        for page_no in range(1, c["max_pages"] + 1):
+            url = f"{host}/property-in-{bf.slug(c['city'])}-ffid" + ("" if page_no == 1 else f"-page-{page_no}")
+            frontier.setdefault(url, []).append((c["city_id"], page_no))
+    by_url = {c["url"]: c for c in captures}
+    first = {}
+    for cap in sorted(captures, key=lambda c: c["page_id"]):
+        if not bf.usable(cap) or cap["url"] not in frontier:
+            continue
+        _, _, objs = markup.jsonld_objects(cap["html"])
+        entries = [e for o in objs if o["type"] == "ItemList" for e in o["list_items"] if e["ok"]]
+        for e in entries:
+            url = (e["url"] or "").strip()
+            if not url:
+                continue
+            for city_id, page_no in frontier[cap["url"]]:
+                first.setdefault((city_id, url), (page_no, (e["name"] or "").strip()))
+    out = {}
+    for (city_id, url), (page_no, name) in first.items():
+        detail = by_url.get(url)
+        location = None
+        if bf.usable(detail):
+            _, location, _ = bf.structured_fields(markup.jsonld_objects(detail["html"])[2])
+        out[(city_id, url)] = (page_no, name, location)
+    return out
 
 
 def test_capture_quarantine_stream_keeps_every_row_once(spark, data_root, tmp_path):
