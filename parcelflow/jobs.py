@@ -36,6 +36,7 @@ PORTAL_HOST = "https://www.gharkhoj.example"
 
 
 def crawl_config(spark: SparkSession) -> CrawlConfig:
+    """The crawl parameters: the portal host from ``parcelflow.host``, default markers and templates."""
     return CrawlConfig(host=spark.conf.get("parcelflow.host", PORTAL_HOST))
 
 
@@ -50,14 +51,17 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def structured_run(spark: SparkSession, base: str) -> StructuredRun:
+    """The structured crawl's stages over the folder's cities and captures."""
     return StructuredRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
 def deep_run(spark: SparkSession, base: str) -> deep_plan.DeepRun:
+    """The deep crawl's stages over the folder's cities and captures."""
     return deep_plan.DeepRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
 def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
+    """The card crawl's stages over the folder's cities and captures."""
     return card_plan.CardRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
@@ -65,12 +69,14 @@ def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
 
 
 def city_dimension(spark, base):
+    """Each requested city's URL slug, display name, card-view name and validity per profile."""
     return _city_dimension(_t(spark, base, "cities")).select(
         "city_id", "slug", "name", "card_name", "valid_deep", "valid_structured"
     )
 
 
 def search_frontier(spark, base):
+    """Every search URL to try: page numbers times each profile's URL templates, in try order."""
     return _search_frontier(_t(spark, base, "cities"), crawl_config(spark))
 
 
@@ -78,28 +84,34 @@ def search_frontier(spark, base):
 
 
 def capture_scan(spark, base):
+    """Captures with defaults filled, minus rows that lack page_id, url or html or share a page_id."""
     good, _quarantine = capture_ops.capture_scan(_t(spark, base, "captures"))
     return good
 
 
 def capture_quarantine(spark, base):
+    """The captures capture_scan keeps out, with the reason."""
     _good, quarantine = capture_ops.capture_scan(_t(spark, base, "captures"))
     return quarantine
 
 
 def latest_captures(spark, base):
+    """One capture per URL: the latest fetch (ties to the highest page_id), with the capture count."""
     return capture_ops.latest_captures(_t(spark, base, "captures"))
 
 
 def fetched_ok(spark, base):
+    """Captures fetched successfully: status 200 and a non-empty body, whatever the page says."""
     return capture_ops.fetched_ok(_t(spark, base, "captures"))
 
 
 def refetch_changes(spark, base):
+    """URLs captured more than once: first and latest status and time, and whether the HTML changed."""
     return capture_ops.refetch_changes(_t(spark, base, "captures"))
 
 
 def fetch_volume_by_hour(spark, base):
+    """Captures per fetch hour, page kind and status class, late rows counted in their own hour."""
     return capture_ops.fetch_volume_by_hour(_t(spark, base, "captures"))
 
 
@@ -107,46 +119,57 @@ def fetch_volume_by_hour(spark, base):
 
 
 def node_text(spark, base):
+    """All text nodes of each page, one per line; scripts, styles and comments left out."""
     return pages.node_text(page_captures(spark, base))
 
 
 def visible_text(spark, base):
+    """Each page's title and rendered body text: as captured, else worked out from the markup."""
     return pages.visible_text(page_captures(spark, base))
 
 
 def text_lines(spark, base):
+    """Numbered, stripped, non-blank lines of each page's text, per profile."""
     return pages.text_lines(page_captures(spark, base))
 
 
 def page_status(spark, base):
+    """Detail pages labelled ok, blocked or missing from their title and text."""
     return pages.page_status(page_captures(spark, base))
 
 
 def jsonld_objects(spark, base):
+    """JSON-LD objects of every capture in document order, as compact JSON with their @type."""
     return pages.jsonld_objects(page_captures(spark, base))
 
 
 def property_objects(spark, base):
+    """The JSON-LD objects whose @type names a property."""
     return pages.property_objects(page_captures(spark, base))
 
 
 def itemlist_links_all(spark, base):
+    """Structured-profile links: entries of every ItemList on a page, one level deep."""
     return pages.itemlist_links_all(page_captures(spark, base))
 
 
 def itemlist_links_first(spark, base):
+    """Deep-profile links: ListItems of the first ItemList on a page that yields a link."""
     return pages.itemlist_links_first(page_captures(spark, base))
 
 
 def anchor_links(spark, base):
+    """Links from anchors marked as listing links, resolved against the page's final URL."""
     return pages.anchor_links(page_captures(spark, base))
 
 
 def links_with_fallback(spark, base):
+    """Deep-profile links per page: JSON-LD links, else marked anchors, distinct within the page."""
     return pages.links_with_fallback(page_captures(spark, base))
 
 
 def jsonld_parse_failures(spark, base):
+    """Per capture with JSON-LD: scripts found, how many were not valid JSON, objects kept."""
     return pages.jsonld_report(page_captures(spark, base))
 
 
@@ -164,6 +187,7 @@ def _lines(spark, base, profiles):
 
 
 def text_price(spark, base):
+    """Per profile and page: the first text line holding the currency sign."""
     df = _lines(spark, base, ("structured", "deep"))
     return df.select("profile", "page_id", fields.text_price("lines").alias("price")).filter(
         F.col("price").isNotNull()
@@ -171,11 +195,13 @@ def text_price(spark, base):
 
 
 def keyword_size(spark, base):
+    """Structured-profile text size: the first line naming an area unit."""
     df = _lines(spark, base, ("structured",))
     return df.select("page_id", fields.keyword_size("lines").alias("size")).filter(F.col("size").isNotNull())
 
 
 def keyword_contact(spark, base):
+    """Structured-profile text contact: the first line holding a role word, with the line before it."""
     df = _lines(spark, base, ("structured",))
     return df.select("page_id", fields.keyword_contact("lines").alias("contact")).filter(
         F.col("contact").isNotNull()
@@ -183,6 +209,7 @@ def keyword_contact(spark, base):
 
 
 def labelled_size(spark, base):
+    """Deep-profile size: a labelled area line, else a number and unit anywhere in the text."""
     df = _lines(spark, base, ("deep",))
     return df.select("page_id", fields.labelled_size("lines", "text").alias("size")).filter(
         F.col("size").isNotNull()
@@ -190,6 +217,7 @@ def labelled_size(spark, base):
 
 
 def labelled_contact(spark, base):
+    """Deep-profile contact: the Owner Details block, else a role line with the line before it."""
     df = _lines(spark, base, ("deep",))
     return df.select("page_id", fields.labelled_contact("lines").alias("contact")).filter(
         F.col("contact").isNotNull()
@@ -202,18 +230,21 @@ def _objects(spark, base):
 
 
 def offer_price(spark, base):
+    """Structured price from the offers of property objects; the last valid object wins."""
     return _objects(spark, base).select("page_id", fields.offer_price("props").alias("price")).filter(
         F.col("price").isNotNull()
     )
 
 
 def address_location(spark, base):
+    """Structured location: street and locality of the address; the last valid object wins."""
     return _objects(spark, base).select(
         "page_id", fields.address_location("props").alias("location")
     ).filter(F.col("location").isNotNull())
 
 
 def structured_size(spark, base):
+    """Structured size: the last floor size, else the first size in a description."""
     return _objects(spark, base).select("page_id", fields.structured_size("props").alias("size")).filter(
         F.col("size").isNotNull()
     )
@@ -223,25 +254,30 @@ def structured_size(spark, base):
 
 
 def distinct_links(spark, base):
+    """First occurrence of each listing URL per city across its used search pages, with its name."""
     return structured_run(spark, base).distinct_links.select("city_id", "url", "page_no", "link_pos", "name")
 
 
 def link_details(spark, base):
+    """Each distinct link with its usable latest detail capture; failed pages give no row."""
     return structured_run(spark, base).link_details.select(
         "city_id", "url", "page_no", "link_pos", "name", "page_id"
     )
 
 
 def merged_fields(spark, base):
+    """Per linked detail page, JSON-LD fields with text and link-name fallbacks."""
     run = structured_run(spark, base)
     return run.listings.select("city_id", "url", "page_id", "price", "location", "size", "contact")
 
 
 def structured_listings(spark, base):
+    """The structured crawl: one listing per distinct discovered URL with a usable detail page."""
     return structured_run(spark, base).listings.select(*LISTING_COLUMNS)
 
 
 def listing_preview(spark, base):
+    """The first five structured listings in discovery order."""
     rows = structured_run(spark, base).listings
     return quality.listing_preview(rows).select(
         "city_id", "page_no", "pos", "url", "price", "location", "size", "contact"
@@ -249,34 +285,42 @@ def listing_preview(spark, base):
 
 
 def fill_rates(spark, base):
+    """Per city and field of the structured listings: total, missing, filled and fill percentage."""
     return quality.fill_rates(structured_run(spark, base).listings)
 
 
 def run_counts(spark, base):
+    """Structured-run audit counts: links per used search page, distinct links and records per city."""
     return quality.run_counts(structured_run(spark, base))
 
 
 def crawl_rejects(spark, base):
+    """Everything the structured crawl skipped (cities, search and detail pages, bad entries), with reason."""
     return quality.crawl_rejects(structured_run(spark, base))
 
 
 def deep_rejects(spark, base):
+    """Everything the deep crawl passed over (cities, page numbers, listings), with reason."""
     return deep_plan.deep_rejects(deep_run(spark, base))
 
 
 def recrawl_queue(spark, base):
+    """Linked URLs whose latest detail capture is missing, failed, empty, blocked or gone."""
     return quality.recrawl_queue(structured_run(spark, base))
 
 
 def link_name_variants(spark, base):
+    """Listing URLs advertised under more than one name within a city's search pages."""
     return quality.link_name_variants(structured_run(spark, base).links)
 
 
 def cross_city_urls(spark, base):
+    """Listing URLs discovered under more than one city."""
     return quality.cross_city_urls(structured_run(spark, base).distinct_links)
 
 
 def delisted_urls(spark, base):
+    """Archived (city, URL) pairs the current crawl no longer links to."""
     run = structured_run(spark, base)
     return quality.delisted_urls(_t(spark, base, "listing_archive"), run.distinct_links)
 
@@ -285,16 +329,19 @@ def delisted_urls(spark, base):
 
 
 def resolved_search_pages(spark, base):
+    """Per deep city and page number: the search capture used, or why none is."""
     return deep_run(spark, base).resolved_pages.select(
         "city_id", "page_no", "page_id", "template_rank", "verdict"
     )
 
 
 def deep_listings(spark, base):
+    """The deep crawl: one listing per distinct link whose detail page reads as usable."""
     return deep_run(spark, base).listings.select(*LISTING_COLUMNS)
 
 
 def unseen_links(spark, base):
+    """Distinct links whose URL no earlier run attempted for that city."""
     run = structured_run(spark, base)
     return deep_plan.unseen(run.distinct_links, _t(spark, base, "seen")).select(
         "city_id", "url", "page_no", "link_pos", "name"
@@ -302,6 +349,7 @@ def unseen_links(spark, base):
 
 
 def deep_incremental_listings(spark, base):
+    """The deep crawl's listings minus links earlier runs already attempted."""
     rows = deep_run(spark, base).listings
     return deep_plan.unseen(rows, _t(spark, base, "seen")).select(
         "city_id", "page_no", "pos", "url", "price", "location", "size", "contact"
@@ -309,26 +357,32 @@ def deep_incremental_listings(spark, base):
 
 
 def seen_update(spark, base):
+    """The seen table after a deep run: earlier URLs plus every link this run attempted."""
     return deep_plan.seen_update(deep_run(spark, base), _t(spark, base, "seen"))
 
 
 def detail_verdicts_by_city(spark, base):
+    """Per city, how the detail pages of its distinct deep links fared, with shares."""
     return deep_plan.detail_verdicts_by_city(deep_run(spark, base))
 
 
 def search_coverage(spark, base):
+    """Per deep city, requested search pages used, blocked, missing, rejected or never captured."""
     return deep_plan.search_coverage(deep_run(spark, base))
 
 
 def running_total(spark, base):
+    """Deep-run progress: listings extracted up to each used search page of a city."""
     return deep_plan.running_total(deep_run(spark, base))
 
 
 def missing_counts(spark, base):
+    """Per city and field of the deep listings: how many rows lack a value."""
     return deep_plan.missing_counts(deep_run(spark, base).listings)
 
 
 def profile_disagreement(spark, base):
+    """Per listing found by the structured and deep crawls, the fields where they differ."""
     cities, caps, conf = _t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark)
     s_latest, d_latest = latest_for_profiles(caps, conf.link_markers)
     structured = StructuredRun(cities, caps, conf, latest=s_latest)
@@ -340,23 +394,28 @@ def profile_disagreement(spark, base):
 
 
 def price_cards(spark, base):
+    """Result cards of search pages: the visible text around each price element."""
     return card_plan.price_cards(page_captures(spark, base))
 
 
 def distinct_cards(spark, base):
+    """Cards longer than 50 characters, once per text within a page."""
     return card_plan.distinct_cards(card_plan.price_cards(page_captures(spark, base)))
 
 
 def card_line_classes(spark, base):
+    """Each card line with at most one field class, first match wins."""
     cards = card_plan.distinct_cards(card_plan.price_cards(page_captures(spark, base)))
     return card_plan.card_line_classes(cards)
 
 
 def card_fields(spark, base):
+    """Cards folded into price, location, size and contact; cards without a price dropped."""
     return card_run(spark, base).card_fields
 
 
 def card_listings(spark, base):
+    """The card crawl: folded cards of card-view search pages as listing rows."""
     return card_run(spark, base).listings
 
 
@@ -364,19 +423,23 @@ def card_listings(spark, base):
 
 
 def archive_latest(spark, base):
+    """Latest archived row per URL, with how many export runs held it."""
     return archive_ops.archive_latest(_t(spark, base, "listing_archive"))
 
 
 def archive_fill_trend(spark, base):
+    """Per export day and field: share of archived rows with the field filled."""
     return archive_ops.archive_fill_trend(_t(spark, base, "listing_archive"))
 
 
 def listing_archive_upsert(spark, base):
+    """The archive with the current structured listings merged in, newest values winning."""
     current = structured_run(spark, base).listings
     return archive_ops.listing_archive_upsert(_t(spark, base, "listing_archive"), current)
 
 
 def listing_changes(spark, base):
+    """Per current listing found in the archive, the fields that changed since its latest row."""
     current = structured_run(spark, base).listings
     return archive_ops.listing_changes(_t(spark, base, "listing_archive"), current)
 
@@ -385,30 +448,37 @@ def listing_changes(spark, base):
 
 
 def xhr_requests(spark, base):
+    """Logged requests that are data calls (resource type xhr or fetch)."""
     return traffic.xhr_requests(_t(spark, base, "requests"))
 
 
 def json_responses(spark, base):
+    """JSON responses with a body over 200 characters, with a 120-character sample."""
     return traffic.json_responses(_t(spark, base, "responses"))
 
 
 def request_summary(spark, base):
+    """The data-call total, then the first 30 calls with URLs cut to 100 characters."""
     return traffic.request_summary(_t(spark, base, "requests"))
 
 
 def response_summary(spark, base):
+    """The JSON-response total, then the first 25 with URLs cut to 90 characters."""
     return traffic.response_summary(_t(spark, base, "responses"))
 
 
 def api_endpoint_stats(spark, base):
+    """Per data endpoint (URL before '?'): calls, methods and seq range."""
     return traffic.api_endpoint_stats(_t(spark, base, "requests"))
 
 
 def request_response_pairs(spark, base):
+    """Each distinct request with its response's content type and body length, if any."""
     return traffic.request_response_pairs(_t(spark, base, "requests"), _t(spark, base, "responses"))
 
 
 def response_content_types(spark, base):
+    """Per stored content type: responses, NULL bodies and how many pass the JSON filter."""
     return traffic.response_content_types(_t(spark, base, "responses"))
 
 
@@ -420,6 +490,7 @@ def response_content_types(spark, base):
 
 
 def new_links_stream(spark, base):
+    """New (city, listing URL) keys from captures read as a stream, each emitted once."""
     use_rocksdb_state(spark)
     folder = job_folder(spark, "new_links_stream", base, layout=stream_links.LINK_KEY_SCHEMA)
     keys = stream_links.new_link_keys(
@@ -430,6 +501,7 @@ def new_links_stream(spark, base):
 
 
 def structured_listings_stream(spark, base):
+    """Structured listings from captures read as a stream, emitted once link and detail page meet."""
     use_rocksdb_state(spark)
     folder = job_folder(spark, "structured_listings_stream", base, layout=stream_links.STREAM_LISTING_SCHEMA)
     rows = stream_links.streamed_listings(
@@ -440,6 +512,7 @@ def structured_listings_stream(spark, base):
 
 
 def capture_quarantine_stream(spark, base):
+    """Captures read as a stream, each judged good or quarantined with a reason."""
     folder = job_folder(spark, "capture_quarantine_stream", base, layout=stream_captures.OUTPUT_SCHEMA)
     return stream_captures.run_quarantine(
         spark, stream_table(spark, base, "captures"), f"{folder}/out", f"{folder}/checkpoint"
@@ -447,6 +520,7 @@ def capture_quarantine_stream(spark, base):
 
 
 def traffic_stream(spark, base):
+    """Data calls and JSON responses from the event logs read as streams."""
     configure(spark)
     folder = job_folder(spark, "traffic_stream", base, layout=stream_traffic.TRAFFIC_SCHEMA)
     events = stream_traffic.traffic_events(
