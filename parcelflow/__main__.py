@@ -1,13 +1,13 @@
 """Command line: run one crawl profile over a folder of crawl tables and write its outputs.
 
-    spark-submit -m parcelflow structured --tables s3://bucket/crawl --out s3://bucket/run-1
+    python -m parcelflow structured --tables /data/crawl --out /data/runs/run-1
     python -m parcelflow deep --tables DIR --out DIR --seen-root DIR
     python -m parcelflow deep --city "New Delhi" --pages 3 --tables DIR --out DIR
 
 With ``--city`` (and ``--pages``, default 1) the run covers that one city instead of the
 ``cities`` table.
 
-The Spark session comes from the launcher (``spark-submit`` settings or a local default).
+The Spark session comes from the launcher settings (``PYSPARK_SUBMIT_ARGS``, Spark defaults) or a local default.
 """
 
 from __future__ import annotations
