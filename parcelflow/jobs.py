@@ -135,7 +135,7 @@ def text_lines(spark, base):
 
 def page_status(spark, base):
     """Detail pages labelled ok, blocked or missing from their title and text."""
-    return pages.page_status(page_captures(spark, base))
+    return pages.page_status(page_captures(spark, base), crawl_config(spark).link_markers)
 
 
 def jsonld_objects(spark, base):
@@ -160,12 +160,12 @@ def itemlist_links_first(spark, base):
 
 def anchor_links(spark, base):
     """Links from anchors marked as listing links, resolved against the page's final URL."""
-    return pages.anchor_links(page_captures(spark, base))
+    return pages.anchor_links(page_captures(spark, base), crawl_config(spark).link_markers)
 
 
 def links_with_fallback(spark, base):
     """Deep-profile links per page: JSON-LD links, else marked anchors, distinct within the page."""
-    return pages.links_with_fallback(page_captures(spark, base))
+    return pages.links_with_fallback(page_captures(spark, base), crawl_config(spark).link_markers)
 
 
 def jsonld_parse_failures(spark, base):

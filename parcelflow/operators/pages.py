@@ -93,11 +93,12 @@ def page_lines(captures: DataFrame, profiles=TEXT_PROFILES) -> DataFrame:
     )
 
 
-def page_status(captures: DataFrame) -> DataFrame:
+def page_status(captures: DataFrame, markers=config.LINK_MARKERS) -> DataFrame:
     """Detail pages labelled ok, blocked or missing from their text; status is not read."""
-    caps = captures.filter(
-        F.col("url").contains(config.LINK_MARKERS[0]) | F.col("url").contains(config.LINK_MARKERS[1])
-    )
+    is_detail = F.lit(False)
+    for m in markers:
+        is_detail = is_detail | F.col("url").contains(m)
+    caps = captures.filter(is_detail)
     # The captured title and text are reduced to phrase flags before the Python step;
     # the HTML title and text nodes are extracted only where nothing was captured.
     flagged = with_capture_defaults(caps).select(
@@ -210,8 +211,9 @@ def itemlist_links_first(captures: DataFrame) -> DataFrame:
     return _explode_links(parse(captures, ["jsonld"], ["page_id"]), links_first())
 
 
-def anchor_links(captures: DataFrame) -> DataFrame:
-    return _explode_links(parse(captures, ["anchors"], ["page_id"]), marked_anchors())
+def anchor_links(captures: DataFrame, markers=config.LINK_MARKERS) -> DataFrame:
+    """Marked anchors of each page as (page_id, link_pos, name, url)."""
+    return _explode_links(parse(captures, ["anchors"], ["page_id"]), marked_anchors(markers=markers))
 
 
 def distinct_in_page(links: Column) -> Column:
@@ -231,9 +233,10 @@ def fallback_links(objects="objects", anchors="anchors", markers=config.LINK_MAR
     )
 
 
-def links_with_fallback(captures: DataFrame) -> DataFrame:
+def links_with_fallback(captures: DataFrame, markers=config.LINK_MARKERS) -> DataFrame:
+    """Per page: JSON-LD links, else marked anchors, distinct by URL, with their source."""
     parsed = parse(captures, ["jsonld", "anchors"], ["page_id"])
-    chosen = parsed.select("page_id", fallback_links().alias("f"))
+    chosen = parsed.select("page_id", fallback_links(markers=markers).alias("f"))
     return chosen.select(
         "page_id", F.col("f.source").alias("source"), F.posexplode("f.links").alias("link_pos", "l")
     ).select(
