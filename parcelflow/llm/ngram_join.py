@@ -77,7 +77,11 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``keys``): equal sets have equal numbers a and b."""
+    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``odd``, ``keys``) of each text.
+
+    Equal sets have equal numbers a and b. ``odd`` has a bit for each of 256 parts of the hashes: whether
+    the set has an odd number there. Two sets differ in as many hashes as bits at least.
+    """
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, counts = shingle_sets(batch.column(1), width)
@@ -87,10 +91,13 @@ def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         keys, of = segment_keys(hashes, counts, percent)
         order = np.argsort(of, kind="stable")
         found = lists(keys[order].view(np.int64), np.bincount(of, minlength=len(counts)))
-        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), found]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+        part = np.repeat(np.arange(len(counts)), counts) * 256 + (mixed(hashes) >> np.uint64(56)).astype(np.int64)
+        odd = np.packbits((np.bincount(part, minlength=len(counts) * 256) & 1).astype(bool)).view(np.int64)
+        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), 4)), found]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "odd", "keys"])
 
-    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>")
+    fields = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, odd array<bigint>, keys array<bigint>"
+    return map_batches(docs, step, fields)
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -148,21 +155,24 @@ def similar(
     member = stored(sets.select("doc_id", *name).join(equal, name, "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same")))
     firsts = member.where("doc_id = same AND n_shingles > 0").select("doc_id").distinct()
     keys = sets.select("doc_id", "keys").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    blocks = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b", "n"))
-    pairs = stored(entries.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct())
-    links = stored(multiply(pairs, docs, width, percent))
+    blocks = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b"))
+    # Each document first meets one other, the smallest that any of its blocks has.
+    pairs = entries.where("doc_id > b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
+    links = stored(multiply(stored(pairs), docs, width, percent))
     joined = components(links)
 
-    # A block's first document has met all others. What is left are pairs of others that no links join yet.
-    later = entries.where("n > 2").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    later = later.select("key", "doc_id", "b", F.coalesce("component_id", "doc_id").alias("part"))
+    # What is left are pairs within a block that no links join yet, and whose sizes and bits allow one.
+    later = entries.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    later = later.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
     parts = later.groupBy("key", "part").agg(F.count("*").alias("rows"))
     main = parts.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"), F.count("*").alias("parts"))
-    later = later.join(main.where("parts > 1"), "key").where("doc_id != b")
-    others = later.where("part != main").select("key", F.col("doc_id").alias("x"), F.col("part").alias("x_part"))
-    rest = others.join(later.select("key", "doc_id", "part"), "key").where("part != x_part")
-    rest = stored(rest.select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct())
+    later = later.join(main.where("parts > 1").drop("parts"), "key").join(sets.select("doc_id", "n_shingles", "odd"), "doc_id")
+    others = later.where("part != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n_shingles", "odd")])
+    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(4)), F.lit(0))
+    apart = (F.col("part") != F.col("x_part")) & (bits * (100 + percent) <= (F.col("n_shingles") + F.col("x_n_shingles")) * (100 - percent))
+    rest = others.join(later.drop("main"), (others["key"] == later["key"]) & apart)
+    rest = stored(rest.select(F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")).distinct())
     if not rest.isEmpty():
         joined = components(links.union(multiply(rest, docs, width, percent)))
     return member.join(joined.withColumnRenamed("id", "same"), "same", "left").select(
