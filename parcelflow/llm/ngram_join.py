@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parcelflow.llm.columnar import map_batches, stored
 from parcelflow.llm.links import components
 from parcelflow.llm.shingles import mixed, shingle_sets
+from parcelflow.operators.common import bounded_broadcast
 
 OTHER = np.uint64(0xA0761D6478BD642F)
 
@@ -76,8 +77,8 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
 
 
-def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``odd``, ``keys``) of each text.
+def document_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``odd``) of each text.
 
     Equal sets have equal numbers a and b. ``odd`` has a bit for each of 256 parts of the hashes: whether
     the set has an odd number there. Two sets differ in as many hashes as bits at least.
@@ -88,16 +89,22 @@ def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (mixed(hashes), mixed(hashes + OTHER))]
         names = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-        keys, of = segment_keys(hashes, counts, percent)
-        order = np.argsort(of, kind="stable")
-        found = lists(keys[order].view(np.int64), np.bincount(of, minlength=len(counts)))
         part = np.repeat(np.arange(len(counts)), counts) * 256 + (mixed(hashes) >> np.uint64(56)).astype(np.int64)
         odd = np.packbits((np.bincount(part, minlength=len(counts) * 256) & 1).astype(bool)).view(np.int64)
-        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), 4)), found]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "odd", "keys"])
+        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), 4))]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "odd"])
 
-    fields = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, odd array<bigint>, keys array<bigint>"
-    return map_batches(docs, step, fields)
+    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, odd array<bigint>")
+
+
+def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(``doc_id``, ``key``) for each block that a text belongs to."""
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, of = segment_keys(*shingle_sets(batch.column(1), width), percent)
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
+
+    return map_batches(docs, step, "doc_id bigint, key bigint")
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -121,7 +128,7 @@ def multiply(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
         hashes, counts = shingle_sets(batch.column(1), width)
         return pa.RecordBatch.from_arrays([batch.column(0), lists(hashes.view(np.int64), counts)], names=["id", "grams"])
 
-    rows = stored(map_batches(docs.join(needed, "doc_id", "left_semi"), incidence, "id bigint, grams array<bigint>"))
+    rows = stored(map_batches(docs.join(bounded_broadcast(needed), "doc_id", "left_semi"), incidence, "id bigint, grams array<bigint>"))
 
     def block(batch: pa.RecordBatch) -> pa.RecordBatch:
         left, right = batch.column(2), batch.column(3)
@@ -148,13 +155,14 @@ def similar(
     integers; rows that repeat an id stay apart in the result and share its component. Runs at once.
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets = stored(document_sets(docs, width, percent))
+    sets = stored(document_sets(docs, width))
     name = ["n_shingles", "set_a", "set_b"]
     # Equal sets are one row of the matrix, named by its smallest id.
     equal = sets.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("same"))
     member = stored(sets.select("doc_id", *name).join(equal, name, "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same")))
-    firsts = member.where("doc_id = same AND n_shingles > 0").select("doc_id").distinct()
-    keys = sets.select("doc_id", "keys").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    copies = bounded_broadcast(member.where("doc_id != same OR n_shingles = 0").select("doc_id"))
+    # Dealt by key once, for the blocks' sizes as well as their members.
+    keys = block_keys(docs.join(copies, "doc_id", "left_anti"), width, percent).repartition("key")
     blocks = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b"))
     # Each document first meets one other, the smallest that any of its blocks has.
