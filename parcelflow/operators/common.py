@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from parcelflow.session import checkpoint_dir
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 500_000
+# Most bytes that a side may have to be broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+def data_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``: text by its length, every other column as 16 bytes."""
+    text = [f.name for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    width = F.lit(16 * (len(df.columns) - len(text)) + 16)
+    for name in text:
+        width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    return df.agg(F.coalesce(F.sum(width.cast("long")), F.lit(0))).first()[0]
 
-    The count is an extra pass over ``df``; use it only for sides derived from small inputs
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when it holds at most ``max_bytes``, else leave it to a shuffle join.
+
+    The sum is an extra pass over ``df``; use it only for sides derived from small inputs
     (run requests, frontiers, repeat sets) whose size is not known up front.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if data_bytes(df) <= max_bytes else df
 
 
 def dense_positions(df: DataFrame, group: list[str], block: str, order: list[str], out: str) -> DataFrame:
