@@ -14,21 +14,29 @@ import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+# The inside of a tag up to its end; a ">" in a quoted attribute value doesn't end it.
+_INSIDE = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 # Comments, script and style elements (content up to the closing tag), then any tag.
 _STRIP_RE = re.compile(
     r"<!--.*?-->"
-    r"|<script\b[^>]*>.*?</script\s*>"
-    r"|<style\b[^>]*>.*?</style\s*>"
-    r"|</?[A-Za-z][^>]*>"
+    rf"|<script\b{_INSIDE}>.*?</script\s*>"
+    rf"|<style\b{_INSIDE}>.*?</style\s*>"
+    rf"|</?[A-Za-z]{_INSIDE}>"
     r"|<![^>]*>"
     r"|<\?[^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_SCRIPT_RE = re.compile(r"<script\b([^>]*)>(.*?)</script", re.IGNORECASE | re.DOTALL)
-_TITLE_RE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.IGNORECASE | re.DOTALL)
-_ANCHOR_RE = re.compile(r"<a\b([^>]*)>(.*?)</a\s*>", re.IGNORECASE | re.DOTALL)
-_COMMENT_RE = re.compile(r"<!--.*?-->", re.DOTALL)
-_TAG_RE = re.compile(r"</?[A-Za-z][^>]*>|<![^>]*>", re.DOTALL)
+_SCRIPT_RE = re.compile(
+    rf"<!--.*?-->|<script\b(?P<attrs>{_INSIDE})>(?P<body>.*?)</script", re.IGNORECASE | re.DOTALL
+)
+_TITLE_RE = re.compile(rf"<title\b{_INSIDE}>(.*?)</title\s*>", re.IGNORECASE | re.DOTALL)
+# What ends or hides an anchor's text: comments, scripts, styles, and anchor tags themselves.
+_ANCHOR_RE = re.compile(
+    rf"<!--.*?-->|<script\b{_INSIDE}>.*?</script\s*>|<style\b{_INSIDE}>.*?</style\s*>"
+    rf"|<a(?=[\s/>])(?P<attrs>{_INSIDE})>|(?P<end></a\s*>)",
+    re.IGNORECASE | re.DOTALL,
+)
+_TAG_RE = re.compile(rf"</?[A-Za-z]{_INSIDE}>|<![^>]*>", re.DOTALL)
 _ATTR_RE = re.compile(
     r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.DOTALL
 )
@@ -72,12 +80,12 @@ def html_title(page: str) -> str | None:
 
 
 def jsonld_bodies(page: str) -> list[str]:
-    """Raw bodies of ``application/ld+json`` scripts, in document order."""
+    """Raw bodies of ``application/ld+json`` scripts, in document order; comments hold no scripts."""
     out = []
     for m in _SCRIPT_RE.finditer(page):
-        kind = attributes(m.group(1)).get("type")
+        kind = attributes(m["attrs"]).get("type") if m["attrs"] is not None else None
         if kind is not None and kind.strip() == JSONLD_TYPE:
-            out.append(m.group(2))
+            out.append(m["body"])
     return out
 
 
@@ -86,8 +94,15 @@ def _reject_constant(name: str):
 
 
 def parse_json_value(text: str):
-    """Parse one strict JSON value; NaN, Infinity and trailing text are errors."""
-    return json.loads(text, parse_constant=_reject_constant)
+    """Parse one strict JSON value; NaN, Infinity and trailing text are errors.
+
+    Half of a surrogate pair, which is no character and can't be stored, becomes U+FFFD.
+    """
+    value = json.loads(text, parse_constant=_reject_constant)
+    if "\\ud" in text or "\\uD" in text:
+        whole = json.dumps(value, ensure_ascii=False).encode("utf-16-le", "surrogatepass")
+        value = json.loads(whole.decode("utf-16-le", "replace"))
+    return value
 
 
 def compact_json(value) -> str:
@@ -167,20 +182,22 @@ def list_entries(obj: dict) -> list[dict]:
     return out
 
 
-def _flatten(value, out: list) -> None:
-    if isinstance(value, list):
-        for v in value:
-            _flatten(v, out)
-    else:
-        out.append(value)
+def _flatten(value) -> list:
+    """The elements of nested arrays in order; a value that is no array is its own element."""
+    out, todo = [], [value]
+    while todo:
+        v = todo.pop()
+        if isinstance(v, list):
+            todo.extend(reversed(v))
+        else:
+            out.append(v)
+    return out
 
 
 def flat_list_items(obj: dict) -> list[dict]:
     """``ListItem`` entries of ``itemListElement`` flattened through nested arrays (deep profile)."""
-    flat: list = []
-    _flatten(obj.get("itemListElement"), flat)
     out = []
-    for item in flat:
+    for item in _flatten(obj.get("itemListElement")):
         if not isinstance(item, dict) or item.get("@type") != "ListItem":
             continue
         name = item.get("name")
@@ -194,11 +211,23 @@ def flat_list_items(obj: dict) -> list[dict]:
     return out
 
 
+def _object_row(obj: dict) -> dict:
+    kind = obj.get("@type")
+    return {
+        "type": kind if isinstance(kind, str) else None,
+        "obj": compact_json(obj),
+        "list_items": list_entries(obj),
+        "deep_items": flat_list_items(obj),
+        **property_view(obj),
+    }
+
+
 def jsonld_objects(page: str) -> tuple[int, int, list[dict]]:
     """Script count, invalid script count and the kept JSON-LD objects of a page.
 
     A top-level object is kept; a top-level array contributes its object elements.
-    ``@graph`` is not opened. Duplicate keys keep their last value.
+    ``@graph`` is not opened. Duplicate keys keep their last value. A script nested too deeply
+    to be read or written counts as invalid.
     """
     bodies = jsonld_bodies(page)
     invalid = 0
@@ -206,42 +235,41 @@ def jsonld_objects(page: str) -> tuple[int, int, list[dict]]:
     for body in bodies:
         try:
             value = parse_json_value(body)
+            candidates = value if isinstance(value, list) else [value]
+            rows = [_object_row(v) for v in candidates if isinstance(v, dict)]
         except (ValueError, RecursionError):
             invalid += 1
             continue
-        if isinstance(value, dict):
-            candidates = [value]
-        elif isinstance(value, list):
-            candidates = [v for v in value if isinstance(v, dict)]
-        else:
-            candidates = []
-        for obj in candidates:
-            kind = obj.get("@type")
-            row = {
-                "type": kind if isinstance(kind, str) else None,
-                "obj": compact_json(obj),
-                "list_items": list_entries(obj),
-                "deep_items": flat_list_items(obj),
-            }
-            row.update(property_view(obj))
-            objects.append(row)
+        objects.extend(rows)
     return len(bodies), invalid, objects
 
 
 def anchors(page: str, base: str | None) -> list[dict]:
-    """Every ``<a href>`` in document order: decoded href, resolved URL and stripped text."""
+    """Every ``<a href>`` in document order: decoded href, resolved URL and stripped text.
+
+    An anchor without an end tag ends where the next one begins.
+    """
     out = []
-    for m in _ANCHOR_RE.finditer(_COMMENT_RE.sub("", page)):
-        attrs = attributes(m.group(1))
-        if "href" not in attrs:
-            continue
+    attrs, parts, at = None, [], 0
+
+    def close() -> None:
+        if attrs is None or "href" not in attrs:
+            return
         href = _html.unescape(attrs["href"])
-        text = _html.unescape(_TAG_RE.sub("", m.group(2))).strip()
         try:
             resolved = urljoin(base or "", href.strip())
         except ValueError:
             resolved = None
-        out.append({"href": href, "url": resolved, "name": text})
+        out.append({"href": href, "url": resolved, "name": _html.unescape(_TAG_RE.sub("", "".join(parts))).strip()})
+
+    for m in _ANCHOR_RE.finditer(page):
+        parts.append(page[at : m.start()])
+        at = m.end()
+        if m["attrs"] is not None or m["end"]:
+            close()
+            attrs, parts = attributes(m["attrs"]) if m["attrs"] is not None else None, []
+    parts.append(page[at:])
+    close()
     return out
 
 
@@ -313,24 +341,27 @@ class _TreeBuilder(HTMLParser):
         if not self.hidden:
             self.cur.children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` is a comment in HTML, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
+
 
-def _render(node: _Node, parts: list) -> None:
-    for child in node.children:
+def _render(node: _Node) -> list[str]:
+    """Text of a node in order, with line breaks around block elements."""
+    parts: list[str] = []
+    todo: list = list(reversed(node.children))
+    while todo:
+        child = todo.pop()
         if isinstance(child, str):
             parts.append(child)
-        else:
-            block = child.tag in BLOCK_TAGS
-            if block:
-                parts.append("\n")
-            _render(child, parts)
-            if block:
-                parts.append("\n")
+            continue
+        edge = ["\n"] if child.tag in BLOCK_TAGS else []
+        todo += [*edge, *reversed(child.children), *edge]
+    return parts
 
 
 def _rendered_lines(node: _Node) -> str:
-    parts: list = []
-    _render(node, parts)
-    lines = [" ".join(line.split()) for line in "".join(parts).splitlines()]
+    lines = [" ".join(line.split()) for line in "".join(_render(node)).splitlines()]
     return "\n".join(line for line in lines if line)
 
 
@@ -352,22 +383,30 @@ def price_cards(page: str, symbol: str = "₹") -> tuple[int, list[str]]:
     A price element is the innermost element whose own text holds ``symbol``; its card is
     the nearest enclosing ``div`` (not itself) that contains an ``<a>``.
     """
-    root = _tree(page)
+    count, cards, _ = card_report(page, symbol)
+    return count, cards
+
+
+def card_report(page: str, symbol: str = "₹") -> tuple[int, list[str], list[str]]:
+    """As :func:`price_cards`, and the own text of each price element without a card."""
     cards: list[str] = []
+    loose: list[str] = []
     count = 0
-    stack = [root]
-    order: list[_Node] = []
-    while stack:
-        node = stack.pop()
-        order.append(node)
-        stack.extend(c for c in reversed(node.children) if isinstance(c, _Node))
-    for node in order:
+    rendered: dict[int, str] = {}
+    todo = [_tree(page)]
+    while todo:
+        node = todo.pop()
+        todo.extend(c for c in reversed(node.children) if isinstance(c, _Node))
         if not any(isinstance(c, str) and symbol in c for c in node.children):
             continue
         count += 1
         p = node.parent
         while p is not None and not (p.tag == "div" and p.has_anchor):
             p = p.parent
-        if p is not None:
-            cards.append(_rendered_lines(p))
-    return count, cards
+        if p is None:
+            loose.append(_rendered_lines(node))
+            continue
+        if id(p) not in rendered:
+            rendered[id(p)] = _rendered_lines(p)
+        cards.append(rendered[id(p)])
+    return count, cards, loose

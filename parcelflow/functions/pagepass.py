@@ -71,6 +71,7 @@ OUTPUTS: dict[str, list[T.StructField]] = {
     "cards": [
         T.StructField("price_elements", T.IntegerType()),
         T.StructField("cards", T.ArrayType(T.StringType())),
+        T.StructField("loose_prices", T.ArrayType(T.StringType())),
     ],
     "visible_text": [T.StructField("visible_text", T.StringType())],
 }
@@ -151,16 +152,19 @@ def _compute(name: str, pages: list, bases: list) -> list[pa.Array]:
         ]
         return [pa.array(vals, to_arrow_type(T.ArrayType(ANCHOR)))]
     if name == "cards":
-        counts, cards = [], []
+        counts, cards, loose = [], [], []
         for p in pages:
             if p is None:
                 counts.append(None)
                 cards.append(None)
+                loose.append(None)
                 continue
-            c, found = markup.price_cards(p)
+            c, found, alone = markup.card_report(p)
             counts.append(c)
             cards.append(found)
-        return [pa.array(counts, pa.int32()), pa.array(cards, pa.list_(pa.string()))]
+            loose.append(alone)
+        texts = pa.list_(pa.string())
+        return [pa.array(counts, pa.int32()), pa.array(cards, texts), pa.array(loose, texts)]
     raise ValueError(f"unknown page pass output {name!r} (n={n})")
 
 

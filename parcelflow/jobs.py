@@ -7,6 +7,8 @@ setting ``parcelflow.host`` (default: the portal these captures came from).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,15 @@ from parcelflow.functions import fields
 from parcelflow.operators import archive as archive_ops
 from parcelflow.operators import captures as capture_ops
 from parcelflow.operators import pages, quality, traffic
-from parcelflow.operators.common import spread_small_scan
+from parcelflow.operators.common import bounded_broadcast, spread_small_scan
 from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
 from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
 from parcelflow.plans.shared import latest_for_profiles
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
-from parcelflow.session import configure
+from parcelflow.session import configure, state_path
 from parcelflow.sinks.files import read_listings_csv, write_listings_csv
-from parcelflow.sinks.tables import complete_attempt
 from parcelflow.sources.tables import read_table, stream_table
 from parcelflow.streaming import captures as stream_captures
 from parcelflow.streaming import links as stream_links
@@ -50,14 +51,24 @@ def page_captures(spark: SparkSession, base: str) -> DataFrame:
     return spread_small_scan(_t(spark, base, "captures"), "page_id")
 
 
-def structured_run(spark: SparkSession, base: str) -> StructuredRun:
+def search_captures(spark: SparkSession, base: str, cities: DataFrame, conf: CrawlConfig, profile: str) -> DataFrame:
+    """Captures of a profile's search pages alone, for jobs that read no detail page."""
+    wanted = _search_frontier(cities, conf, [profile]).select("url").distinct()
+    return page_captures(spark, base).join(bounded_broadcast(wanted), "url", "left_semi")
+
+
+def structured_run(spark: SparkSession, base: str, search_only: bool = False) -> StructuredRun:
     """The structured crawl's stages over the folder's cities and captures."""
-    return StructuredRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
+    cities, conf = _t(spark, base, "cities"), crawl_config(spark)
+    captures = search_captures(spark, base, cities, conf, "structured") if search_only else page_captures(spark, base)
+    return StructuredRun(cities, captures, conf)
 
 
-def deep_run(spark: SparkSession, base: str) -> deep_plan.DeepRun:
+def deep_run(spark: SparkSession, base: str, search_only: bool = False) -> deep_plan.DeepRun:
     """The deep crawl's stages over the folder's cities and captures."""
-    return deep_plan.DeepRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
+    cities, conf = _t(spark, base, "cities"), crawl_config(spark)
+    captures = search_captures(spark, base, cities, conf, "deep") if search_only else page_captures(spark, base)
+    return deep_plan.DeepRun(cities, captures, conf)
 
 
 def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
@@ -255,7 +266,7 @@ def structured_size(spark, base):
 
 def distinct_links(spark, base):
     """First occurrence of each listing URL per city across its used search pages, with its name."""
-    return structured_run(spark, base).distinct_links.select("city_id", "url", "page_no", "link_pos", "name")
+    return structured_run(spark, base, search_only=True).distinct_links.select("city_id", "url", "page_no", "link_pos", "name")
 
 
 def link_details(spark, base):
@@ -311,17 +322,17 @@ def recrawl_queue(spark, base):
 
 def link_name_variants(spark, base):
     """Listing URLs advertised under more than one name within a city's search pages."""
-    return quality.link_name_variants(structured_run(spark, base).links)
+    return quality.link_name_variants(structured_run(spark, base, search_only=True).links)
 
 
 def cross_city_urls(spark, base):
     """Listing URLs discovered under more than one city."""
-    return quality.cross_city_urls(structured_run(spark, base).distinct_links)
+    return quality.cross_city_urls(structured_run(spark, base, search_only=True).distinct_links)
 
 
 def delisted_urls(spark, base):
     """Archived (city, URL) pairs the current crawl no longer links to."""
-    run = structured_run(spark, base)
+    run = structured_run(spark, base, search_only=True)
     return quality.delisted_urls(_t(spark, base, "listing_archive"), run.distinct_links)
 
 
@@ -330,7 +341,7 @@ def delisted_urls(spark, base):
 
 def resolved_search_pages(spark, base):
     """Per deep city and page number: the search capture used, or why none is."""
-    return deep_run(spark, base).resolved_pages.select(
+    return deep_run(spark, base, search_only=True).resolved_pages.select(
         "city_id", "page_no", "page_id", "template_rank", "verdict"
     )
 
@@ -342,7 +353,7 @@ def deep_listings(spark, base):
 
 def unseen_links(spark, base):
     """Distinct links whose URL no earlier run attempted for that city."""
-    run = structured_run(spark, base)
+    run = structured_run(spark, base, search_only=True)
     return deep_plan.unseen(run.distinct_links, _t(spark, base, "seen")).select(
         "city_id", "url", "page_no", "link_pos", "name"
     )
@@ -368,7 +379,7 @@ def detail_verdicts_by_city(spark, base):
 
 def search_coverage(spark, base):
     """Per deep city, requested search pages used, blocked, missing, rejected or never captured."""
-    return deep_plan.search_coverage(deep_run(spark, base))
+    return deep_plan.search_coverage(deep_run(spark, base, search_only=True))
 
 
 def running_total(spark, base):
@@ -419,6 +430,16 @@ def card_listings(spark, base):
     return card_run(spark, base).listings
 
 
+def card_run_counts(spark, base):
+    """Audit counts of the card crawl: price elements and distinct cards per page, records per city."""
+    return card_run(spark, base).counts
+
+
+def card_rejects(spark, base):
+    """Cities, search pages and cards that the card crawl passed over, with the reason."""
+    return card_run(spark, base).rejects
+
+
 # Archive -----------------------------------------------------------------------------------
 
 
@@ -534,11 +555,8 @@ def traffic_stream(spark, base):
 
 
 def listing_csv(spark, base):
-    """The structured job's per-city CSV export, written to the shared folder and read back."""
+    """The structured job's per-city CSV export, written anew to the shared folder and read back."""
     configure(spark)
-    folder = job_folder(spark, "listing_csv", base, layout="csv-v1")
-    out, attempt = complete_attempt(spark, folder)
-    if out is None:
-        out = f"{folder}/attempt={attempt}"
-        write_listings_csv(structured_run(spark, base).listings, out)
+    out = state_path(spark, f"listing_csv-{uuid.uuid4().hex}")
+    write_listings_csv(structured_run(spark, base).listings, out)
     return read_listings_csv(spark, out)

@@ -35,12 +35,16 @@ def as_archive_rows(listings: DataFrame) -> DataFrame:
 
 
 def listing_archive_upsert(archive: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per URL across archive and current rows: the latest wins, current on ties."""
+    """One row per URL across archive and current rows: the latest wins, current on ties.
+
+    Of rows tied in both, as for a URL listed under two cities, the one with the larger city id
+    and values wins, so merging the same rows again changes nothing.
+    """
     rows = archive.select(*ARCHIVE_COLUMNS).withColumn("_rank", F.lit(0)).unionByName(
         as_archive_rows(current).withColumn("_rank", F.lit(1))
     )
     winner = F.max_by(
-        F.struct(*_VALUES, "scraped_at", "_rank"), F.struct("scraped_at", "_rank")
+        F.struct(*_VALUES, "scraped_at", "_rank"), F.struct("scraped_at", "_rank", "city_id", *_VALUES)
     )
     return (
         rows.groupBy("url")

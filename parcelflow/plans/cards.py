@@ -83,8 +83,9 @@ def card_fields_of(lines: Column) -> Column:
 
 
 def parse_cards(captures: DataFrame) -> DataFrame:
-    caps = with_capture_defaults(captures).filter(F.col("html").isNotNull() & F.col("url").isNotNull())
-    return page_pass(caps, ["cards"], keep=["page_id", "url", "fetched_at"])
+    caps = with_capture_defaults(captures).filter(F.col("url").isNotNull())
+    caps = caps.withColumn("empty_html", F.coalesce(F.col("html") == "", F.lit(True)))
+    return page_pass(caps, ["cards"], keep=["page_id", "url", "fetched_at", "empty_html"])
 
 
 def price_cards(captures: DataFrame) -> DataFrame:
@@ -122,15 +123,21 @@ class CardRun:
     def dimension(self) -> DataFrame:
         return city_dimension(self.cities)
 
+    @cached_property
+    def frontier(self) -> DataFrame:
+        return search_frontier(self.cities, self.conf, ["cards"]).drop("profile")
+
     @cached_property
     def pages(self) -> DataFrame:
         """Card-view search pages: each frontier URL with its latest capture's cards."""
-        front = bounded_broadcast(search_frontier(self.cities, self.conf, ["cards"]).drop("profile"))
+        front = bounded_broadcast(self.frontier)
         # Only card-view search pages are parsed: the frontier is small (cities x pages),
         # so a broadcast semi-join drops every other capture before the page pass.
         wanted = self.captures.join(front.select("url"), "url", "left_semi")
         parsed = parse_cards(wanted)
-        latest = latest_by_url(parsed, ["page_id", "fetched_at", "cards"])
+        latest = latest_by_url(
+            parsed, ["page_id", "fetched_at", "empty_html", "price_elements", "cards", "loose_prices"]
+        )
         return cut_lineage(front.join(latest, "url", "inner"))
 
     @cached_property
@@ -158,3 +165,75 @@ class CardRun:
         return positioned.join(dim, "city_id", "inner").select(
             "city_id", "city", "page_no", "pos", "page_id", "card_pos", "price", "location", "size", "contact"
         )
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Rows of (``city_id``, ``page_no``, ``stage``, ``n``); a count may be 0.
+
+        Per captured page ``price_elements`` and ``distinct_cards``, per city with such a page
+        ``records``, whose ``page_no`` is NULL.
+        """
+        long_cards = F.filter("cards", lambda c: F.length(c) > MIN_CARD_CHARS)
+        pages = self.pages.select(
+            "city_id",
+            "page_no",
+            F.coalesce("price_elements", F.lit(0)).cast("long").alias("price_elements"),
+            F.coalesce(F.size(F.array_distinct(long_cards)), F.lit(0)).cast("long").alias("distinct_cards"),
+        )
+        per_page = pages.unpivot(["city_id", "page_no"], ["price_elements", "distinct_cards"], "stage", "n")
+        found = self.card_fields.groupBy("city_id").agg(F.count("*").alias("found"))
+        records = pages.select("city_id").distinct().join(found, "city_id", "left")
+        return per_page.unionByName(
+            records.select(
+                "city_id",
+                F.lit(None).cast(pages.schema["page_no"].dataType).alias("page_no"),
+                F.lit("records").alias("stage"),
+                F.coalesce("found", F.lit(0)).cast("long").alias("n"),
+            )
+        )
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Rows of (``city_id``, ``page_no``, ``url``, ``stage``, ``reason``, ``card_text``).
+
+        Every requested page number has either listing rows or one ``search`` row here.
+        """
+        no_text = F.lit(None).cast("string")
+        cities = self.cities.filter(F.coalesce(F.col("max_pages") < 1, F.lit(True))).select(
+            "city_id",
+            F.lit(None).cast("int").alias("page_no"),
+            no_text.alias("url"),
+            F.lit("city").alias("stage"),
+            F.lit("bad_max_pages").alias("reason"),
+            no_text.alias("card_text"),
+        )
+        used = self.card_fields.select("city_id", "page_no").distinct()
+        seen = self.pages.select("city_id", "page_no", "empty_html")
+        searches = (
+            self.frontier.join(used, ["city_id", "page_no"], "left_anti")
+            .join(seen, ["city_id", "page_no"], "left")
+            .select(
+                "city_id",
+                F.col("page_no").cast("int").alias("page_no"),
+                "url",
+                F.lit("search").alias("stage"),
+                F.when(F.col("empty_html").isNull(), "no_capture")
+                .when(F.col("empty_html"), "empty_html")
+                .otherwise("no_cards")
+                .alias("reason"),
+                no_text.alias("card_text"),
+            )
+        )
+        short = F.filter("cards", lambda c: F.length(c) <= MIN_CARD_CHARS)
+        named = lambda texts, reason: F.transform(
+            F.array_distinct(F.coalesce(texts, F.array().cast("array<string>"))),
+            lambda t: F.struct(F.lit(reason).alias("reason"), t.alias("card_text")),
+        )
+        cards = self.pages.select(
+            "city_id",
+            F.col("page_no").cast("int").alias("page_no"),
+            "url",
+            F.lit("card").alias("stage"),
+            F.explode(F.concat(named(short, "too_short"), named(F.col("loose_prices"), "no_container"))).alias("c"),
+        )
+        return cities.unionByName(searches).unionByName(cards.select("city_id", "page_no", "url", "stage", "c.*"))

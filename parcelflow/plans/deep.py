@@ -134,9 +134,10 @@ class DeepRun:
     @cached_property
     def resolved_pages(self) -> DataFrame:
         """Per (city_id, page_no): the template used and the verdict, with its links."""
-        tried = bounded_broadcast(self.frontier).join(
-            self.latest.select("url", "page_id", "search_verdict", "found"), "url", "left"
+        found = self.latest.select("url", "page_id", "search_verdict", "found").join(
+            bounded_broadcast(self.frontier.select("url").distinct()), "url", "left_semi"
         )
+        tried = self.frontier.join(found, "url", "left")
         attempt = F.struct(
             F.col("url"),
             F.col("page_id"),

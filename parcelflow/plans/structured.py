@@ -42,7 +42,7 @@ def structured_inputs() -> dict:
     """
     return {
         "usable": usable(),
-        "empty_html": F.coalesce(F.col("html") == "", F.lit(False)),
+        "empty_html": F.coalesce(F.col("html") == "", F.lit(True)),
         "title_flags": fields.phrase_flags("title"),
         "body_flags": fields.phrase_flags("body_text"),
     }
@@ -145,8 +145,8 @@ class StructuredRun:
     @cached_property
     def search_pages(self) -> DataFrame:
         """Each frontier URL with its latest capture (left join: uncaptured pages stay)."""
-        front = bounded_broadcast(self.frontier)
-        return front.join(self.latest, "url", "left")
+        found = self.latest.join(bounded_broadcast(self.frontier.select("url").distinct()), "url", "left_semi")
+        return self.frontier.join(found, "url", "left")
 
     @cached_property
     def used_pages(self) -> DataFrame:

@@ -41,19 +41,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir`` or set on the context.
 
-    Only when the session names none (a local trial run) is a fresh folder made here.
+    A local session that has none gets a fresh folder; on a cluster, whose machines share no
+    temporary folder, a missing one is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="parcelflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="parcelflow-ckpt-"))
+    return named or sc.getCheckpointDir()
 
 
 def state_path(spark: SparkSession, name: str) -> str:

@@ -20,22 +20,23 @@ def listing_records(listings: DataFrame, with_url: bool = True) -> DataFrame:
     out = [
         F.coalesce(F.when(F.col(c) != "", F.col(c)), F.lit(MISSING)).alias(CSV_HEADERS[c]) for c in cols
     ]
-    return listings.select("city_slug", "page_no", "pos", *out)
+    return listings.select("city_slug", "city_id", "page_no", "pos", *out)
 
 
 def write_listings_csv(listings: DataFrame, path: str, with_url: bool = True, mode: str = "errorifexists") -> None:
     """Write ``path/city_slug=<slug>/part-*.csv``, each file headed and BOM-marked, rows in discovery order.
 
-    Range partitioning on (city_slug, page_no, pos) keeps each city's rows in order across
+    Cities that share a slug follow one another in its folder.
+    Range partitioning on (city_slug, city_id, page_no, pos) keeps each city's rows in order across
     its part files while splitting a large city over several tasks, so one busy city does
     not become one long task. A city without rows gets no folder.
     """
     records = listing_records(listings, with_url)
     first = CSV_HEADERS["city"]
     ordered = (
-        records.repartitionByRange("city_slug", "page_no", "pos")
-        .sortWithinPartitions("city_slug", "page_no", "pos")
-        .drop("page_no", "pos")
+        records.repartitionByRange("city_slug", "city_id", "page_no", "pos")
+        .sortWithinPartitions("city_slug", "city_id", "page_no", "pos")
+        .drop("city_id", "page_no", "pos")
         .withColumnRenamed(first, BOM + first)
     )
     (

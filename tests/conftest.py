@@ -7,7 +7,6 @@ environment variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +17,6 @@ from parcelflow.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="parcelflow-test-ckpt-"))
     yield session
     session.stop()
 
