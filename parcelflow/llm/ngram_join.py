@@ -14,7 +14,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.columnar import map_batches, stored
@@ -144,6 +144,12 @@ def multiply(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return map_batches(sides, block, "a bigint, b bigint")
 
 
+def may_link(percent: int) -> Column:
+    """Whether two rows' sizes and bits, those of one under names with ``x_``, leave room for a link."""
+    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(4)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("n_shingles") + F.col("x_n_shingles")) * (100 - percent)
+
+
 def similar(
     df: DataFrame, width: int, percent: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -165,9 +171,12 @@ def similar(
     keys = block_keys(docs.join(copies, "doc_id", "left_anti"), width, percent).repartition("key")
     blocks = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b"))
-    # Each document first meets one other, the smallest that any of its blocks has.
-    pairs = entries.where("doc_id > b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-    links = stored(multiply(stored(pairs), docs, width, percent))
+    # Each document first meets one other: of its blocks' first documents, the one that most blocks have.
+    met = entries.where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("blocks"))
+    pairs = met.groupBy("a").agg(F.max_by("b", F.struct("blocks", -F.col("b"))).alias("b"))
+    side = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("x_n_shingles"), F.col("odd").alias("x_odd"))
+    pairs = pairs.join(sets.select(F.col("doc_id").alias("a"), "n_shingles", "odd"), "a").join(side, "b")
+    links = stored(multiply(stored(pairs.where(may_link(percent)).select("a", "b")), docs, width, percent))
     joined = components(links)
 
     # What is left are pairs within a block that no links join yet, and whose sizes and bits allow one.
@@ -177,8 +186,7 @@ def similar(
     main = parts.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"), F.count("*").alias("parts"))
     later = later.join(main.where("parts > 1").drop("parts"), "key").join(sets.select("doc_id", "n_shingles", "odd"), "doc_id")
     others = later.where("part != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n_shingles", "odd")])
-    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(4)), F.lit(0))
-    apart = (F.col("part") != F.col("x_part")) & (bits * (100 + percent) <= (F.col("n_shingles") + F.col("x_n_shingles")) * (100 - percent))
+    apart = (F.col("part") != F.col("x_part")) & may_link(percent)
     rest = others.join(later.drop("main"), (others["key"] == later["key"]) & apart)
     rest = stored(rest.select(F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")).distinct())
     if not rest.isEmpty():
