@@ -23,6 +23,8 @@ from parcelflow.llm.shingles import mixed, shingle_sets
 from parcelflow.operators.common import bounded_broadcast
 
 OTHER = np.uint64(0xA0761D6478BD642F)
+# Parts of the hashes whose parity tells unlike sets apart; enough for sets of about a thousand.
+PARTS = 512
 
 
 @functools.cache
@@ -80,7 +82,7 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``odd``) of each text.
 
-    Equal sets have equal numbers a and b. ``odd`` has a bit for each of 256 parts of the hashes: whether
+    Equal sets have equal numbers a and b. ``odd`` has a bit for each of the hashes' :data:`PARTS`: whether
     the set has an odd number there. Two sets differ in as many hashes as bits at least.
     """
 
@@ -89,9 +91,9 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (mixed(hashes), mixed(hashes + OTHER))]
         names = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-        part = np.repeat(np.arange(len(counts)), counts) * 256 + (mixed(hashes) >> np.uint64(56)).astype(np.int64)
-        odd = np.packbits((np.bincount(part, minlength=len(counts) * 256) & 1).astype(bool)).view(np.int64)
-        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), 4))]
+        part = np.repeat(np.arange(len(counts)), counts) * PARTS + (mixed(hashes) % np.uint64(PARTS)).astype(np.int64)
+        odd = np.packbits((np.bincount(part, minlength=len(counts) * PARTS) & 1).astype(bool)).view(np.int64)
+        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), PARTS // 64))]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "odd"])
 
     return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, odd array<bigint>")
@@ -146,7 +148,7 @@ def multiply(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
 def may_link(percent: int) -> Column:
     """Whether two rows' sizes and bits, those of one under names with ``x_``, leave room for a link."""
-    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(4)), F.lit(0))
+    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(PARTS // 64)), F.lit(0))
     return bits * (100 + percent) <= (F.col("n_shingles") + F.col("x_n_shingles")) * (100 - percent)
 
 
@@ -180,7 +182,7 @@ def similar(
     joined = components(links)
 
     # What is left are pairs within a block that no links join yet, and whose sizes and bits allow one.
-    later = entries.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    later = entries.join(bounded_broadcast(joined.withColumnRenamed("id", "doc_id")), "doc_id", "left")
     later = later.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
     parts = later.groupBy("key", "part").agg(F.count("*").alias("rows"))
     main = parts.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"), F.count("*").alias("parts"))
