@@ -1,23 +1,22 @@
 """Join documents whose word n-gram sets are alike, by blocked sparse matrix products.
 
 Documents are the rows and n-grams the columns of an incidence matrix, whose product with itself counts
-the n-grams two documents share. Only blocks that can hold a link are multiplied. A document's n-gram
-hashes are dealt into more segments than two linked documents can differ by, so some segment
-of theirs is equal; the blocks are documents that have an equal segment. Within a block overlap
-counts are accumulated, and pairs below the bound that their sizes imply are dropped. The result
-has every link's effect: a pair goes uncounted only where other links join it already.
+the n-grams two documents share. Only blocks that can hold a link are multiplied. Of a document's n-grams,
+put in one order for all with frequent ones last, the first few must hold one that a linked document
+has among its own first few; the blocks are documents that have such an n-gram in common. Within a
+block overlap counts are accumulated, and pairs below the bound that their sizes imply are dropped.
+The result has every link's effect: a pair goes uncounted only where other links join it already.
 """
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.columnar import map_batches, stored
+from parcelflow.functions.pagepass import ship_package
+from parcelflow.llm.columnar import map_batches, slices, stored
 from parcelflow.llm.links import components
 from parcelflow.llm.shingles import mixed, shingle_sets
 from parcelflow.operators.common import bounded_broadcast
@@ -25,54 +24,47 @@ from parcelflow.operators.common import bounded_broadcast
 OTHER = np.uint64(0xA0761D6478BD642F)
 # Parts of the hashes whose parity tells unlike sets apart; enough for sets of about a thousand.
 PARTS = 512
+# Buckets of n-gram hashes in which frequent n-grams are told from rare ones.
+BUCKETS = 1 << 18
+
+
+def crowded_buckets(docs: DataFrame, width: int) -> np.ndarray:
+    """For each of :data:`BUCKETS` of n-gram hashes how far its n-grams' count lies above the usual, in powers of two.
+
+    Counts every n-gram of every text. However large the corpus, one count per bucket reaches the driver at most.
+    """
+
+    def count(batches):
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                total += np.bincount(bucket(shingle_sets(part.column(0), width)[0]), minlength=BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    ship_package(docs.sparkSession)
+    counts = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(BUCKETS)
+    total[counts["bucket"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    usual = np.median(total)
+    return np.log2(1 + np.maximum(total - usual, 0) / (4 * np.sqrt(usual) + 4)).astype(np.uint8)
+
+
+def bucket(hashes: np.ndarray) -> np.ndarray:
+    return (mixed(hashes) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-@functools.cache
-def size_classes(percent: int, largest: int = 1 << 33) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each class of set sizes begins, its number of segments, and how many may be empty.
+def first_grams(hashes: np.ndarray, counts: np.ndarray, percent: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first n-grams of each set, rare ones before frequent ones, and the place of each one's set.
 
-    Two sets of a class that are alike differ in at most ``(100 - p) / (100 + p)`` of their sizes' sum.
+    Two alike sets share at least ``percent`` per cent of the larger. With one more than the rest of each, in
+    an order that is the same for all sets, they have one in common.
     """
-    begins = [1]
-    while begins[-1] < largest:
-        begins.append(begins[-1] * 10_000 // (percent * percent) + 1)
-    begins = np.array(begins, np.int64)
-    top = begins[1:] - 1
-    differ = 2 * top * (100 - percent) // (100 + percent)
-    empty = (differ + 1) * np.exp(-0.75 * top / (differ + 1))
-    spare = np.maximum(1, np.ceil(empty + 4 * np.sqrt(empty))).astype(np.int64)
-    return begins, differ + 1 + spare, spare
-
-
-def segment_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all sets, two alike sets having one in common; and the place of each key's set."""
-    begins, segments, spares = size_classes(percent)
-    places = np.arange(len(counts))
-    own = np.searchsorted(begins, counts, side="right") - 1
-    above = (counts > 0) & (counts * 100 // percent >= begins[np.minimum(own + 1, len(begins) - 1)])
-    keys, of = [], []
-    for chosen, level in ((counts > 0, own), (above, own + 1)):
-        which = places[chosen]
-        if not len(which):
-            continue
-        part = hashes[np.repeat(chosen, counts)]
-        row = np.repeat(which, counts[which])
-        k = segments[level[which]]
-        segment = ((part >> np.uint64(32)) * np.repeat(k, counts[which]).astype(np.uint64)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (segment[1:] != segment[:-1])]))
-        name = segment[first] + level[row[first]].astype(np.uint64) * OTHER
-        keys.append(mixed(np.add.reduceat(mixed(part ^ OTHER), first) + mixed(name)))
-        of.append(row[first])
-        # Sets with so many empty segments that no full one need be equal: alike sets share one of their first hashes.
-        full = np.bincount(row[first], minlength=len(counts))[which]
-        for r in which[k - full > spares[level[which]]]:
-            n, at = int(counts[r]), int(counts[:r].sum())
-            head = hashes[at : at + n - -(-n * percent // 100) + 1]
-            keys.append(mixed(head + np.uint64(int(level[r]) + 1)))
-            of.append(np.full(len(head), r))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(of)
+    row = np.repeat(np.arange(len(counts)), counts)
+    order = np.argsort(row * 256 + crowded[bucket(hashes)], kind="stable")
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = place < np.repeat(counts + 1 + -counts * percent // 100, counts)
+    return hashes[order[first]], row[first]
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -101,9 +93,10 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(``doc_id``, ``key``) for each block that a text belongs to."""
+    crowded = crowded_buckets(docs, width)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, of = segment_keys(*shingle_sets(batch.column(1), width), percent)
+        keys, of = first_grams(*shingle_sets(batch.column(1), width), percent, crowded)
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
 
     return map_batches(docs, step, "doc_id bigint, key bigint")
