@@ -22,8 +22,6 @@ from parcelflow.llm.shingles import mixed, shingle_sets
 from parcelflow.operators.common import bounded_broadcast
 
 OTHER = np.uint64(0xA0761D6478BD642F)
-# Parts of the hashes whose parity tells unlike sets apart; enough for sets of about a thousand.
-PARTS = 512
 # Buckets of n-gram hashes in which frequent n-grams are told from rare ones.
 BUCKETS = 1 << 18
 
@@ -72,23 +70,17 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``odd``) of each text.
-
-    Equal sets have equal numbers a and b. ``odd`` has a bit for each of the hashes' :data:`PARTS`: whether
-    the set has an odd number there. Two sets differ in as many hashes as bits at least.
-    """
+    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``) of each text; equal sets have equal numbers a and b."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, counts = shingle_sets(batch.column(1), width)
         ends = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (mixed(hashes), mixed(hashes + OTHER))]
         names = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-        part = np.repeat(np.arange(len(counts)), counts) * PARTS + (mixed(hashes) % np.uint64(PARTS)).astype(np.int64)
-        odd = np.packbits((np.bincount(part, minlength=len(counts) * PARTS) & 1).astype(bool)).view(np.int64)
-        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), lists(odd, np.full(len(counts), PARTS // 64))]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "odd"])
+        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names)]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b"])
 
-    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, odd array<bigint>")
+    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint")
 
 
 def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -139,10 +131,15 @@ def multiply(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return map_batches(sides, block, "a bigint, b bigint")
 
 
-def may_link(percent: int) -> Column:
-    """Whether two rows' sizes and bits, those of one under names with ``x_``, leave room for a link."""
-    bits = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(PARTS // 64)), F.lit(0))
-    return bits * (100 + percent) <= (F.col("n_shingles") + F.col("x_n_shingles")) * (100 - percent)
+def may_link(blocks: Column, percent: int) -> Column:
+    """Whether two rows' sizes, one under ``x_n_shingles``, and the blocks they share leave room for a link.
+
+    Of the n-grams that two sets share, those outside their blocks are fewer than the rest of the larger set.
+    """
+    n, m = F.col("n_shingles"), F.col("x_n_shingles")
+    large = F.greatest(n, m)
+    most = blocks - 1 + F.ceil(large * percent / 100)
+    return (F.least(n, m) * 100 >= large * percent) & (most * (100 + percent) >= (n + m) * percent)
 
 
 def similar(
@@ -168,22 +165,28 @@ def similar(
     entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b"))
     # Each document first meets one other: of its blocks' first documents, the one that most blocks have.
     met = entries.where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("blocks"))
-    pairs = met.groupBy("a").agg(F.max_by("b", F.struct("blocks", -F.col("b"))).alias("b"))
-    side = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("x_n_shingles"), F.col("odd").alias("x_odd"))
-    pairs = pairs.join(sets.select(F.col("doc_id").alias("a"), "n_shingles", "odd"), "a").join(side, "b")
-    links = stored(multiply(stored(pairs.where(may_link(percent)).select("a", "b")), docs, width, percent))
+    pairs = met.groupBy("a").agg(F.max(F.struct("blocks", (-F.col("b")).alias("b"))).alias("best"))
+    pairs = pairs.select("a", (-F.col("best.b")).alias("b"), "best.blocks")
+    sizes = sets.select("doc_id", "n_shingles")
+    size = lambda id_col, name: sizes.select(F.col("doc_id").alias(id_col), F.col("n_shingles").alias(name))
+    pairs = pairs.join(size("a", "n_shingles"), "a").join(size("b", "x_n_shingles"), "b")
+    # Other blocks that the two share may have another first document, so their number counts double here.
+    links = stored(multiply(stored(pairs.where(may_link(2 * F.col("blocks"), percent)).select("a", "b")), docs, width, percent))
     joined = components(links)
 
-    # What is left are pairs within a block that no links join yet, and whose sizes and bits allow one.
-    later = entries.join(bounded_broadcast(joined.withColumnRenamed("id", "doc_id")), "doc_id", "left")
+    # What is left are pairs within a block that no links join yet, and that share enough blocks for one.
+    later = entries.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     later = later.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
     parts = later.groupBy("key", "part").agg(F.count("*").alias("rows"))
     main = parts.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"), F.count("*").alias("parts"))
-    later = later.join(main.where("parts > 1").drop("parts"), "key").join(sets.select("doc_id", "n_shingles", "odd"), "doc_id")
-    others = later.where("part != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n_shingles", "odd")])
-    apart = (F.col("part") != F.col("x_part")) & may_link(percent)
-    rest = others.join(later.drop("main"), (others["key"] == later["key"]) & apart)
-    rest = stored(rest.select(F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")).distinct())
+    later = later.join(main.where("parts > 1").drop("parts"), "key").join(sizes, "doc_id")
+    others = later.where("part != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n_shingles")])
+    once = (F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("x_doc_id"))
+    small, large = F.least("n_shingles", "x_n_shingles"), F.greatest("n_shingles", "x_n_shingles")
+    rest = others.join(later, (others["key"] == later["key"]) & (F.col("part") != F.col("x_part")) & once & (small * 100 >= large * percent))
+    pair = [F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")]
+    rest = rest.groupBy(*pair, small.alias("n_shingles"), large.alias("x_n_shingles")).agg(F.count("*").alias("blocks"))
+    rest = stored(rest.where(may_link(F.col("blocks"), percent)).select("a", "b"))
     if not rest.isEmpty():
         joined = components(links.union(multiply(rest, docs, width, percent)))
     return member.join(joined.withColumnRenamed("id", "same"), "same", "left").select(
