@@ -12,7 +12,7 @@ from parcelflow.functions.pagepass import ship_package
 from parcelflow.session import checkpoint_dir
 
 # Text bytes that one numpy step works on; bounds the memory of a task, not its input.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
