@@ -19,16 +19,26 @@ REPEATED_BYTES = 250
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without a letter go."""
+    """Documents whose language can be told; null texts and texts without a letter go.
+
+    Where no document is labelled there is nothing to tell languages by, and all stay.
+    """
     net = language_id.learn(docs)
-    found = language_id.predict(docs, net, docs.columns)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    if net is None:
+        return docs
+    # In one column, names among the documents' own can't clash with the prediction's.
+    found = language_id.predict(docs, net, [F.struct(*docs.columns).alias("doc")])
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    Rows that repeat an id are one document, of which the greatest text stays; rows without an id go.
+    """
     kept = ngram_join.similar(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.join(kept, "doc_id", "left_semi")
+    return rows.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc")).select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from parcelflow.functions.pagepass import ship_package
 from parcelflow.session import checkpoint_dir
@@ -15,7 +16,7 @@ from parcelflow.session import checkpoint_dir
 CHUNK_BYTES = 1 << 20
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Run ``step`` over ``df`` in slices of about :data:`CHUNK_BYTES`, partition by partition."""
     ship_package(df.sparkSession)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from parcelflow.llm.columnar import map_batches, text_bytes
 
@@ -122,12 +123,12 @@ def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, WINDOW), rows
 
 
-def sample_windows(df: DataFrame, text_col: str, label_col: str, key_col: str) -> DataFrame:
+def sample_windows(df: DataFrame, text_col: str, label_col: str, key_col: str) -> DataFrame | None:
     """(``label``, ``window``) from about :data:`TEXTS_PER_LANGUAGE` texts of each label, picked by a hash."""
     labelled = df.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
     sizes = dict(labelled.groupBy(label_col).count().collect())
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return None
     share = F.create_map(*[F.lit(x) for k, n in sorted(sizes.items()) for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n))])
     drawn = lambda salt: F.pmod(F.xxhash64(F.col(key_col), F.lit(salt)), F.lit(1 << 30)) / float(1 << 30)
     n = F.length(text_col)
@@ -136,9 +137,15 @@ def sample_windows(df: DataFrame, text_col: str, label_col: str, key_col: str) -
     return labelled.where(drawn("text") < share[F.col(label_col)]).select(F.col(label_col).alias("label"), cut.alias("window"))
 
 
-def learn(df: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id") -> ByteNetwork:
-    """Train on a bounded sample of the labelled rows; the labels' number must be small."""
-    rows = sample_windows(df, text_col, label_col, key_col).toPandas().sort_values(["label", "window"])
+def learn(df: DataFrame, text_col: str = "text", label_col: str = "lang", key_col: str = "doc_id") -> ByteNetwork | None:
+    """Train on a bounded sample of the labelled rows; the labels' number must be small.
+
+    None where no row has both a label and a text.
+    """
+    sample = sample_windows(df, text_col, label_col, key_col)
+    if sample is None:
+        return None
+    rows = sample.toPandas().sort_values(["label", "window"])
     languages = sorted(set(rows["label"]))
     windows, counts = cut_windows(pa.array(rows["window"], pa.string()))
     first = np.cumsum(counts) - counts  # a window of wide letters fills more than one row; the first is full
@@ -146,12 +153,15 @@ def learn(df: DataFrame, text_col: str = "text", label_col: str = "lang", key_co
     return train(windows[first], labels, languages)
 
 
-def predict(df: DataFrame, net: ByteNetwork, keep: list[Column | str], text_col: str = "text") -> DataFrame:
+def predict(df: DataFrame, net: ByteNetwork | None, keep: list[Column | str], text_col: str = "text") -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and ``score`` for each row.
 
     ``score`` is the mean probability of the predicted language over the text's windows. Where the text is
-    null or has no letter, ``lang_pred`` is ``und`` and the score 0. Whole texts are read, however long.
+    null or has no letter, ``lang_pred`` is ``und`` and the score 0; so it is everywhere without a network.
+    Whole texts are read, however long.
     """
+    if net is None:
+        return df.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = df.sparkSession.sparkContext.broadcast(net)
     source = df.select(*keep, F.col(text_col).cast("string").alias("_text"))
     names = source.columns[:-1]
@@ -176,5 +186,5 @@ def predict(df: DataFrame, net: ByteNetwork, keep: list[Column | str], text_col:
             names=[*names, "lang_pred", "score"],
         )
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-    return map_batches(source, step, ", ".join([*fields, "lang_pred string", "score double"]))
+    schema = StructType([*source.schema.fields[:-1], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return map_batches(source, step, schema)
