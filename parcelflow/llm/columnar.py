@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from parcelflow.functions.pagepass import ship_package
-from parcelflow.session import checkpoint_dir
+from parcelflow.session import checkpoint_dir, configure
 
 # Text bytes that one numpy step works on; bounds the memory of a task, not its input.
 CHUNK_BYTES = 1 << 20
@@ -18,7 +18,8 @@ CHUNK_BYTES = 1 << 20
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Run ``step`` over ``df`` in slices of about :data:`CHUNK_BYTES`, partition by partition."""
-    ship_package(df.sparkSession)
+    # The session's small Arrow batches bound what the JVM holds of the texts outside its heap.
+    ship_package(configure(df.sparkSession))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
