@@ -16,7 +16,7 @@ from parcelflow.config import CrawlConfig
 from parcelflow.functions import fields
 from parcelflow.operators import archive as archive_ops
 from parcelflow.operators import captures as capture_ops
-from parcelflow.operators import pages, quality, traffic
+from parcelflow.operators import market, pages, quality, traffic
 from parcelflow.operators.common import bounded_broadcast, spread_small_scan
 from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
@@ -361,8 +361,9 @@ def unseen_links(spark, base):
 
 def deep_incremental_listings(spark, base):
     """The deep crawl's listings minus links earlier runs already attempted."""
-    rows = deep_run(spark, base).listings
-    return deep_plan.unseen(rows, _t(spark, base, "seen")).select(
+    found = deep_run(spark, base, search_only=True)
+    run = deep_plan.unseen_run(found, page_captures(spark, base), _t(spark, base, "seen"))
+    return run.listings.select(
         "city_id", "page_no", "pos", "url", "price", "location", "size", "contact"
     )
 
@@ -392,13 +393,33 @@ def missing_counts(spark, base):
     return deep_plan.missing_counts(deep_run(spark, base).listings)
 
 
-def profile_disagreement(spark, base):
-    """Per listing found by the structured and deep crawls, the fields where they differ."""
+def _both_listings(spark, base):
+    """The structured and the deep crawl's listings, from one page pass."""
     cities, caps, conf = _t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark)
     s_latest, d_latest = latest_for_profiles(caps, conf.link_markers)
     structured = StructuredRun(cities, caps, conf, latest=s_latest)
     deep = deep_plan.DeepRun(cities, caps, conf, latest=d_latest)
-    return quality.profile_disagreement(structured.listings, deep.listings)
+    return structured.listings, deep.listings
+
+
+def profile_disagreement(spark, base):
+    """Per listing found by the structured and deep crawls, the fields where they differ."""
+    return quality.profile_disagreement(*_both_listings(spark, base))
+
+
+def consolidated_listings(spark, base):
+    """One best row per listing from both detail crawls, with the fields that the deep crawl filled."""
+    return market.consolidated_listings(*_both_listings(spark, base))
+
+
+def priced_listings(spark, base):
+    """Structured listings with price in rupees, area in square feet and price per square foot."""
+    return market.priced_listings(structured_run(spark, base).listings)
+
+
+def city_price_summary(spark, base):
+    """Per city: listings with a usable price and area, median price and median price per square foot."""
+    return market.city_price_summary(priced_listings(spark, base))
 
 
 # Card crawl --------------------------------------------------------------------------------
@@ -465,6 +486,12 @@ def listing_changes(spark, base):
     return archive_ops.listing_changes(_t(spark, base, "listing_archive"), current)
 
 
+def listing_history(spark, base):
+    """Every listing's versions over the archived exports and the current crawl, with their periods."""
+    current = structured_run(spark, base).listings
+    return archive_ops.listing_history(_t(spark, base, "listing_archive"), current)
+
+
 # Traffic -----------------------------------------------------------------------------------
 
 

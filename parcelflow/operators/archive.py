@@ -1,8 +1,8 @@
-"""The listing archive of earlier exports: latest rows, upserts, changes and fill trend."""
+"""The listing archive of earlier exports: latest rows, upserts, changes, history and fill trend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.config import FIELDS, MISSING
@@ -99,6 +99,29 @@ def listing_changes(archive: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def listing_history(archive: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per period in which a listing's values stayed the same, over the archive and current rows.
+
+    Equal rows count once, so a listing has at most one row per export, value and city. Values that
+    return after a change begin a new version.
+    """
+    key = ["city_id", "url"]
+    columns = [*key, *FIELDS, "scraped_at"]
+    rows = archive.select(*columns).unionByName(as_archive_rows(current).select(*columns)).distinct()
+    in_time = Window.partitionBy(*key).orderBy("scraped_at", *FIELDS)
+    values = F.struct(*FIELDS)
+    # Each value is compared with the row before; a listing's first row has none and differs.
+    changed = ~values.eqNullSafe(F.lag(values).over(in_time))
+    versions = (
+        rows.withColumn("_changed", changed.cast("int"))
+        .withColumn("version", F.sum("_changed").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .groupBy(*key, "version")
+        .agg(*[F.first(f).alias(f) for f in FIELDS], F.min("scraped_at").alias("valid_from"), F.count("*").alias("sightings"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version"))
+    return versions.select(*key, "version", *FIELDS, "valid_from", following.alias("valid_to"), "sightings")
+
+
 def archive_fill_trend(archive: DataFrame) -> DataFrame:
     """Per export day and field: rows, rows with 'N/A', and the fill percentage."""
     rows = archive.select(*ARCHIVE_COLUMNS).distinct()

@@ -18,7 +18,13 @@ from parcelflow.functions import fields
 from parcelflow.functions.pagepass import page_pass
 from parcelflow.functions.text import lines_of
 from parcelflow.operators.captures import latest_by_url
-from parcelflow.operators.common import bounded_broadcast, cut_lineage, dense_positions
+from parcelflow.operators.common import (
+    BROADCAST_MAX_BYTES,
+    bounded_broadcast,
+    cut_lineage,
+    data_bytes,
+    dense_positions,
+)
 from parcelflow.operators.frontier import city_dimension, search_frontier
 from parcelflow.operators.pages import fallback_links, link_name
 from parcelflow.sources.tables import with_capture_defaults
@@ -277,6 +283,21 @@ def unseen(links: DataFrame, seen: DataFrame) -> DataFrame:
     return links.join(tried, ["city_id", "url"], "left_anti")
 
 
+def unseen_run(found: DeepRun, captures: DataFrame, seen: DataFrame) -> DeepRun:
+    """A run over the links of ``found`` that no earlier run attempted, which parses their pages alone.
+
+    ``found`` needs no captures but search pages. Where the new links are too many to broadcast,
+    every page is parsed, which costs less than sending the pages' HTML to a join.
+    """
+    fresh = cut_lineage(unseen(found.distinct_links, seen))
+    urls = fresh.select("url").distinct()
+    if data_bytes(urls) <= BROADCAST_MAX_BYTES:
+        captures = captures.join(F.broadcast(urls), "url", "left_semi")
+    run = DeepRun(found.cities, captures, found.conf)
+    run.distinct_links = fresh
+    return run
+
+
 def seen_update(run: DeepRun, seen: DataFrame) -> DataFrame:
     """Earlier seen URLs plus every distinct link this run attempted, one row per pair."""
     earlier = seen.filter(F.col("url").isNotNull()).select("city_id", "url")
