@@ -36,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows that repeat an id are one document, of which the greatest text stays; rows without an id go.
     """
-    kept = ngram_join.similar(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
+    kept = ngram_join.similar(docs, width=5, percent=80, count=False).where("doc_id = component_id").select("doc_id").distinct()
     rows = docs.join(kept, "doc_id", "left_semi")
     return rows.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc")).select("doc.*")
 

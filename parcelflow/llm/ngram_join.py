@@ -5,7 +5,8 @@ the n-grams two documents share. Only blocks that can hold a link are multiplied
 put in one order for all with frequent ones last, the first few must hold one that a linked document
 has among its own first few; the blocks are documents that have such an n-gram in common. Within a
 block overlap counts are accumulated, and pairs below the bound that their sizes imply are dropped.
-The result has every link's effect: a pair goes uncounted only where other links join it already.
+That search skips pairs which other links join already. Links are counted afterwards, as all of them lie
+within a component: its sets are cut into blocks, and each block is multiplied with each.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ from parcelflow.operators.common import bounded_broadcast
 OTHER = np.uint64(0xA0761D6478BD642F)
 # Buckets of n-gram hashes in which frequent n-grams are told from rare ones.
 BUCKETS = 1 << 18
+# Sets and n-grams of a block in which links are counted; larger components have several blocks.
+BLOCK_SETS = 1024
+BLOCK_GRAMS = 1 << 18
+# Cells of an incidence matrix that is written out in full.
+CELLS = 1 << 22
+SET = ["n_shingles", "set_a", "set_b"]
 
 
 def crowded_buckets(docs: DataFrame, width: int) -> np.ndarray:
@@ -69,18 +76,21 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
 
 
-def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``) of each text; equal sets have equal numbers a and b."""
+def document_sets(docs: DataFrame, width: int, with_text: bool = False) -> DataFrame:
+    """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``) of each text, and the text if asked for.
+
+    Equal sets have equal numbers a and b.
+    """
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, counts = shingle_sets(batch.column(1), width)
         ends = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (mixed(hashes), mixed(hashes + OTHER))]
         names = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names)]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b"])
+        columns = [batch.column(0), pa.array(counts, pa.int64()), *map(pa.array, names), *batch.columns[1 : 1 + with_text]]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", *SET, "text"][: len(columns)])
 
-    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint")
+    return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint" + ", text string" * with_text)
 
 
 def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -142,22 +152,108 @@ def may_link(blocks: Column, percent: int) -> Column:
     return (F.least(n, m) * 100 >= large * percent) & (most * (100 + percent) >= (n + m) * percent)
 
 
+def shared_grams(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
+    """How many n-grams each set on the left shares with each on the right, or with each other one on the left."""
+    sides = [left] if right is None else [left, right]
+    flat = [np.concatenate(side) for side in sides]
+    rows = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in sides]
+    if right is None:
+        grams, times = np.unique(flat[0], return_counts=True)
+        grams = grams[times > 1]
+    else:
+        grams = np.intersect1d(*flat)
+    total = np.zeros((len(left), len(sides[-1])), np.int64)
+    places = []
+    for row, values in zip(rows, flat):
+        known = np.isin(values, grams)
+        places.append((row[known], np.searchsorted(grams, values[known])))
+    step = max(1, CELLS // max(map(len, sides)))
+    for at in range(0, len(grams), step):
+        parts = []
+        for side, (row, place) in zip(sides, places):
+            here = (place >= at) & (place < at + step)
+            parts.append(np.zeros((len(side), min(step, len(grams) - at)), np.float32))
+            parts[-1][row[here], place[here] - at] = 1
+        total += (parts[0] @ parts[-1].T).astype(np.int64)
+    return total
+
+
+def count_links(block: pa.StructArray, other: pa.StructArray | None, width: int, percent: int) -> pa.RecordBatch:
+    """(``set_a``, ``set_b``, ``links``) of the sets of a block: links within its components, or with another block."""
+    sides = []
+    for side in (block,) if other is None else (block, other):
+        part, a, b, copies = (side.field(n).to_numpy() for n in ("component_id", "set_a", "set_b", "copies"))
+        # A row that is there twice, id and text, is one set.
+        once = np.unique(np.stack([part, a, b]), axis=1, return_index=True)[1]
+        hashes, counts = shingle_sets(side.field("text").take(pa.array(once)), width)
+        sets = np.split(hashes, np.cumsum(counts)[:-1])
+        sides.append((part[once], a[once], b[once], copies[once], sets, counts, np.zeros(len(once), np.int64)))
+    part, _, _, copies, sets, counts, links = sides[0]
+    alike = lambda shared, n, m: (100 + percent) * shared >= percent * (n[:, None] + m)
+    if other is None:
+        ends = np.flatnonzero(np.diff(part, append=part[-1] - 1)) + 1
+        for i, j in zip([0, *ends], ends):
+            near = alike(shared_grams(sets[i:j]), counts[i:j], counts[i:j])
+            np.fill_diagonal(near, False)
+            links[i:j] = near @ copies[i:j]
+    else:
+        near = alike(shared_grams(sets, sides[1][4]), counts, sides[1][5])
+        links += near @ sides[1][3]
+        sides[1][6][:] = copies @ near
+    columns = [pa.array(np.concatenate([side[k] for side in sides])) for k in (1, 2, 6)]
+    return pa.RecordBatch.from_arrays(columns, names=["set_a", "set_b", "links"])
+
+
+def link_counts(distinct: DataFrame, joined: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(``set_a``, ``set_b``, ``links``) of each distinct set that others link with, and how many rows these have.
+
+    Small components share blocks. One above a block's size is cut into several, which meet pair by pair in tasks.
+    """
+    sets = stored(distinct.join(joined.withColumnRenamed("id", "same"), "same"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_GRAMS))
+    shared = sets.agg(blocks.alias("n")).first().n or 1
+    large = stored(sets.groupBy("component_id").agg(blocks.alias("cuts")).where("cuts > 1"))
+    cut = F.when(F.col("cuts").isNotNull(), F.pmod(F.xxhash64("set_a"), "cuts")).otherwise(F.pmod(F.xxhash64("component_id"), F.lit(shared)))
+    placed = sets.join(bounded_broadcast(large), "component_id", "left").withColumn("cut", cut)
+    placed = placed.withColumn("of", F.when(F.col("cuts").isNotNull(), F.col("component_id"))).drop("cuts")
+    placed = bounded_broadcast(stored(placed.withColumnRenamed("same", "doc_id")))
+    texts = document_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), width, with_text=True)
+    members = texts.join(placed, ["doc_id", *SET])
+    row = F.struct("component_id", "set_a", "set_b", "copies", "text")
+    gathered = lambda rows: rows.groupBy("of", "cut").agg(F.collect_list(row).alias("block"))
+
+    def compare(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block, other = (c.slice(i, 1) for c in batch.columns)
+                yield count_links(block.flatten(), None if other.null_count else other.flatten(), width, percent)
+
+    tasks = gathered(members.where("of IS NULL")).select("block", F.lit(None).cast(gathered(members).schema["block"].dataType).alias("other"))
+    if not large.isEmpty():
+        cuts = stored(gathered(members.where("of IS NOT NULL")))
+        others = cuts.select("of", F.col("cut").alias("x_cut"), F.col("block").alias("x_block"))
+        pairs = cuts.join(others, "of").where("cut <= x_cut").repartition(F.xxhash64("of", "cut", "x_cut"))
+        tasks = tasks.union(pairs.select("block", F.when(F.col("cut") < F.col("x_cut"), F.col("x_block"))))
+    found = tasks.mapInArrow(compare, "set_a bigint, set_b bigint, links bigint")
+    return found.groupBy("set_a", "set_b").agg(F.sum("links").alias("links"))
+
+
 def similar(
-    df: DataFrame, width: int, percent: int, id_col: str = "doc_id", text_col: str = "text"
+    df: DataFrame, width: int, percent: int, id_col: str = "doc_id", text_col: str = "text", count: bool = True
 ) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``component_id``) of every row.
+    """(``doc_id``, ``n_shingles``, ``n_links``, ``component_id``) of every row.
 
     Two texts link when the n-grams they share are at least ``percent`` per cent of those of both;
-    ``component_id`` is the smallest id that links lead to. A text with fewer than ``width`` words has
+    ``n_links`` is the number of other rows that a row's text links with, left out without ``count``, and
+    ``component_id`` the smallest id that links lead to. A text with fewer than ``width`` words has
     one n-gram of them all; null texts and texts without words have none and link with nothing. Ids are
     integers; rows that repeat an id stay apart in the result and share its component. Runs at once.
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(document_sets(docs, width))
-    name = ["n_shingles", "set_a", "set_b"]
     # Equal sets are one row of the matrix, named by its smallest id.
-    equal = sets.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("same"))
-    member = stored(sets.select("doc_id", *name).join(equal, name, "left").select("doc_id", "n_shingles", F.coalesce("same", "doc_id").alias("same")))
+    equal = sets.where("n_shingles > 0").groupBy(*SET).agg(F.min("doc_id").alias("same"), F.count("*").alias("copies"))
+    member = stored(sets.join(equal, SET, "left").select("doc_id", *SET, "copies", F.coalesce("same", "doc_id").alias("same")))
     copies = bounded_broadcast(member.where("doc_id != same OR n_shingles = 0").select("doc_id"))
     # Dealt by key once, for the blocks' sizes as well as their members.
     keys = block_keys(docs.join(copies, "doc_id", "left_anti"), width, percent).repartition("key")
@@ -189,6 +285,10 @@ def similar(
     rest = stored(rest.where(may_link(F.col("blocks"), percent)).select("a", "b"))
     if not rest.isEmpty():
         joined = components(links.union(multiply(rest, docs, width, percent)))
-    return member.join(joined.withColumnRenamed("id", "same"), "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "same").alias("component_id")
-    )
+    result = member.join(joined.withColumnRenamed("id", "same"), "same", "left")
+    component = F.coalesce("component_id", "same").alias("component_id")
+    if not count:
+        return result.select("doc_id", "n_shingles", component)
+    links = link_counts(equal, joined, docs, width, percent)
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    return result.join(links, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", n_links.alias("n_links"), component)

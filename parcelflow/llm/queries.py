@@ -156,7 +156,7 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The component of every document among those that share nine tenths of their three-word shingles."""
+    """Links and component of every document among those that share nine tenths of their three-word shingles."""
     return ngram_join.similar(documents(spark, sf_dir), width=3, percent=90)
 
 

@@ -122,8 +122,9 @@ def test_neighbours_follow_their_seed():
     assert packing.reading_order(index, np.array([4, 4, 4]), 8) == [0, 2, 1]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_match_all_pairs(docs, texts, none, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1024), (5, 80, 2)])
+def test_similar_documents_match_all_pairs(docs, texts, none, width, percent, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     sets = []
     for text in texts:
@@ -131,8 +132,9 @@ def test_similar_documents_match_all_pairs(docs, texts, none, width, percent):
         sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= percent * len(a | b)]
     roots = joined(len(sets), alike)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar(docs, width, percent).collect()}
-    assert found == {i: (len(s), roots[i]) for i, s in enumerate(sets)}
+    links = collections.Counter(i for pair in alike for i in pair)
+    found = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in ngram_join.similar(docs, width, percent).collect()}
+    assert found == {i: (len(s), links[i], roots[i]) for i, s in enumerate(sets)}
     assert ngram_join.similar(none, width, percent).count() == 0
 
 
