@@ -20,8 +20,8 @@ WINDOW = 2048
 END_ID = 1
 # Tokens that one shard's index holds on average; bounds a task, not the corpus.
 SHARD_TOKENS = 2_000_000
-# A query is a document's heaviest terms.
-QUERY_TERMS = 12
+# Terms that at least one in so many of a shard's documents have are held as full rows of weights.
+COMMON = 8
 K1, B = 1.2, 0.75
 
 
@@ -76,19 +76,28 @@ class Index:
         entry, times = np.unique(np.repeat(np.arange(n), lengths) * size + ids, return_counts=True)
         doc, term = entry // size, entry % size
         weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean_length))
-        order = np.lexsort((-weight, doc))
-        first = np.searchsorted(doc, np.arange(n + 1))
-        self.queries = [term[order[a : min(b, a + QUERY_TERMS)]] for a, b in zip(first, first[1:])]
+        # A query is all of a document's terms.
+        self.queries = np.split(term, np.searchsorted(doc, np.arange(1, n)))
+        common = np.flatnonzero(np.bincount(term, minlength=size) * COMMON >= n)
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), np.float32)
+        held = self.row[term] >= 0
+        self.rows[self.row[term[held]], doc[held]] = weight[held]
+        doc, term, weight = doc[~held], term[~held], weight[~held]
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order].astype(np.float64)
         self.at = np.searchsorted(term[order], np.arange(size + 1))
         self.free = np.ones(n, bool)
 
     def neighbours(self, doc: int) -> np.ndarray:
-        """Unused documents that share heavy terms with ``doc``, best first."""
+        """Unused documents that share terms with ``doc``, best first."""
         terms = self.queries[doc]
+        rows = self.row[terms]
+        terms = terms[rows < 0]
         hits = ragged(self.at[terms], self.at[terms + 1] - self.at[terms])
-        scores = np.bincount(self.doc[hits], self.weight[hits], len(self.free)) * self.free
+        scores = np.bincount(self.doc[hits], self.weight[hits], len(self.free))
+        scores = (scores + self.rows[rows[rows >= 0]].sum(0)) * self.free
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 

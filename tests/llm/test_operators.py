@@ -122,6 +122,14 @@ def test_neighbours_follow_their_seed():
     assert packing.reading_order(index, np.array([4, 4, 4]), 8) == [0, 2, 1]
 
 
+def test_neighbours_may_share_light_terms_only():
+    own = np.arange(10, 70).reshape(3, 20)
+    ids = np.concatenate([[*own[0], 5, 1], [*own[1], 6, 1], [*own[2], 5, 1]])
+    idf = np.where(np.arange(70) > 9, 1.0, 0.1) * (np.arange(70) > 1)
+    lengths = np.array([22, 22, 22])
+    assert packing.reading_order(packing.Index(ids, lengths, idf, 22.0), lengths, 44) == [0, 2, 1]
+
+
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1024), (5, 80, 2)])
 def test_similar_documents_match_all_pairs(docs, texts, none, width, percent, block, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
