@@ -72,7 +72,9 @@ def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 24) -> Dat
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and word pieces of every document."""
-    return token_counts.count_tokens(documents(spark, sf_dir), token_counts.read_pieces(tokenizer_file(PIECES)))
+    model = tokenizer_file(PIECES)
+    pieces, by_byte = token_counts.read_pieces(model), token_counts.has_byte_pieces(model)
+    return token_counts.count_tokens(documents(spark, sf_dir), pieces, byte_pieces=by_byte)
 
 
 def conversation_digests(conversations: DataFrame, tokenizer: str) -> DataFrame:

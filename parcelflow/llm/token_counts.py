@@ -23,10 +23,11 @@ REMEMBERED_WORDS = 1_000_000
 class PieceCounter(dict):
     """Greedy longest-match piece counts of words; remembers the words it has met."""
 
-    def __init__(self, pieces: tuple[str, ...]) -> None:
+    def __init__(self, pieces: tuple[str, ...], byte_pieces: bool = False) -> None:
         super().__init__()
+        self.byte_pieces = byte_pieces
         self.next: list[dict[str, int]] = [{}]
-        ends = set()
+        ends = {}
         for piece in pieces:
             node = 0
             for c in piece:
@@ -34,7 +35,14 @@ class PieceCounter(dict):
                     self.next[node][c] = len(self.next)
                     self.next.append({})
                 node = self.next[node][c]
-            ends.add(node)
+            ends[node] = 1
+        if byte_pieces:
+            # A character that is no piece itself is settled as its bytes.
+            for c in sorted(set("".join(pieces))):
+                if c not in self.next[0]:
+                    self.next[0][c] = len(self.next)
+                    self.next.append({})
+                ends.setdefault(self.next[0][c], len(c.encode()))
         # A link of -1: what has been read can't be completed.
         self.link, self.popped = [-1] * len(self.next), [0] * len(self.next)
         level = [(0, c, n) for c, n in self.next[0].items()]
@@ -42,7 +50,7 @@ class PieceCounter(dict):
             below = []
             for parent, c, node in level:
                 if node in ends:
-                    self.link[node], self.popped[node] = 0, 1
+                    self.link[node], self.popped[node] = 0, ends[node]
                 else:
                     at, popped = self.link[parent], self.popped[parent]
                     while at >= 0 and c not in self.next[at]:
@@ -58,11 +66,15 @@ class PieceCounter(dict):
         return n
 
     def count(self, word: str) -> int:
-        """Pieces of ``word``; 1, for the unknown piece, where no pieces make it up."""
+        """Pieces of ``word``; without byte pieces 1, for the unknown piece, where no pieces make it up."""
         moves, link, popped = self.next, self.link, self.popped
         at = total = 0
         for c in word:
             while (to := moves[at].get(c)) is None:
+                if at == 0 and self.byte_pieces:
+                    total += len(c.encode())
+                    to = 0
+                    break
                 total += popped[at]
                 at = link[at]
                 if at < 0:
@@ -75,8 +87,8 @@ class PieceCounter(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def counter(pieces: tuple[str, ...]) -> PieceCounter:
-    return PieceCounter(pieces)
+def counter(pieces: tuple[str, ...], byte_pieces: bool) -> PieceCounter:
+    return PieceCounter(pieces, byte_pieces)
 
 
 def read_pieces(model: str) -> tuple[str, ...]:
@@ -87,17 +99,28 @@ def read_pieces(model: str) -> tuple[str, ...]:
     return tuple(m.id_to_piece(i) for i in range(m.get_piece_size()) if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i)))
 
 
-def count_tokens(df: DataFrame, pieces: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def has_byte_pieces(model: str) -> bool:
+    """Whether a SentencePiece model spells characters outside its other pieces by their UTF-8 bytes."""
+    from sentencepiece import SentencePieceProcessor
+
+    m = SentencePieceProcessor(model_file=model)
+    return any(m.is_byte(i) for i in range(m.get_piece_size()))
+
+
+def count_tokens(
+    df: DataFrame, pieces: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text", byte_pieces: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words`` (parts between white space) and ``n_tokens`` (word pieces).
 
-    Each word is marked by a leading ``▁`` and matched greedily, longest piece first. A word that
-    no pieces make up counts as one unknown piece. Null and blank texts have none of either.
+    Each word is marked by a leading ``▁`` and matched greedily, longest piece first. With ``byte_pieces``
+    a character that no piece covers counts as its UTF-8 bytes; without, a word that no pieces make up
+    counts as one unknown piece. Null and blank texts have none of either.
     Repeated rows stay repeated; other columns are left out.
     """
     shared = df.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = counter(shared.value)
+        known = counter(shared.value, byte_pieces)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         words, tokens = [], []

@@ -274,7 +274,8 @@ def test_fingerprints_estimate_sets(docs, texts, none):
     assert fingerprints.add_fingerprints(none.select("doc_id", "text"), {"text": "mark"}).count() == 0
 
 
-def test_piece_counts_match_greedy_search(docs, texts, none):
+@pytest.mark.parametrize("byte_pieces", [False, True])
+def test_piece_counts_match_greedy_search(docs, texts, none, byte_pieces):
     pieces = ("▁", "▁a", "a", "aa", "aaaa", "b", "c", "▁abc", "cd", "ab", "e", "x")
     known, longest = set(pieces), max(map(len, pieces))
 
@@ -282,12 +283,12 @@ def test_piece_counts_match_greedy_search(docs, texts, none):
         n, at = 0, 0
         while at < len(word):
             size = next((k for k in range(longest, 0, -1) if word[at : at + k] in known and at + k <= len(word)), 0)
-            if not size:
+            if not size and not byte_pieces:
                 return 1
-            n, at = n + 1, at + size
+            n, at = n + (1 if size else len(word[at].encode())), at + (size or 1)
         return n
 
-    found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(docs, pieces).collect()}
+    found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(docs, pieces, byte_pieces=byte_pieces).collect()}
     for i, text in enumerate(texts):
         words = (text or "").split()
         assert found[i] == (len(words), sum(count("▁" + w) for w in words))
