@@ -12,10 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import language_id, ngram_join, packing, queries, suffix_dedup
+from parcelflow.llm.columnar import stored
+from parcelflow.operators.common import bounded_broadcast
 from parcelflow.session import state_path
 
 # About fifty words.
 REPEATED_BYTES = 250
+# Ids that rows get here begin at this one.
+OWN_IDS = 1 << 62
+
+
+def own_ids(docs: DataFrame) -> DataFrame:
+    """(``own``, ``doc``) of every row: an id that only rows equal in all columns share, and the row.
+
+    It is the row's ``doc_id``, or made from its content where ``doc_id`` is null or another row's too.
+    """
+    # Hashes skip nulls, so where these stand is hashed as well.
+    mark = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("given"), mark.alias("mark"))
+    first = rows.groupBy("given").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first < last")
+    made = F.col("mark").bitwiseAND(F.lit(OWN_IDS - 1)) + F.lit(OWN_IDS)
+    taken = F.col("given").isNull() | (F.coalesce("first", "mark") != F.col("mark"))
+    rows = rows.join(bounded_broadcast(stored(first.select("given", "first"))), "given", "left")
+    return rows.select(F.when(taken, made).otherwise(F.col("given").cast("long")).alias("own"), "doc")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,18 +53,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
-    Rows that repeat an id are one document, of which the greatest text stays; rows without an id go.
+    Only texts decide: rows without an id, or with one that others have too, are documents of their own.
     """
-    kept = ngram_join.similar(docs, width=5, percent=80, count=False).where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi")
-    return rows.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("doc")).select("doc.*")
+    rows = own_ids(docs)
+    found = ngram_join.similar(rows, width=5, percent=80, id_col="own", text_col="doc.text", count=False)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("own")).distinct()
+    return rows.join(kept, "own", "left_semi").groupBy("own").agg(F.any_value("doc").alias("doc")).select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once; those with nothing left go."""
-    left = suffix_dedup.texts_without_repeats(docs, REPEATED_BYTES)
-    changed = docs.drop("text").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return changed.where(F.col("text").rlike(r"\S")).select(*docs.columns)
+    rows = own_ids(docs)
+    left = suffix_dedup.texts_without_repeats(rows, REPEATED_BYTES, "own", "doc.text").select(F.col("doc_id").alias("own"), F.col("text").alias("left"))
+    changed = rows.join(left, "own").where(F.col("left").rlike(r"\S"))
+    new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return changed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,7 +185,8 @@ def pack(
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return (
-        tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        # Rows that share an id, or have none, are spread by their content.
+        tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(
             fill,

@@ -36,9 +36,12 @@ def test_stages_keep_clean_documents_once(spark, docs):
     assert sorted(r.doc_id for r in told.collect()) == sorted([*range(24), 2, 6, 100])
     one = corpus_pipeline.one_of_each(spark, told, "")
     assert one.columns == docs.columns
-    kept = {r.doc_id: r.text for r in one.collect()}
-    assert one.count() == 24 and set(kept) == set(range(24))
-    left = {r.doc_id: r for r in corpus_pipeline.without_repeats(spark, one, "").collect()}
+    # Both texts under id 6 stay.
+    kept = [(r.doc_id, r.text) for r in one.collect()]
+    assert sorted(i for i, _ in kept) == sorted([*range(24), 6]) and (6, "aa") in kept
+    rows = corpus_pipeline.without_repeats(spark, one, "").collect()
+    assert len(rows) == 25 and (6, "aa") in [(r.doc_id, r.text) for r in rows]
+    left = {r.doc_id: r for r in rows if r.text != "aa"}
     given = {r.doc_id: r.text for r in docs.where("doc_id < 24 AND text != 'aa'").collect()}
     for i in range(24):
         # Texts 4 and 8 end in the same passage, which goes with the few letters before it that they share.
@@ -47,6 +50,15 @@ def test_stages_keep_clean_documents_once(spark, docs):
         assert left[i].n_chars == len(left[i].text)
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    given = [(i, t, "x", None, len(t), None, None) for i, t in zip([None, None, 7, 7, 7], texts(0, 5))]
+    # A copy of the first text goes.
+    docs = spark.createDataFrame([*given, (None, given[0][1], "y", None, 0, None, None)], COLUMNS)
+    one = corpus_pipeline.one_of_each(spark, docs, "")
+    for stage in (one, corpus_pipeline.without_repeats(spark, one, "")):
+        assert sorted((r.doc_id or 0, r.text) for r in stage.collect()) == sorted((g[0] or 0, g[1]) for g in given)
+
+
 @pytest.mark.parametrize("rows", ["doc_id < 0", "lang IS NULL"])
 def test_whole_pipeline_on_tables_without_labels(spark, docs, tmp_path, rows):
     docs.where(rows).write.parquet(f"{tmp_path}/documents.parquet")
