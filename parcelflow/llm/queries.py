@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import bpe, chat_format, embedding_dedup, fingerprints, language_id, ngram_join, packing, sharding, suffix_dedup, token_counts
+from parcelflow.llm import bpe, chat_format, embedding_dedup, exact_dedup, fingerprints, language_id, ngram_join, packing, sharding, suffix_dedup, token_counts, whitening
 
 WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
@@ -173,3 +173,30 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 4) -> DataFrame:
+    """Every usable embedding along the first components, each scaled to the same variance.
+
+    ``deviation`` is the squared distance from the mean times the square of ``n``, exact; null where it exceeds 64 bits.
+    """
+    rows, found, error = whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), components)
+    n, total = (found.n, found.total.tolist()) if found else (0, [])
+    shares = F.array(*[F.lit(float(v / found.variance)) for v in found.values]) if found else F.array().cast("array<double>")
+    off = F.zip_with("x", F.array(*[F.lit(t).cast("long") for t in total]).cast("array<long>"), lambda x, t: F.try_subtract(F.try_multiply(x, F.lit(n).cast("long")), t))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda s, d: F.try_add(s, F.try_multiply(d, d)))
+    each = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stays for each text, and how many have that text, but for the case of A-Z."""
+    return exact_dedup.equal_texts(documents(spark, sf_dir))
