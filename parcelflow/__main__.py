@@ -1,9 +1,11 @@
 """Command line: run one crawl profile over a folder of crawl tables and write its outputs.
 
     python -m parcelflow structured --tables /data/crawl --out /data/runs/run-1
+    python -m parcelflow structured --tables DIR --out DIR --archive-root DIR
     python -m parcelflow deep --tables DIR --out DIR --seen-root DIR
     python -m parcelflow deep --city "New Delhi" --pages 3 --tables DIR --out DIR
 
+With ``--seen-root`` a deep run reads and writes only what no earlier run attempted.
 With ``--city`` (and ``--pages``, default 1) the run covers that one city instead of the
 ``cities`` table.
 
@@ -32,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="new folder for this run's outputs")
     parser.add_argument("--host", help="portal host the search URLs start with")
     parser.add_argument("--seen-root", help="deep only: versioned seen table to resume from and extend")
+    parser.add_argument("--archive-root", help="structured only: versioned listing archive to merge the listings into")
     parser.add_argument("--city", help="crawl this one city instead of the cities table")
     parser.add_argument("--pages", type=int, default=1, help="with --city: search pages to read")
     args = parser.parse_args(argv)
@@ -45,13 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     captures = jobs.page_captures(spark, args.tables)
     conf = jobs.crawl_config(spark)
     if args.profile == "structured":
-        runs.write_structured_run(StructuredRun(cities, captures, conf), args.out)
+        listings = runs.write_structured_run(StructuredRun(cities, captures, conf), args.out)
+        if args.archive_root:
+            first = read_table(spark, args.tables, "listing_archive")
+            runs.merge_into_archive(listings, args.archive_root, first_archive=first)
+    elif args.profile == "deep" and args.seen_root:
+        found = DeepRun(cities, jobs.search_captures(spark, args.tables, cities, conf, "deep"), conf)
+        first = read_table(spark, args.tables, "seen")
+        runs.resume_deep_run(found, captures, args.seen_root, args.out, first_seen=first)
     elif args.profile == "deep":
-        run = DeepRun(cities, captures, conf)
-        if args.seen_root:
-            first = read_table(spark, args.tables, "seen")
-            runs.resume_deep_run(run, args.seen_root, f"{args.out}/incremental", first_seen=first)
-        runs.write_deep_run(run, args.out)
+        runs.write_deep_run(DeepRun(cities, captures, conf), args.out)
     else:
         runs.write_card_run(CardRun(cities, captures, conf), args.out)
 

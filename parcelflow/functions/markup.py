@@ -279,24 +279,30 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre "
     "section summary table tbody td tfoot th thead title tr ul".split()
 )
-_HIDDEN_TAGS = frozenset(["script", "style", "noscript", "template", "head"])
+_HIDDEN_TAGS = frozenset(["script", "style", "noscript", "template", "head", "title"])
+# Elements that the next one of their kind ends.
+_ENDED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta source track wbr".split()
 )
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "has_anchor")
+    __slots__ = ("tag", "parent", "children", "has_anchor", "shown")
 
-    def __init__(self, tag: str, parent: "_Node | None"):
+    def __init__(self, tag: str, parent: "_Node | None", attrs=()):
         self.tag = tag
         self.parent = parent
+        self.shown = not any(k == "hidden" or k == "style" and v and _NOT_DISPLAYED.search(v) for k, v in attrs)
+        if parent is not None and self.shown:
+            parent.children.append(self)
         self.children: list = []
         self.has_anchor = False
 
 
 class _TreeBuilder(HTMLParser):
-    """A forgiving element tree: text children are strings, hidden elements are dropped."""
+    """A forgiving element tree: text children are strings; the title and hidden elements are dropped."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -310,11 +316,12 @@ class _TreeBuilder(HTMLParser):
             return
         if self.hidden:
             return
-        node = _Node(tag, self.cur)
-        self.cur.children.append(node)
+        if tag == self.cur.tag and tag in _ENDED_BY_NEXT:
+            self.cur = self.cur.parent
+        node = _Node(tag, self.cur, attrs)
         if tag == "a":
             p = node
-            while p is not None:
+            while p is not None and p.shown:
                 p.has_anchor = True
                 p = p.parent
         if tag not in _VOID_TAGS:
@@ -323,7 +330,7 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         if self.hidden:
             return
-        self.cur.children.append(_Node(tag, self.cur))
+        _Node(tag, self.cur, attrs)
 
     def handle_endtag(self, tag):
         if tag in _HIDDEN_TAGS and tag != "head":

@@ -22,6 +22,7 @@ from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
 from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
+from parcelflow.plans import runs
 from parcelflow.plans.shared import latest_for_profiles
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure, state_path
@@ -76,6 +77,11 @@ def card_run(spark: SparkSession, base: str) -> card_plan.CardRun:
     return card_plan.CardRun(_t(spark, base, "cities"), page_captures(spark, base), crawl_config(spark))
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder beside the checkpoints, for a job whose caller names none."""
+    return state_path(configure(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 # Cities and frontier -------------------------------------------------------------------
 
 
@@ -282,9 +288,13 @@ def merged_fields(spark, base):
     return run.listings.select("city_id", "url", "page_id", "price", "location", "size", "contact")
 
 
-def structured_listings(spark, base):
-    """The structured crawl: one listing per distinct discovered URL with a usable detail page."""
-    return structured_run(spark, base).listings.select(*LISTING_COLUMNS)
+def structured_listings(spark, base, out=None):
+    """The structured crawl: one listing per distinct discovered URL with a usable detail page.
+
+    Writes the listings as one CSV folder per city, the fill rates and the rejects to ``out``.
+    """
+    out = out or output_folder(spark, "structured")
+    return runs.write_structured_run(structured_run(spark, base), out).select(*LISTING_COLUMNS)
 
 
 def listing_preview(spark, base):
@@ -346,9 +356,13 @@ def resolved_search_pages(spark, base):
     )
 
 
-def deep_listings(spark, base):
-    """The deep crawl: one listing per distinct link whose detail page reads as usable."""
-    return deep_run(spark, base).listings.select(*LISTING_COLUMNS)
+def deep_listings(spark, base, out=None):
+    """The deep crawl: one listing per distinct link whose detail page reads as usable.
+
+    Writes the listings as one CSV folder per city, the missing counts and the rejects to ``out``.
+    """
+    out = out or output_folder(spark, "deep")
+    return runs.write_deep_run(deep_run(spark, base), out).select(*LISTING_COLUMNS)
 
 
 def unseen_links(spark, base):
@@ -359,18 +373,26 @@ def unseen_links(spark, base):
     )
 
 
-def deep_incremental_listings(spark, base):
-    """The deep crawl's listings minus links earlier runs already attempted."""
-    found = deep_run(spark, base, search_only=True)
-    run = deep_plan.unseen_run(found, page_captures(spark, base), _t(spark, base, "seen"))
-    return run.listings.select(
-        "city_id", "page_no", "pos", "url", "price", "location", "size", "contact"
-    )
+def deep_incremental_listings(spark, base, seen_root=None, out=None):
+    """The deep crawl's listings minus links earlier runs already attempted.
 
+    Writes what a deep crawl writes to ``out`` and the next version of the seen set to ``seen_root``, which begins
+    with the folder's ``seen`` table. Running again on the same two folders gives only what is new since.
+    """
+    out = out or output_folder(spark, "deep-incremental")
+    found, seen = deep_run(spark, base, search_only=True), _t(spark, base, "seen")
+    rows = runs.resume_deep_run(found, page_captures(spark, base), seen_root or f"{out}/seen", out, first_seen=seen)
+    return rows.select("city_id", "page_no", "pos", "url", "price", "location", "size", "contact")
 
-def seen_update(spark, base):
-    """The seen table after a deep run: earlier URLs plus every link this run attempted."""
-    return deep_plan.seen_update(deep_run(spark, base), _t(spark, base, "seen"))
+
+def seen_update(spark, base, seen_root=None):
+    """The seen table after a deep run: earlier URLs plus every link this run attempted.
+
+    Writes it as the next version at ``seen_root``, which begins with the folder's ``seen`` table.
+    """
+    seen_root = seen_root or output_folder(spark, "seen")
+    _, seen = runs.current_seen(spark, seen_root, _t(spark, base, "seen"))
+    return runs.write_seen(deep_run(spark, base, search_only=True), seen, seen_root)
 
 
 def detail_verdicts_by_city(spark, base):
@@ -446,9 +468,12 @@ def card_fields(spark, base):
     return card_run(spark, base).card_fields
 
 
-def card_listings(spark, base):
-    """The card crawl: folded cards of card-view search pages as listing rows."""
-    return card_run(spark, base).listings
+def card_listings(spark, base, out=None):
+    """The card crawl: folded cards of card-view search pages as listing rows.
+
+    Writes the listings as one CSV folder per city, the audit counts and the rejects to ``out``.
+    """
+    return runs.write_card_run(card_run(spark, base), out or output_folder(spark, "cards")).drop("city_slug")
 
 
 def card_run_counts(spark, base):
@@ -474,10 +499,13 @@ def archive_fill_trend(spark, base):
     return archive_ops.archive_fill_trend(_t(spark, base, "listing_archive"))
 
 
-def listing_archive_upsert(spark, base):
-    """The archive with the current structured listings merged in, newest values winning."""
-    current = structured_run(spark, base).listings
-    return archive_ops.listing_archive_upsert(_t(spark, base, "listing_archive"), current)
+def listing_archive_upsert(spark, base, archive_root=None):
+    """The archive with the current structured listings merged in, newest values winning.
+
+    Writes it as the next version at ``archive_root``, which begins with the folder's ``listing_archive`` table.
+    """
+    current, archive = structured_run(spark, base).listings, _t(spark, base, "listing_archive")
+    return runs.merge_into_archive(current, archive_root or output_folder(spark, "archive"), first_archive=archive)
 
 
 def listing_changes(spark, base):

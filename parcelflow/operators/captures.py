@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import config
-from parcelflow.operators.common import bounded_broadcast
+from parcelflow.operators.common import bounded_broadcast, cut_lineage
 from parcelflow.sources.tables import CAPTURE_COLUMNS, with_capture_defaults
 
 
@@ -25,9 +25,9 @@ def capture_scan(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
         .filter(F.col("_copies") > 1)
         .select("page_id", F.lit(True).alias("_repeated"))
     )
-    # Repeated ids are few, so they are broadcast behind a row-count check and the captures
+    # Repeated ids are few. They are counted once, then broadcast behind a size check, so the captures
     # (with their HTML) are tagged where they were scanned instead of being shuffled.
-    tagged = caps.join(bounded_broadcast(repeated), "page_id", "left")
+    tagged = caps.join(bounded_broadcast(cut_lineage(repeated)), "page_id", "left")
     reason = (
         F.when(F.col("page_id").isNull(), "missing_page_id")
         .when(F.col("url").isNull(), "missing_url")

@@ -294,7 +294,7 @@ def unseen_run(found: DeepRun, captures: DataFrame, seen: DataFrame) -> DeepRun:
     if data_bytes(urls) <= BROADCAST_MAX_BYTES:
         captures = captures.join(F.broadcast(urls), "url", "left_semi")
     run = DeepRun(found.cities, captures, found.conf)
-    run.distinct_links = fresh
+    run.distinct_links, run.resolved_pages = fresh, found.resolved_pages
     return run
 
 

@@ -59,8 +59,11 @@ def write_new_version(df: DataFrame, root: str) -> int:
     return v
 
 
-def complete_attempt(spark: SparkSession, folder: str) -> tuple[str | None, int]:
-    """The first complete ``attempt=N`` under ``folder`` (or None), and the next free N."""
+def complete_attempt(spark: SparkSession, folder: str, last: str) -> tuple[str | None, int]:
+    """The first complete ``attempt=N`` under ``folder`` (or None), and the next free N.
+
+    An attempt is complete once its sub-folder ``last`` is, which is written after all others.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +73,7 @@ def complete_attempt(spark: SparkSession, folder: str) -> tuple[str | None, int]
             name = status.getPath().getName()
             if name.startswith("attempt=") and name[8:].isdigit():
                 used.append(int(name[8:]))
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                if fs.exists(status.getPath().suffix(f"/{last}/_SUCCESS")):
                     done.append(int(name[8:]))
     first = f"{folder}/attempt={min(done)}" if done else None
     return first, max(used) + 1

@@ -8,7 +8,7 @@ import pytest
 
 from parcelflow import jobs
 from tests import brute_force as bf
-from tests.conftest import as_set, table_rows
+from tests.conftest import as_set, crawl_rows
 
 LISTING = ["city_id", "city", "city_slug", "page_no", "pos", "url", "price", "location", "size", "contact"]
 SCALES = ["sf0.001", "odd", "sf0.01"]
@@ -18,7 +18,7 @@ SCALES = ["sf0.001", "odd", "sf0.01"]
 def test_structured_listings_match_row_by_row_version(spark, data_root, scale):
     base = os.path.join(data_root, scale)
     got = jobs.structured_listings(spark, base)
-    want = bf.structured_listings(table_rows(base, "cities"), table_rows(base, "captures"), jobs.PORTAL_HOST)
+    want = bf.structured_listings(*crawl_rows(spark, base), jobs.PORTAL_HOST)
     assert want, "the tables should yield structured listings"
     assert as_set(got, LISTING) == {tuple(r[c] for c in LISTING) for r in want}
 
@@ -27,7 +27,7 @@ def test_structured_listings_match_row_by_row_version(spark, data_root, scale):
 def test_deep_listings_match_row_by_row_version(spark, data_root, scale):
     base = os.path.join(data_root, scale)
     got = jobs.deep_listings(spark, base)
-    want = bf.deep_listings(table_rows(base, "cities"), table_rows(base, "captures"), jobs.PORTAL_HOST)
+    want = bf.deep_listings(*crawl_rows(spark, base), jobs.PORTAL_HOST)
     assert want
     assert as_set(got, LISTING) == {tuple(r[c] for c in LISTING) for r in want}
 
@@ -37,7 +37,7 @@ def test_resolved_search_pages_match_row_by_row_version(spark, data_root, scale)
     base = os.path.join(data_root, scale)
     cols = ["city_id", "page_no", "page_id", "template_rank", "verdict"]
     got = jobs.resolved_search_pages(spark, base)
-    want = bf.resolved_pages(table_rows(base, "cities"), table_rows(base, "captures"), jobs.PORTAL_HOST)
+    want = bf.resolved_pages(*crawl_rows(spark, base), jobs.PORTAL_HOST)
     assert as_set(got, cols) == {tuple(r[c] for c in cols) for r in want}
     assert got.count() == len(want)
 

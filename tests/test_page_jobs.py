@@ -11,7 +11,7 @@ from parcelflow import jobs
 from parcelflow.functions import markup
 from parcelflow.plans.cards import distinct_cards, price_cards
 from tests import brute_force as bf
-from tests.conftest import as_set, table_rows
+from tests.conftest import as_set, crawl_rows, table_rows
 
 SCALES = ["odd", "sf0.001"]
 
@@ -54,13 +54,41 @@ def test_line_rules(spark, pages, scale):
         return {(p, v) for p, ls in source.items() if (v := rule(ls)) is not None}
 
     assert as_set(jobs.keyword_size(spark, base), ["page_id", "size"]) == rows(bf.keyword_size, node)
-    assert as_set(jobs.keyword_contact(spark, base), ["page_id", "contact"]) == rows(bf.keyword_contact, node)
     got_price = as_set(jobs.text_price(spark, base), ["profile", "page_id", "price"])
     want_price = {("structured", p, v) for p, v in rows(bf.text_price, node)}
     want_price |= {("deep", p, v) for p, v in rows(lambda d: bf.text_price(d[0]), deep)}
     assert got_price == want_price
-    assert as_set(jobs.labelled_size(spark, base), ["page_id", "size"]) == rows(lambda d: bf.labelled_size(*d), deep)
-    assert as_set(jobs.labelled_contact(spark, base), ["page_id", "contact"]) == rows(lambda d: bf.labelled_contact(d[0]), deep)
+
+
+def test_text_rules_of_whole_pages(spark, tmp_path):
+    # Made-up detail pages: lines of text, then the size and contact of the deep crawl and the contact of the structured one.
+    pages = [
+        (["Green Park", "Super Built-up Area 1,250 sq.ft.", "Owner Details", "R. Mehta", "Owner"],
+         "Super Built-up Area 1,250 sq.ft.", "R. Mehta (Owner)", "Super Built-up Area 1,250 sq.ft. (Owner Details)"),
+        (["Plot area", "200 sq. yards", "Call the dealer"], "Plot area 200 sq. yards", None, "200 sq. yards (Call the dealer)"),
+        (["Flat of 84 sq.m near the lake", "Sunrise Homes", "Builder"], "84 sq.m", "Sunrise Homes (Builder)", "Sunrise Homes (Builder)"),
+        (["Articles", "Agent"], None, "Agent", "Agent"),
+        (["Nothing here"], None, None, None),
+    ]
+    rows = [(i, f"u{i}", "".join(f"<p>{line}</p>" for line in lines), datetime(2026, 3, 1)) for i, (lines, *_) in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string, fetched_at timestamp").write.parquet(f"{tmp_path}/captures.parquet")
+    for place, job in enumerate((jobs.labelled_size, jobs.labelled_contact, jobs.keyword_contact), start=1):
+        want = {(i, p[place]) for i, p in enumerate(pages) if p[place]}
+        assert {tuple(r) for r in job(spark, str(tmp_path)).collect()} == want
+
+
+def test_visible_text_is_what_a_browser_shows(spark, tmp_path):
+    # Made-up pages: titles, hidden elements, and one that only the next element ends.
+    pages = {
+        "<html><head><title>Flats in Pune</title></head><body><h1>Flats</h1><p>2 <b>BHK</b></p></body></html>": "Flats\n2 BHK",
+        "<p>Seen</p><div hidden>Not <i>seen</i><br>at all</div><p style='color:red; DISPLAY : none'>Nor this</p>after": "Seen\nafter",
+        "<ul><li>One<li hidden>Two<li>Three</ul>": "One\nThree",
+        "<svg><title>Tip</title></svg>Text": "Text",
+    }
+    rows = [(i, f"u{i}", html, datetime(2026, 3, 1)) for i, html in enumerate(pages)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string, fetched_at timestamp").write.parquet(f"{tmp_path}/captures.parquet")
+    found = jobs.visible_text(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [r.body_text for r in found] == list(pages.values()) and found[0].title == "Flats in Pune"
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -128,7 +156,7 @@ def test_page_status(spark, pages, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_link_and_archive_lookups(spark, data_root, scale):
     base = os.path.join(data_root, scale)
-    cities, caps = table_rows(base, "cities"), table_rows(base, "captures")
+    cities, caps = crawl_rows(spark, base)
     _, first, _ = bf.structured_links(cities, caps, jobs.PORTAL_HOST)
     latest = bf.latest_per_url(caps)
     want_details = {

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from parcelflow import jobs
 from parcelflow.operators import quality
 from parcelflow.plans import runs
-from parcelflow.plans.deep import seen_update
+from parcelflow.plans.deep import seen_update, unseen_run
 from parcelflow.sinks.files import BOM, listing_records, read_listings_csv
 from parcelflow.sources.tables import read_table
-from tests.conftest import as_set
+from tests.conftest import as_set, table_rows
 
 
 def test_structured_run_writes_csv_report_and_rejects(spark, data_root, tmp_path):
@@ -55,19 +55,36 @@ def test_csv_rows_keep_discovery_order(spark, data_root, tmp_path):
 
 def test_deep_run_resumes_without_repeats(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
-    seen_root, out_root = str(tmp_path / "seen"), str(tmp_path / "out")
-    first_seen = read_table(spark, base, "seen")
-    first = runs.resume_deep_run(jobs.deep_run(spark, base), seen_root, out_root, first_seen=first_seen)
-    assert as_set(first, ["city_id", "url"]) == as_set(jobs.deep_incremental_listings(spark, base), ["city_id", "url"])
-    seen_now = spark.read.parquet(f"{seen_root}/version=2")
+    roots = {"seen_root": str(tmp_path / "seen"), "out": str(tmp_path / "out")}
+    first = jobs.deep_incremental_listings(spark, base, **roots)
+    earlier = {(r["city_id"], r["url"]) for r in table_rows(base, "seen")}
+    want = as_set(jobs.deep_listings(spark, base), ["city_id", "url"]) - earlier
+    assert as_set(first, ["city_id", "url"]) == want and want
+    written = read_listings_csv(spark, f"{roots['out']}/run=1/attempt=1/listings")
+    assert written.count() == len(want)
+    seen_now = spark.read.parquet(f"{roots['seen_root']}/version=2")
     assert as_set(seen_now, ["city_id", "url"]) == as_set(jobs.seen_update(spark, base), ["city_id", "url"])
-    again = runs.resume_deep_run(jobs.deep_run(spark, base), seen_root, out_root)
-    assert again.count() == 0
+    assert jobs.deep_incremental_listings(spark, base, **roots).count() == 0
     # The update is idempotent: applying the same run to its own result changes nothing.
     twice = seen_update(jobs.deep_run(spark, base), seen_now)
     assert as_set(twice, ["city_id", "url"]) == as_set(seen_now, ["city_id", "url"])
 
 
+def test_run_without_new_links_parses_no_detail_page(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    found = jobs.deep_run(spark, base, search_only=True)
+    run = unseen_run(found, jobs.page_captures(spark, base), found.distinct_links)
+    assert run.captures.count() == 0 and run.listings.count() == 0
+
+
+def test_card_run_writes_csv_counts_and_rejects(spark, data_root, tmp_path):
+    base, out = os.path.join(data_root, "odd"), str(tmp_path / "cards")
+    rows = jobs.card_listings(spark, base, out=out)
+    assert read_listings_csv(spark, f"{out}/listings", with_url=False).count() == rows.count() > 0
+    for name, job in (("counts", jobs.card_run_counts), ("rejects", jobs.card_rejects)):
+        assert spark.read.parquet(f"{out}/{name}").count() == job(spark, base).count()
+
+
 def test_archive_merge_is_idempotent(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
     root = str(tmp_path / "archive")
@@ -78,13 +95,16 @@ def test_archive_merge_is_idempotent(spark, data_root, tmp_path):
     assert as_set(once, cols) == as_set(jobs.listing_archive_upsert(spark, base), cols)
     twice = runs.merge_into_archive(current, root)
     assert as_set(twice, cols) == as_set(once, cols)
+    assert spark.read.parquet(f"{root}/version=3").count() == once.count()
 
 
 def test_command_line_structured_run(spark, data_root, tmp_path):
     from parcelflow.__main__ import main
 
     out = str(tmp_path / "cli")
-    main(["structured", "--tables", os.path.join(data_root, "sf0.001"), "--out", out])
+    archive = str(tmp_path / "archive")
+    main(["structured", "--tables", os.path.join(data_root, "sf0.001"), "--out", out, "--archive-root", archive])
+    assert sorted(d for d in os.listdir(archive) if not d.startswith(".")) == ["version=1", "version=2"]
     assert sorted(d for d in os.listdir(out) if not d.startswith(".")) == ["fill_rates", "listings", "rejects"]
     assert spark.read.parquet(os.path.join(out, "fill_rates")).count() > 0
 

@@ -20,7 +20,7 @@ from parcelflow.streaming import traffic as stream_traffic
 from parcelflow.streaming.captures import read_output
 from parcelflow.streaming.runs import append_to_files, finish
 from tests import brute_force as bf
-from tests.conftest import table_rows
+from tests.conftest import crawl_rows, table_rows
 
 
 def land_in_parts(src_base: str, dst_base: str, name: str, order: str, parts: int) -> list[str]:
@@ -106,7 +106,7 @@ def test_structured_listings_stream_matches_batch(spark, data_root, tmp_path, sc
     want = jobs.structured_listings(spark, src).select(*cols).collect()
     assert set(got) == {tuple(r) for r in want}
     # Name and page number come from the first search page in arrival order.
-    arrival = arrival_order_links(table_rows(str(once), "captures"), table_rows(src, "cities"))
+    arrival = arrival_order_links(table_rows(str(once), "captures"), crawl_rows(spark, src)[0])
     by_key = {(r.city_id, r.url): (r.page_no, r.location) for r in got_rows}
     for key, (page_no, location) in by_key.items():
         first_page, name, jsonld_location = arrival[key]
@@ -122,7 +122,7 @@ def arrival_order_links(captures, cities):
         if c["max_pages"] is None or c["max_pages"] < 1:
             continue
         for page_no in range(1, c["max_pages"] + 1):
-            url = f"{host}/property-in-{bf.slug(c['city'])}-ffid" + ("" if page_no == 1 else f"-page-{page_no}")
+            url = f"{host}/property-in-{c['slug']}-ffid" + ("" if page_no == 1 else f"-page-{page_no}")
             frontier.setdefault(url, []).append((c["city_id"], page_no))
     by_url = {c["url"]: c for c in captures}
     first = {}
