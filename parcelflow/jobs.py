@@ -17,9 +17,10 @@ from parcelflow.functions import fields
 from parcelflow.operators import archive as archive_ops
 from parcelflow.operators import captures as capture_ops
 from parcelflow.operators import market, pages, quality, traffic
-from parcelflow.operators.common import bounded_broadcast, spread_small_scan
+from parcelflow.operators.common import bounded_broadcast, cut_lineage, spread_small_scan
 from parcelflow.operators.frontier import city_dimension as _city_dimension
 from parcelflow.operators.frontier import search_frontier as _search_frontier
+from parcelflow.operators.properties import distinct_properties as _distinct_properties
 from parcelflow.plans import cards as card_plan
 from parcelflow.plans import deep as deep_plan
 from parcelflow.plans import runs
@@ -27,7 +28,7 @@ from parcelflow.plans.shared import latest_for_profiles
 from parcelflow.plans.structured import LISTING_COLUMNS, StructuredRun
 from parcelflow.session import configure, state_path
 from parcelflow.sinks.files import read_listings_csv, write_listings_csv
-from parcelflow.sources.tables import read_table, stream_table
+from parcelflow.sources.tables import read_table, stream_table, with_capture_defaults
 from parcelflow.streaming import captures as stream_captures
 from parcelflow.streaming import links as stream_links
 from parcelflow.streaming import traffic as stream_traffic
@@ -444,6 +445,20 @@ def city_price_summary(spark, base):
     return market.city_price_summary(priced_listings(spark, base))
 
 
+def comparable_listings(spark, base):
+    """What each listing should cost, judged by the five listings of its city closest in area."""
+    return market.comparable_listings(priced_listings(spark, base))
+
+
+def distinct_properties(spark, base):
+    """One row per property: listings that advertise the same flat or house under several URLs, brought together."""
+    listings, conf = structured_run(spark, base).listings, crawl_config(spark)
+    ends = with_capture_defaults(_t(spark, base, "captures")).select("page_id", F.col("final_url").alias("end_url"))
+    figures = market.priced_listings(listings).select("city_id", "url", "price_inr", "area_sqft")
+    rows = listings.select("city_id", "url", "location", "page_id").join(figures, ["city_id", "url"]).join(ends, "page_id")
+    return _distinct_properties(cut_lineage(rows), conf.link_markers)
+
+
 # Card crawl --------------------------------------------------------------------------------
 
 
@@ -520,6 +535,11 @@ def listing_history(spark, base):
     return archive_ops.listing_history(_t(spark, base, "listing_archive"), current)
 
 
+def city_price_trend(spark, base):
+    """Each city's listings and asking prices at every month's end, over archived exports and the current crawl."""
+    return market.city_price_trend(listing_history(spark, base))
+
+
 # Traffic -----------------------------------------------------------------------------------
 
 
@@ -553,6 +573,16 @@ def request_response_pairs(spark, base):
     return traffic.request_response_pairs(_t(spark, base, "requests"), _t(spark, base, "responses"))
 
 
+def page_loads(spark, base):
+    """Per page load of the traffic log: its requests, the data endpoints called and the JSON received."""
+    return traffic.page_loads(_t(spark, base, "requests"), _t(spark, base, "responses"))
+
+
+def api_response_fields(spark, base):
+    """Which fields each data endpoint returns, with their types and counts."""
+    return traffic.api_response_fields(_t(spark, base, "responses"))
+
+
 def response_content_types(spark, base):
     """Per stored content type: responses, NULL bodies and how many pass the JSON filter."""
     return traffic.response_content_types(_t(spark, base, "responses"))

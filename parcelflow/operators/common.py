@@ -80,3 +80,18 @@ def spread_small_scan(df: DataFrame, key: str, max_bytes: int = SPREAD_MAX_BYTES
     if size > max_bytes:
         return df
     return df.repartition(want, key)
+
+
+def carry_forward(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the last non-null ``value`` up to and including each row, in the order of all rows by ``order``.
+
+    Rows are cut into ranges of about equal number. Each range looks back within itself, and what the
+    ranges before it end with comes from a table of one row per range, so no task sees all rows.
+    """
+    ranges = cut_lineage(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    ends = ranges.groupBy("_range").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_end"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select("_range", F.last("_end", ignorenulls=True).over(before).alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    found = ranges.withColumn(out, F.last(value, ignorenulls=True).over(inside)).join(F.broadcast(starts), "_range")
+    return found.withColumn(out, F.coalesce(out, "_start")).drop("_range", "_start")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.config import FIELDS, MISSING
+from parcelflow.operators.common import cut_lineage
 
 _BLANK = r"[\s\x1c-\x1f]*"
 _NUMBER = r"([0-9][0-9,]*(?:\.[0-9]+)?)"
@@ -104,3 +105,59 @@ def consolidated_listings(structured: DataFrame, deep: DataFrame) -> DataFrame:
         F.when(F.col("d").isNull(), "structured").when(F.col("s").isNull(), "deep").otherwise("both").alias("found_by"),
         F.array_compact(F.array(*filled)).alias("from_deep"),
     )
+
+
+def comparable_listings(priced: DataFrame, k: int = 5) -> DataFrame:
+    """What each listing with an area should cost, judged by the ``k`` others of its city closest in area.
+
+    Listings of one area have the same neighbours but for themselves, so these are sought once per distinct area. Areas are
+    numbered in order within short steps, and an area's neighbours are ``k`` numbers away at most.
+    """
+    city, area = "city_id", "area_sqft"
+    rows = priced.where(F.col(area) > 0)
+    # Of one area, only the first URLs can be among anyone's closest.
+    by_url = Window.partitionBy(city, area).orderBy("url")
+    first = rows.where("price_per_sqft IS NOT NULL").withColumn("place", F.row_number().over(by_url)).where(F.col("place") <= k + 1)
+    homes = first.groupBy(city, area).agg(F.collect_list(F.struct("url", F.col("price_per_sqft").alias("rate"))).alias("homes"))
+    areas = rows.select(city, area).distinct().join(homes, [city, area], "left").withColumn("step", F.floor(F.log2(area) * 64))
+    has = F.col("homes").isNotNull().cast("int")
+    sizes = areas.groupBy(city, "step").agg(F.sum(has).alias("n"))
+    before = F.sum("n").over(Window.partitionBy(city).orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
+    upto = F.sum(has).over(Window.partitionBy(city, "step").orderBy(area).rowsBetween(Window.unboundedPreceding, 0))
+    numbered = areas.withColumn("upto", upto).join(sizes.select(city, "step", F.coalesce(before, F.lit(0)).alias("before")), [city, "step"])
+    numbered = cut_lineage(numbered.select(city, area, "homes", (F.col("before") + F.col("upto")).alias("at")))
+    wanted = numbered.select(city, area, F.explode(F.sequence(F.col("at") - k, F.col("at") + k)).alias("at"))
+    others = numbered.where("homes IS NOT NULL").select(city, "at", F.col(area).alias("other"), F.explode("homes").alias("home"))
+    gap = F.abs(F.col("other") - F.col(area)).alias("gap")
+    near = wanted.join(others, [city, "at"]).groupBy(city, area).agg(F.array_sort(F.collect_list(F.struct(gap, "home.url", "home.rate"))).alias("near"))
+    found = rows.join(near.withColumn("near", F.slice("near", 1, k + 1)), [city, area], "left")
+    own = F.slice(F.filter(F.coalesce("near", F.array().cast(near.schema["near"].dataType)), lambda h: h["url"] != F.col("url")), 1, k)
+    found = found.withColumn("near", own).withColumn("rates", F.array_sort("near.rate"))
+    n = F.size("rates")
+    middle = (F.get("rates", F.floor((n - 1) / 2).cast("int")) + F.get("rates", F.floor(n / 2).cast("int"))) / 2
+    found = found.withColumn("estimate_inr", F.when(n > 0, middle * F.col(area)))
+    ratio = F.when(F.col("estimate_inr") != 0, F.col("price_inr") / F.col("estimate_inr"))
+    return found.select(city, "url", area, "price_inr", F.col("near.url").alias("comparables"), "estimate_inr", ratio.alias("ratio"))
+
+
+def city_price_trend(history: DataFrame) -> DataFrame:
+    """Asking prices of each city at every month's end, from the versions of :func:`~parcelflow.operators.archive.listing_history`.
+
+    A listing keeps its values until a later version. ``price_ratio`` compares only listings priced at both months' ends.
+    """
+    key = ["city_id", "url"]
+    month = F.trunc("valid_from", "month").alias("month")
+    last = history.agg(F.max(month)).first()[0]
+    states = history.groupBy(*key, month).agg(F.max_by("price", "version").alias("price"))
+    states = states.select(*key, "month", _scaled("price", PRICE_RE, RUPEES).alias("value"))
+    in_time = Window.partitionBy(*key).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), F.lit(last).cast("date"))
+    monthly = states.withColumn("until", until).select(*key, F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), "value")
+    monthly = cut_lineage(monthly.withColumn("before", F.lag("value").over(in_time)))
+    figures = monthly.groupBy("city_id", "month").agg(
+        F.count("*").alias("listings"),
+        F.count("value").alias("priced"),
+        F.avg(F.when(F.col("before") > 0, F.col("value") / F.col("before"))).alias("price_ratio"),
+    )
+    middle = medians(monthly, ["city_id", "month"]).withColumnRenamed("median", "median_price_inr")
+    return figures.join(middle, ["city_id", "month"], "left").select("city_id", "month", "listings", "priced", "median_price_inr", "price_ratio")

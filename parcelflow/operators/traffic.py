@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.functions.json_fields import count_fields
+from parcelflow.functions.pagepass import ship_package
+from parcelflow.operators.common import carry_forward
+
 DATA_CALL_TYPES = ("xhr", "fetch")
+PAGE_LOAD_TYPE = "document"
 CONTENT_TYPE = "content-type"
 JSON_MARK = "json"
 MIN_BODY_CHARS = 200
@@ -97,6 +102,50 @@ def api_endpoint_stats(requests: DataFrame) -> DataFrame:
     )
 
 
+def page_loads(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per page load (a request of type ``document``): the requests up to the next one, their endpoints and JSON received.
+
+    A request belongs to the last page load before it; those before the first are left out.
+    """
+    log = requests.dropDuplicates(["seq"]).select(
+        "seq",
+        F.coalesce(F.col("resource_type") == PAGE_LOAD_TYPE, F.lit(False)).alias("loads"),
+        F.coalesce(F.col("resource_type").isin(*DATA_CALL_TYPES), F.lit(False)).alias("calls"),
+        "url",
+    )
+    log = log.withColumn("own", F.when(F.col("loads"), F.col("seq")))
+    # Only a page load and a data call are asked for their URL later on.
+    log = log.withColumn("url", F.when(F.col("loads"), F.col("url")).when(F.col("calls"), F.substring_index("url", "?", 1)))
+    received = json_responses(responses).select("seq", "length")
+    return (
+        carry_forward(log, "seq", "own", "page")
+        .where("page IS NOT NULL")
+        .join(received, "seq", "left")
+        .groupBy(F.col("page").alias("seq"))
+        .agg(
+            F.max(F.when(F.col("loads"), F.col("url"))).alias("url"),
+            F.count_if(~F.col("loads")).alias("n_requests"),
+            F.count_if("calls").alias("data_calls"),
+            F.array_sort(F.collect_set(F.when(F.col("calls"), F.col("url")))).alias("endpoints"),
+            F.coalesce(F.sum(F.when(~F.col("loads"), F.col("length"))), F.lit(0)).cast("long").alias("json_chars"),
+        )
+    )
+
+
+def api_response_fields(responses: DataFrame) -> DataFrame:
+    """Per data endpoint, the fields of its JSON answers: path, type, in how many answers and how often.
+
+    Digits that are a whole part of an endpoint's path stand for ids and are written ``{id}``. Bodies that are not exactly one
+    JSON value are left out.
+    """
+    endpoint = F.regexp_replace(F.substring_index("url", "?", 1), r"(?<=/)(?<!://)[0-9]+(?=/|\z)", "{id}")
+    bodies = json_responses(responses).select(endpoint.alias("endpoint"), "body")
+    ship_package(responses.sparkSession)
+    found = bodies.mapInArrow(count_fields, "endpoint string, path string, type string, n_responses bigint, n_values bigint")
+    totals = [F.sum(c).alias(c) for c in ("n_responses", "n_values")]
+    return found.groupBy("endpoint", "path", "type").agg(*totals)
+
+
 def request_response_pairs(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each distinct request seq with its response's content type and body length."""
     reqs = requests.dropDuplicates(["seq"]).select("seq", "url", "resource_type", "method")
