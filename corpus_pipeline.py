@@ -46,7 +46,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if net is None:
         return docs
     # In one column, names among the documents' own can't clash with the prediction's.
-    found = language_id.predict(docs, net, [F.struct(*docs.columns).alias("doc")])
+    found = language_id.predict(docs.select(F.struct(*docs.columns).alias("doc")), net, ["doc"], "doc.text")
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 

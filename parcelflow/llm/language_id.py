@@ -14,9 +14,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from parcelflow.llm.columnar import map_batches, text_bytes
+from parcelflow.functions.pagepass import ship_package
+from parcelflow.llm.columnar import slices, text_bytes
+from parcelflow.session import configure
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -28,6 +29,7 @@ TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 4
 EPOCHS = 12
 HAS_LETTER = regex.compile(r"\p{L}")
+RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 @dataclass
@@ -153,6 +155,24 @@ def learn(df: DataFrame, text_col: str = "text", label_col: str = "lang", key_co
     return train(windows[first], labels, languages)
 
 
+def score_texts(net: ByteNetwork, texts: pa.Array) -> pa.Array:
+    """The language of each text and the mean probability of it over the text's windows."""
+    windows, rows = cut_windows(texts)
+    log_p = np.concatenate(
+        [np.zeros((0, len(net.languages)), np.float32)]
+        + [net.log_likelihoods(windows[i : i + 256]) for i in range(0, len(windows), 256)]
+    )
+    ends = np.concatenate([[0], np.cumsum(rows)])
+    total = np.concatenate([np.zeros((1, log_p.shape[1])), np.cumsum(log_p, 0, np.float64)])
+    best = np.argmax(total[ends[1:]] - total[ends[:-1]], 1)
+    sure = np.concatenate([np.zeros((1, log_p.shape[1])), np.cumsum(np.exp(log_p), 0, np.float64)])
+    score = (sure[ends[1:], best] - sure[ends[:-1], best]) / np.maximum(rows, 1)
+    known = np.array([t is not None and HAS_LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+    names = [net.languages[i] if k else UNKNOWN for i, k in zip(best, known)]
+    scores = np.clip(np.where(known, score, 0.0), 0, 1)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], fields=list(RESULT))
+
+
 def predict(df: DataFrame, net: ByteNetwork | None, keep: list[Column | str], text_col: str = "text") -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and ``score`` for each row.
 
@@ -163,28 +183,13 @@ def predict(df: DataFrame, net: ByteNetwork | None, keep: list[Column | str], te
     if net is None:
         return df.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = df.sparkSession.sparkContext.broadcast(net)
-    source = df.select(*keep, F.col(text_col).cast("string").alias("_text"))
-    names = source.columns[:-1]
-
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        net, texts = shared.value, batch.column(len(names))
-        windows, rows = cut_windows(texts)
-        log_p = np.concatenate(
-            [np.zeros((0, len(net.languages)), np.float32)]
-            + [net.log_likelihoods(windows[i : i + 256]) for i in range(0, len(windows), 256)]
-        )
-        ends = np.concatenate([[0], np.cumsum(rows)])
-        total = np.concatenate([np.zeros((1, log_p.shape[1])), np.cumsum(log_p, 0, np.float64)])
-        best = np.argmax(total[ends[1:]] - total[ends[:-1]], 1)
-        sure = np.concatenate([np.zeros((1, log_p.shape[1])), np.cumsum(np.exp(log_p), 0, np.float64)])
-        score = (sure[ends[1:], best] - sure[ends[:-1], best]) / np.maximum(rows, 1)
-        known = np.array([t is not None and HAS_LETTER.search(t) is not None for t in texts.to_pylist()], bool)
-        names_of = [net.languages[i] if k else UNKNOWN for i, k in zip(best, known)]
-        columns = [batch.column(i) for i in range(len(names))]
-        return pa.RecordBatch.from_arrays(
-            [*columns, pa.array(names_of, pa.string()), pa.array(np.clip(np.where(known, score, 0.0), 0, 1))],
-            names=[*names, "lang_pred", "score"],
-        )
-
-    schema = StructType([*source.schema.fields[:-1], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return map_batches(source, step, schema)
+    ship_package(configure(df.sparkSession))
+
+    def told(texts: pa.Array) -> pa.Array:
+        parts = [score_texts(shared.value, part.column(0)) for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]))]
+        return pa.concat_arrays(parts) if parts else pa.array([], RESULT)
+
+    # Only texts go to Python, and only what is told about them comes back.
+    found = F.arrow_udf(told, "struct<lang_pred: string, score: double>")
+    result = df.select(*keep, found(F.col(text_col).cast("string")).alias("_told"))
+    return result.select(*result.columns[:-1], "_told.lang_pred", "_told.score")
