@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.pagepass import ship_package
 from parcelflow.llm.columnar import stored
-from parcelflow.llm.links import components, local_labels
+from parcelflow.llm.links import local_labels
+from parcelflow.operators.groups import components
 
 LEADING = 6
 BLOCK = 8192

@@ -1,12 +1,8 @@
-"""Connected components of links between rows."""
+"""Connected components of links within a task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from parcelflow.llm.columnar import stored
 
 
 def local_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -23,27 +19,3 @@ def local_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             label = label[label]
         if (label == before).all():
             return label
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(``id``, ``component_id``) of every id that a link (``a``, ``b``) names; the smallest id names its component.
-
-    Stars are hung from ever smaller ids, alternately among an id's larger and smaller neighbours,
-    until each component is one star. Every round combines before it shuffles and is stored.
-    """
-    apart = lambda df: df.where("a > b").distinct()
-    links = stored(apart(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
-    seen = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = apart(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = stored(apart(smaller))
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == seen:
-            break
-        seen = now
-    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(roots)

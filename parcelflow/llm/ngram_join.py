@@ -13,16 +13,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.pagepass import ship_package
+from parcelflow.llm.blocks import deal, tiles
 from parcelflow.llm.columnar import map_batches, slices, stored
-from parcelflow.llm.links import components
 from parcelflow.llm.shingles import mixed, shingle_sets
 from parcelflow.operators.common import bounded_broadcast
+from parcelflow.operators.groups import components
 
 OTHER = np.uint64(0xA0761D6478BD642F)
+# Stands for the block before a document's first.
+FIRST = -(1 << 63)
 # Buckets of n-gram hashes in which frequent n-grams are told from rare ones.
 BUCKETS = 1 << 18
 # Sets and n-grams of a block in which links are counted; larger components have several blocks.
@@ -31,6 +34,8 @@ BLOCK_GRAMS = 1 << 18
 # Cells of an incidence matrix that is written out in full.
 CELLS = 1 << 22
 SET = ["n_shingles", "set_a", "set_b"]
+# Bits that tell most unlike sets apart before their n-grams are sent.
+SKETCH_BITS = 1024
 
 
 def crowded_buckets(docs: DataFrame, width: int) -> np.ndarray:
@@ -93,6 +98,48 @@ def document_sets(docs: DataFrame, width: int, with_text: bool = False) -> DataF
     return map_batches(docs, step, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint" + ", text string" * with_text)
 
 
+def sketches(docs: DataFrame, width: int) -> DataFrame:
+    """(``doc_id``, ``bits``): whether an odd number of a text's n-grams fall on each bit.
+
+    Two sets' bits differ in no more places than the sets differ in n-grams.
+    """
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts = shingle_sets(batch.column(1), width)
+        place = np.repeat(np.arange(len(counts)), counts) * SKETCH_BITS + (mixed(hashes + OTHER) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = np.bincount(place, minlength=len(counts) * SKETCH_BITS).astype(np.uint8) & 1
+        data = np.packbits(odd)
+        offsets = np.arange(len(counts) + 1, dtype=np.int32) * (SKETCH_BITS // 8)
+        bits = pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pa.RecordBatch.from_arrays([batch.column(0), bits], names=["doc_id", "bits"])
+
+    return map_batches(docs, step, "doc_id bigint, bits binary")
+
+
+def pairs_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of rows of one block and different components whose sizes and bits leave room for a link.
+
+    Rows are (``key``, ``doc_id``, ``component``, ``before``, ``n_shingles``, ``bits``). ``before`` is the block that a document
+    was in before this one, in one order for all; a pair with the same was compared there.
+    """
+
+    def compare(batches):
+        for part, same in tiles(batches):
+            doc, n, before = part["doc_id"], part["n_shingles"], part["before"]
+            differ = lambda x: x[:, None] != x[None, :]
+            same &= differ(part["component"]) & (differ(before) | (before == FIRST)[:, None])
+            same &= (doc[:, None] > doc[None, :]) & (np.minimum(n[:, None], n) * 100 >= np.maximum(n[:, None], n) * percent)
+            i, j = np.nonzero(same)
+            for at in range(0, len(i), 1 << 14):
+                a, b = i[at : at + (1 << 14)], j[at : at + (1 << 14)]
+                apart = np.bitwise_count(part["bits"][a] ^ part["bits"][b]).sum(1, dtype=np.int64)
+                near = apart * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+                if near.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], names=["a", "b"])
+
+    return deal(rows, "doc_id").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(``doc_id``, ``key``) for each block that a text belongs to."""
     crowded = crowded_buckets(docs, width)
@@ -258,31 +305,29 @@ def similar(
     # Dealt by key once, for the blocks' sizes as well as their members.
     keys = block_keys(docs.join(copies, "doc_id", "left_anti"), width, percent).repartition("key")
     blocks = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b"))
+    entries = stored(keys.join(blocks, "key").select("key", "doc_id", "b").distinct())
     # Each document first meets one other: of its blocks' first documents, the one that most blocks have.
     met = entries.where("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("blocks"))
     pairs = met.groupBy("a").agg(F.max(F.struct("blocks", (-F.col("b")).alias("b"))).alias("best"))
     pairs = pairs.select("a", (-F.col("best.b")).alias("b"), "best.blocks")
-    sizes = sets.select("doc_id", "n_shingles")
+    sizes = sets.select("doc_id", "n_shingles").distinct()
     size = lambda id_col, name: sizes.select(F.col("doc_id").alias(id_col), F.col("n_shingles").alias(name))
     pairs = pairs.join(size("a", "n_shingles"), "a").join(size("b", "x_n_shingles"), "b")
     # Other blocks that the two share may have another first document, so their number counts double here.
     links = stored(multiply(stored(pairs.where(may_link(2 * F.col("blocks"), percent)).select("a", "b")), docs, width, percent))
     joined = components(links)
 
-    # What is left are pairs within a block that no links join yet, and that share enough blocks for one.
+    # What is left are pairs within a block that no links join yet.
     later = entries.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    later = later.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    parts = later.groupBy("key", "part").agg(F.count("*").alias("rows"))
-    main = parts.groupBy("key").agg(F.max_by("part", F.struct("rows", "part")).alias("main"), F.count("*").alias("parts"))
-    later = later.join(main.where("parts > 1").drop("parts"), "key").join(sizes, "doc_id")
-    others = later.where("part != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n_shingles")])
-    once = (F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("x_doc_id"))
-    small, large = F.least("n_shingles", "x_n_shingles"), F.greatest("n_shingles", "x_n_shingles")
-    rest = others.join(later, (others["key"] == later["key"]) & (F.col("part") != F.col("x_part")) & once & (small * 100 >= large * percent))
-    pair = [F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")]
-    rest = rest.groupBy(*pair, small.alias("n_shingles"), large.alias("x_n_shingles")).agg(F.count("*").alias("blocks"))
-    rest = stored(rest.where(may_link(F.col("blocks"), percent)).select("a", "b"))
+    later = later.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    open_blocks = later.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
+    later = later.join(open_blocks.where("low < high").select("key", "rows"), "key")
+    # Large blocks come first in the order, as they have most pairs in common with others.
+    before = F.lag("key", 1, FIRST).over(Window.partitionBy("doc_id").orderBy(F.desc("rows"), "key"))
+    later = stored(later.select("key", "doc_id", "component", before.alias("before")))
+    needed = bounded_broadcast(later.select("doc_id").distinct())
+    bits = sketches(docs.join(needed, "doc_id", "left_semi"), width).distinct()
+    rest = stored(pairs_in_blocks(later.join(sizes, "doc_id").join(bits, "doc_id"), percent))
     if not rest.isEmpty():
         joined = components(links.union(multiply(rest, docs, width, percent)))
     result = member.join(joined.withColumnRenamed("id", "same"), "same", "left")

@@ -19,15 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.pagepass import ship_package
+from parcelflow.llm.blocks import PART, deal, tiles
 from parcelflow.llm.columnar import map_batches, stored
 from parcelflow.llm.shingles import LOWER, mixed
-from parcelflow.operators.common import bounded_broadcast
 
 PIECES = 3
-# Words that agree in two pieces and are compared in one task; more are cut into parts.
-PART = 4096
-# Rows of a matrix.
-TILE = 128
 LETTERS = r"A-Za-zÀ-ÿ"
 
 
@@ -121,61 +117,13 @@ def best_neighbours(near: np.ndarray, words: np.ndarray, counts: np.ndarray) ->
 
 
 def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares rows (key, low, high, part, piece, word, n) that come in the order of their first three columns.
-
-    Small blocks share a tile; a large one is compared tile by tile.
-    """
-    names = ["key", "low", "high", "part", "piece", "word", "n"]
-    held: list[np.ndarray] = []
-
-    def found(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, low, high, part, piece, word, n = rows
-        block = np.concatenate([[0], np.cumsum((key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))])
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        ends = np.append(starts[1:], len(block))
-        lone = ends - starts == 1
-        keep = ~np.repeat(lone, ends - starts)
-        key, low, high, part, piece, word, n, block = (x[keep] for x in (key, low, high, part, piece, word, n, block))
-        at = 0
-        while at < len(block):
-            stop = min(at + TILE, len(block))
-            if stop < len(block):  # ends with a whole block, or lies within a large one
-                edge = int(np.searchsorted(block, block[stop]))
-                stop = edge if edge > at else int(np.searchsorted(block, block[at], side="right"))
-            size = stop - at
-            tiles = [(at + i, min(at + i + TILE, stop)) for i in range(0, size, TILE)]
-            for x, (a, b) in enumerate(tiles):
-                for c, d in tiles[x:]:
-                    rows = np.unique(np.concatenate([np.arange(a, b), np.arange(c, d)]))
-                    same = block[rows][:, None] == block[rows][None, :]
-                    # Parts of a block that met before are not compared within themselves again.
-                    same &= (low[rows] == high[rows])[:, None] | (part[rows][:, None] != part[rows][None, :])
-                    if a != c:
-                        side = rows < b
-                        same &= side[:, None] != side[None, :]
-                    near = single_edits(word[rows], piece[rows], same)
-                    if near.any():
-                        i, times, best = best_neighbours(near, word[rows], n[rows])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(word[rows][i], pa.string()), pa.array(times), pa.array(n[rows][best]), pa.array(word[rows][best], pa.string())],
-                            names=["word", "n_near", "form_n", "form"],
-                        )
-            at = stop
-
-    for batch in batches:
-        columns = [np.array(c.to_pylist()) if name == "word" else c.to_numpy() for name, c in zip(names, batch.columns)]
-        held = [np.concatenate(x) for x in zip(held, columns)] if held else columns
-        if not len(held[0]):
-            continue
-        last = np.ones(len(held[0]), bool)
-        for column in held[:3]:
-            last &= column == column[-1]
-        cut = int(np.flatnonzero(~last)[-1]) + 1 if not last.all() else 0
-        if cut:
-            yield from found([c[:cut] for c in held])
-            held = [c[cut:] for c in held]
-    if held and len(held[0]):
-        yield from found(held)
+    """(``word``, ``n_near``, ``form_n``, ``form``) for each word of a tile that has neighbours there."""
+    for rows, same in tiles(batches):
+        near = single_edits(rows["word"], rows["piece"], same)
+        if near.any():
+            i, times, best = best_neighbours(near, rows["word"], rows["n"])
+            columns = [pa.array(rows["word"][i], pa.string()), pa.array(times), pa.array(rows["n"][best]), pa.array(rows["word"][best], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n_near", "form_n", "form"])
 
 
 def near_words(words: DataFrame, part_size: int = PART) -> DataFrame:
@@ -187,14 +135,7 @@ def near_words(words: DataFrame, part_size: int = PART) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pieces, pa.int64()), *own.columns], names=["key", "piece", "word", "n"])
 
     places = stored(map_batches(words.select("word", "n"), keyed, "key bigint, piece bigint, word string, n bigint"))
-    sizes = places.groupBy("key").agg(F.count("*").alias("size"))
-    large = stored(sizes.where(F.col("size") > part_size).select("key", F.ceil(F.col("size") / part_size).alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    cut = places.join(bounded_broadcast(large), "key", "left").withColumn("part", F.pmod(F.xxhash64("word"), parts))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    tasks = cut.select("key", low, high, "part", "piece", "word", "n").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    found = tasks.mapInArrow(compare_blocks, "word string, n_near bigint, form_n bigint, form string")
+    found = deal(places, "word", part_size).mapInArrow(compare_blocks, "word string, n_near bigint, form_n bigint, form string")
     # The commonest form; of equals the first by code points, as Spark compares strings by their bytes.
     top = found.groupBy("word", "form_n").agg(F.sum("n_near").alias("n_near"), F.min("form").alias("form"))
     best = F.max_by(F.struct("form", "form_n"), "form_n").alias("best")

@@ -18,7 +18,6 @@ from parcelflow.llm import (
     embedding_dedup,
     fingerprints,
     language_id,
-    links,
     ngram_join,
     packing,
     queries,
@@ -27,6 +26,7 @@ from parcelflow.llm import (
     token_counts,
 )
 from parcelflow.llm.suffix_arrays import common_prefixes, suffix_array
+from parcelflow.operators.groups import components
 
 # Made up for the tests: nulls, blanks, control strings, copies, repetitive and very long texts.
 ODD = [
@@ -172,7 +172,7 @@ def test_intervals_hold_every_pair(monkeypatch):
 
 def test_components_of_chains_and_rings(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(102, 100), (100, 101), (101, 102), (7, 7), (200, 150)]
-    found = {r.id: r.component_id for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    found = {r.id: r.component_id for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 150, 150: 150}
 
 
@@ -293,3 +293,15 @@ def test_piece_counts_match_greedy_search(docs, texts, none, byte_pieces):
         words = (text or "").split()
         assert found[i] == (len(words), sum(count("▁" + w) for w in words))
     assert token_counts.count_tokens(none, pieces).count() == 0
+
+
+def test_letters_on_one_form_are_compared_in_few_rows(spark):
+    # Made up: letters that share five sixths of their words and so just fail to link, but for every tenth, which has a near copy.
+    rng = random.Random(8)
+    form = [f"w{i}" for i in range(150)]
+    letters = [" ".join([*form, *(f"x{rng.random()}" for _ in range(30))]) for _ in range(600)]
+    letters += [" ".join([*t.split()[:-1], "last"]) for t in letters[::10]]
+    found = ngram_join.similar(spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string"), 1, 80)
+    component = {r.doc_id: (r.component_id, r.n_links) for r in found.collect()}
+    copies = {600 + k: k * 10 for k in range(60)}
+    assert component == {i: (copies.get(i, i), int(i in copies or i % 10 == 0 and i < 600)) for i in range(660)}
