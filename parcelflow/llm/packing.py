@@ -1,7 +1,8 @@
 """Pack documents into fixed-length token sequences beside their lexical neighbours.
 
-Documents are dealt into shards of a bounded number of tokens. Each shard holds a BM25 inverted
-index of its documents; the document at hand is the query, and its best unused neighbours
+Documents are dealt into shards of a bounded number of tokens by terms that they have in common: each document is
+marked with two of its terms, drawn so that rarer ones win more often and alike documents mostly draw the same. Each shard
+holds a BM25 inverted index of its documents; the document at hand is the query, and its best unused neighbours
 fill its window. The document that crosses a window's end opens the next one, so no window but
 a shard's last is short; that rest is cut into powers of two.
 """
@@ -15,18 +16,37 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.bpe import shared_vocabulary, vocabulary
 from parcelflow.llm.columnar import map_batches, ragged, stored
+from parcelflow.operators.common import bounded_broadcast
 
 WINDOW = 2048
 END_ID = 1
 # Tokens that one shard's index holds on average; bounds a task, not the corpus.
 SHARD_TOKENS = 2_000_000
+# Documents with a term in common are dealt further where they fill more than this fraction (1 in so many) of a shard.
+SPREAD = 8
 # Terms that at least one in so many of a shard's documents have are held as full rows of weights.
 COMMON = 8
 K1, B = 1.2, 0.75
 
 
+def drawn_terms(ids: np.ndarray, ends: np.ndarray, size: int) -> list[np.ndarray]:
+    """Two terms of each document: of its ids, those with the least of fixed random numbers.
+
+    A vocabulary has its frequent pieces first, so later ids get smaller numbers. Two documents draw the same term as often as
+    they share terms, weighted so.
+    """
+    drawn = []
+    for salt in (1, 2):
+        number = np.random.default_rng(salt).exponential(1 / np.log2(2 + np.arange(size)) ** 4)
+        order = np.argsort(number)
+        rank = np.empty(size, np.int32)
+        rank[order] = np.arange(size, dtype=np.int32)
+        drawn.append(order[np.minimum.reduceat(rank[ids], np.concatenate([[0], ends[:-1]]))] if len(ends) else np.zeros(0, np.int64))
+    return drawn
+
+
 def token_rows(df: DataFrame, tokenizer: str, id_col: str, text_col: str) -> DataFrame:
-    """(``doc_id``, ``n`` ids, ``ids`` as little-endian bytes) of every text, closed by :data:`END_ID`."""
+    """(``doc_id``, ``term``, ``second``, ``n`` ids, ``ids`` as little-endian bytes) of every text, closed by :data:`END_ID`."""
     spec = shared_vocabulary(df, tokenizer)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -35,14 +55,17 @@ def token_rows(df: DataFrame, tokenizer: str, id_col: str, text_col: str) -> Dat
         ends = np.cumsum(counts)
         ids = np.insert(ids, ends, END_ID).astype(id_type(vocab.size))
         data, width = ids.tobytes(), ids.itemsize
-        offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int64) * width
+        ends = ends + np.arange(1, len(ends) + 1)
+        offsets = np.concatenate([[0], ends]).astype(np.int64) * width
+        terms = [pa.array(t, pa.int32()) for t in drawn_terms(ids, ends, vocab.size)]
         packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts + 1, pa.int64()), packed.cast(pa.binary())], names=["doc_id", "n", "ids"]
+            [batch.column(0), *terms, pa.array(counts + 1, pa.int64()), packed.cast(pa.binary())],
+            names=["doc_id", "term", "second", "n", "ids"],
         )
 
     source = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return map_batches(source, step, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n bigint, ids binary")
+    return map_batches(source, step, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, term int, second int, n bigint, ids binary")
 
 
 def id_type(size: int) -> str:
@@ -136,6 +159,23 @@ def cuts(total: int, window: int) -> np.ndarray:
     return np.array([*at, total], np.int64)
 
 
+def in_shards(tokens: DataFrame, shards: int) -> DataFrame:
+    """Adds ``shard``. Documents that drew the same terms share one, unless they are too many for it.
+
+    Then they are dealt by their second term, and those with both in common by their content.
+    """
+    large = stored(tokens.select("term", "second", "n").groupBy("term", "second").agg(F.sum("n").alias("own")))
+    parts = lambda total: F.ceil(F.col(total) * SPREAD / SHARD_TOKENS)
+    by_term = large.groupBy("term").agg(F.sum("own").alias("all"))
+    by_term = by_term.select("term", parts("all").alias("of_term")).where("of_term > 1")
+    both = large.select("term", "second", parts("own").alias("of_both")).where("of_both > 1")
+    found = tokens.join(bounded_broadcast(by_term), "term", "left").join(bounded_broadcast(both), ["term", "second"], "left")
+    second = F.when(F.col("of_term").isNotNull(), F.pmod(F.xxhash64("second"), "of_term"))
+    content = F.when(F.col("of_both").isNotNull(), F.pmod(F.xxhash64("doc_id", "ids"), "of_both"))
+    place = F.xxhash64("term", F.coalesce(second, F.lit(-1)), F.coalesce(content, F.lit(-1)))
+    return found.withColumn("shard", F.pmod(place, F.lit(shards))).select("doc_id", "n", "ids", "shard")
+
+
 def pack(
     df: DataFrame, tokenizer: str, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -185,8 +225,7 @@ def pack(
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return (
-        # Rows that share an id, or have none, are spread by their content.
-        tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
+        in_shards(tokens, shards)
         .groupBy("shard")
         .applyInArrow(
             fill,
