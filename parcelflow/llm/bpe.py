@@ -25,7 +25,7 @@ from parcelflow.llm.columnar import map_batches, ragged
 
 WORD_END = "</w>"
 # Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 NEVER = np.int32(2**31 - 1)
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")

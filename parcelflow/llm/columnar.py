@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,17 @@ from parcelflow.session import checkpoint_dir, configure
 CHUNK_BYTES = 1 << 20
 
 
+def free_memory() -> None:
+    """Return what this worker process no longer uses to the machine; it would hold it for tasks to come.
+
+    Workers outlive their tasks, and a job of many stages has several of them on each machine.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Run ``step`` over ``df`` in slices of about :data:`CHUNK_BYTES`, partition by partition."""
     # The session's small Arrow batches bound what the JVM holds of the texts outside its heap.
@@ -25,6 +37,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch],
         for batch in batches:
             for part in slices(batch):
                 yield step(part)
+        free_memory()
 
     return df.mapInArrow(run, schema)
 

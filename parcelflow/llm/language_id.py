@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.pagepass import ship_package
-from parcelflow.llm.columnar import slices, text_bytes
+from parcelflow.llm.columnar import free_memory, slices, text_bytes
 from parcelflow.session import configure
 
 WINDOW = 256
@@ -187,6 +187,7 @@ def predict(df: DataFrame, net: ByteNetwork | None, keep: list[Column | str], te
 
     def told(texts: pa.Array) -> pa.Array:
         parts = [score_texts(shared.value, part.column(0)) for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]))]
+        free_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], RESULT)
 
     # Only texts go to Python, and only what is told about them comes back.

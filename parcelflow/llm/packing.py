@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.bpe import shared_vocabulary, vocabulary
-from parcelflow.llm.columnar import map_batches, ragged, stored
+from parcelflow.llm.columnar import free_memory, map_batches, ragged, stored
 from parcelflow.operators.common import bounded_broadcast
 
 WINDOW = 2048
@@ -208,6 +208,7 @@ def pack(
         size = np.diff(np.append(at, len(stream)))
         doc = np.searchsorted(ends, at, side="right")
         sequence = np.searchsorted(bounds, at, side="right") - 1
+        free_memory()
         data = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(at), [None, pa.py_buffer(np.append(at, len(stream)) * 4), pa.py_buffer(stream)]
         )

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.columnar import map_batches, ragged, stored, text_bytes
+from parcelflow.llm.columnar import free_memory, map_batches, ragged, stored, text_bytes
 from parcelflow.llm.shingles import LETTER, STEP, mixed
 from parcelflow.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -186,6 +186,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
     def sort_shard(key, table):
         found = repeats_in_shard(table, length)
+        free_memory()
         return found.append_column("part", pa.array(np.full(len(found), key[1].as_py())))
 
     found = stored(
