@@ -135,9 +135,43 @@ def pairs_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
                 apart = np.bitwise_count(part["bits"][a] ^ part["bits"][b]).sum(1, dtype=np.int64)
                 near = apart * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
                 if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], names=["a", "b"])
+                    a, b = a[near], b[near]
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b]), pa.array(n[a]), pa.array(n[b])], names=["a", "b", "n", "m"])
 
-    return deal(rows, "doc_id").mapInArrow(compare, "a bigint, b bigint").distinct()
+    return deal(rows, "doc_id").mapInArrow(compare, "a bigint, b bigint, n bigint, m bigint").distinct()
+
+
+def fine_sketch(hashes: np.ndarray) -> bytes:
+    """As :func:`sketches`, with at least two bits for each n-gram."""
+    size = 1 << int(2 * len(hashes) - 1).bit_length()
+    return np.packbits(np.bincount((mixed(hashes + OTHER) & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def by_fine_sketches(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``, ``n``, ``m``) of large sets that finer bits still allow."""
+
+    def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, counts = shingle_sets(batch.column(1), width)
+        bits = [fine_sketch(h) for h in np.split(hashes, np.cumsum(counts)[:-1])]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())], names=["id", "bits"])
+
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    bits = stored(map_batches(docs.join(bounded_broadcast(needed), "doc_id", "left_semi"), sketch, "id bigint, bits binary"))
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        apart = []
+        for x, y in zip(*(c.to_pylist() for c in batch.columns[4:6])):
+            x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+            # Twice as many bits fold into as many by adding their halves.
+            y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), 0)
+            apart.append(int(np.bitwise_count(x ^ y).sum()))
+        total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        near = np.array(apart, np.int64) * (100 + percent) <= total * (100 - percent)
+        return batch.select(["a", "b"]).filter(pa.array(near))
+
+    sides = pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a")
+    sides = sides.join(bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b").select("a", "b", "n", "m", "x", "y")
+    return map_batches(sides, compare, "a bigint, b bigint")
 
 
 def block_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -327,7 +361,10 @@ def similar(
     later = stored(later.select("key", "doc_id", "component", before.alias("before")))
     needed = bounded_broadcast(later.select("doc_id").distinct())
     bits = sketches(docs.join(needed, "doc_id", "left_semi"), width).distinct()
-    rest = stored(pairs_in_blocks(later.join(sizes, "doc_id").join(bits, "doc_id"), percent))
+    near = stored(pairs_in_blocks(later.join(sizes, "doc_id").join(bits, "doc_id"), percent))
+    large = F.col("n") + F.col("m") > SKETCH_BITS
+    finer = stored(by_fine_sketches(near.where(large), docs, width, percent))
+    rest = stored(near.where(~large).select("a", "b").union(finer))
     if not rest.isEmpty():
         joined = components(links.union(multiply(rest, docs, width, percent)))
     result = member.join(joined.withColumnRenamed("id", "same"), "same", "left")

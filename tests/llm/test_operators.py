@@ -305,3 +305,16 @@ def test_letters_on_one_form_are_compared_in_few_rows(spark):
     component = {r.doc_id: (r.component_id, r.n_links) for r in found.collect()}
     copies = {600 + k: k * 10 for k in range(60)}
     assert component == {i: (copies.get(i, i), int(i in copies or i % 10 == 0 and i < 600)) for i in range(660)}
+
+
+def test_long_texts_are_told_apart_by_finer_bits(spark):
+    # Made up: long texts on one form, of which two are near copies of others.
+    rng = random.Random(9)
+    form = [f"w{i}" for i in range(2000)]
+    texts = [" ".join([*form, *(f"x{rng.random()}" for _ in range(400))]) for _ in range(30)]
+    texts += [" ".join([*texts[0].split()[:-200], "new"]), texts[1] + " new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = spark.createDataFrame([(a, b, len(texts[a].split()), len(texts[b].split())) for a in range(32) for b in range(a)], "a long, b long, n long, m long")
+    assert sorted(map(tuple, ngram_join.by_fine_sketches(pairs, docs, 1, 80).collect())) == [(30, 0), (31, 1)]
+    found = {r.doc_id: r.component_id for r in ngram_join.similar(docs, 1, 80, count=False).collect()}
+    assert found == {**{i: i for i in range(30)}, 30: 0, 31: 1}
