@@ -118,12 +118,6 @@ def grid_vectors(df: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame
     return rows.where(F.size("v") == size).select("vec_id", F.transform("v", lambda c: F.floor(c * SCALE)).alias("x")), size
 
 
-def added(parts: DataFrame) -> np.ndarray:
-    """The sums of ``value`` at each ``place``; tasks have added up their rows before."""
-    rows = parts.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()
-    return rows["value"].to_numpy()
-
-
 def sums_of(vectors: DataFrame, size: int) -> np.ndarray:
     """The number of vectors ``x``, then the exact sum of each component."""
 
@@ -134,7 +128,8 @@ def sums_of(vectors: DataFrame, size: int) -> np.ndarray:
             total[1:] += matrix(batch.column(0), size).sum(0)
         yield pa.RecordBatch.from_pydict({"place": np.arange(size + 1), "value": total})
 
-    return added(vectors.select("x").mapInArrow(run, "place bigint, value bigint"))
+    parts = vectors.select("x").mapInArrow(run, "place bigint, value bigint")
+    return parts.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()["value"].to_numpy()
 
 
 def products_of(vectors: DataFrame, size: int, turned, width: int) -> np.ndarray:
@@ -147,9 +142,20 @@ def products_of(vectors: DataFrame, size: int, turned, width: int) -> np.ndarray
             for at in range(0, len(x), ROWS):
                 y = turned(x[at : at + ROWS]).astype(np.float64)
                 total += y.T @ y
-        yield pa.RecordBatch.from_pydict({"place": np.arange(width * width), "value": total.ravel()})
+        # A task sends each line of its matrix as one row.
+        yield lines(np.arange(width), total)
+
+    def add(key, table):
+        line = table["value"].combine_chunks().flatten().to_numpy().reshape(-1, width).sum(0)
+        return pa.Table.from_batches([lines(np.array([key[0].as_py()]), line[None])])
+
+    def lines(place: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(place) + 1, dtype=np.int32) * width
+        return pa.RecordBatch.from_arrays([pa.array(place), pa.ListArray.from_arrays(offsets, values.ravel())], names=["place", "value"])
 
-    return added(vectors.select("x").mapInArrow(run, "place bigint, value double")).reshape(width, width)
+    schema = "place bigint, value array<double>"
+    found = vectors.select("x").mapInArrow(run, schema).groupBy("place").applyInArrow(add, schema)
+    return np.stack(found.toPandas().sort_values("place")["value"].to_numpy())
 
 
 def fit(vectors: DataFrame, size: int, components: int) -> Whitening | None:
