@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.pagepass import ship_package
 from parcelflow.llm.bpe import shared_vocabulary, vocabulary
+from parcelflow.llm.columnar import map_batches
 
 BUDGET = 2048
 HISTORY = 512
@@ -102,6 +102,20 @@ class Conversation:
         return self.windows - 1, "".join(parts), loss, len(turns), again, sum(t[2] for t in turns)
 
 
+def turn_tokens(df: DataFrame, tokenizer: str) -> DataFrame:
+    """(``conv_id``, ``turn``, ``role``, ``text``, ``tokens``) of every turn; null roles and texts become empty."""
+    spec = shared_vocabulary(df, tokenizer)
+    filled = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")]
+    turns = df.select("conv_id", "turn", *filled)
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, tokens = vocabulary(spec.value).encode(batch.column("text").to_pylist())
+        return batch.append_column("tokens", pa.array(tokens, pa.int32()))
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in turns.schema)
+    return map_batches(turns, step, f"{kinds}, tokens int")
+
+
 def format_windows(df: DataFrame, tokenizer: str, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Training windows of conversations given as rows of (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -111,22 +125,15 @@ def format_windows(df: DataFrame, tokenizer: str, budget: int = BUDGET, history:
 
     Turns are taken by ``turn``, then role and text where numbers repeat; null roles and texts
     count as empty. A turn above the budget has a window of its own, with the system turn. No
-    rows give no windows, other columns are left out. All windows of a conversation lie in one
-    partition, in order; turns stream through it and are not collected.
+    rows give no windows, other columns are left out. Turns are tokenised where they are read, so
+    that a long conversation is spread over tasks. Its windows lie in one partition, in order;
+    turns stream through it and are not collected.
     """
-    ship_package(df.sparkSession)
-    spec = shared_vocabulary(df, tokenizer)
-    empty = F.lit("")
     turns = (
-        df.select(
-            "conv_id",
-            F.col("turn").alias("turn"),
-            F.coalesce(F.col("role"), empty).alias("role"),
-            F.coalesce(F.col("text"), empty).alias("text"),
-        )
+        turn_tokens(df, tokenizer)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select("conv_id", "role", "text")
+        .select("conv_id", "role", "text", "tokens")
     )
     kind = turns.schema["conv_id"].dataType.simpleString()
 
@@ -142,14 +149,12 @@ def format_windows(df: DataFrame, tokenizer: str, budget: int = BUDGET, history:
         key_type = pa.int64()
         for batch in batches:
             rows, key_type = [], batch.column(0).type
-            keys, roles, texts = (c.to_pylist() for c in batch.columns)
-            _, tokens = vocabulary(spec.value).encode(texts)
-            for key, role, text, n in zip(keys, roles, texts, tokens):
+            for key, role, text, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if current is None or key != at:
                     if current:
                         rows += [(at, *w) for w in current.close()]
                     current, at = Conversation(budget, history), key
-                rows += [(at, *w) for w in current.add(role, text, int(n))]
+                rows += [(at, *w) for w in current.add(role, text, n)]
             yield packed(rows, key_type)
         if current:
             yield packed([(at, *w) for w in current.close()], key_type)
