@@ -445,6 +445,11 @@ def city_price_summary(spark, base):
     return market.city_price_summary(priced_listings(spark, base))
 
 
+def market_cube(spark, base):
+    """Listings and mean prices by city, area band and price band, with subtotals over each."""
+    return market.market_cube(priced_listings(spark, base))
+
+
 def comparable_listings(spark, base):
     """What each listing should cost, judged by the five listings of its city closest in area."""
     return market.comparable_listings(priced_listings(spark, base))

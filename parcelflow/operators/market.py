@@ -19,6 +19,10 @@ SQUARE_FEET = {
 _UNIT = "|".join(r"[.\s\x1c-\x1f]*".join(unit) for unit in SQUARE_FEET)
 AREA_RE = rf"(?iU){_NUMBER}{_BLANK}({_UNIT})(?!\p{{L}})"
 
+# Where the bands of the market cube begin, in rupees and in square feet.
+PRICE_BANDS = (0, 2_500_000, 5_000_000, 10_000_000, 20_000_000, 50_000_000)
+AREA_BANDS = (0, 500, 1000, 1500, 2500, 5000)
+
 
 def _scaled(text: str, pattern: str, factors: dict[str, float]) -> F.Column:
     """The pattern's number times its unit's factor; NULL without a match."""
@@ -89,6 +93,33 @@ def city_price_summary(priced: DataFrame) -> DataFrame:
     return counts.join(wide, "city_id", "left")
 
 
+def _band(value: str, starts: tuple[int, ...]) -> F.Column:
+    """The start of the band that holds ``value``; NULL without a value or below the first band."""
+    band = F.lit(None).cast("long")
+    for start in starts:
+        band = F.when(F.col(value) >= start, F.lit(start).cast("long")).otherwise(band)
+    return band
+
+
+def market_cube(priced: DataFrame, areas: tuple[int, ...] = AREA_BANDS, prices: tuple[int, ...] = PRICE_BANDS) -> DataFrame:
+    """Listings and mean prices for each city, area band and price band, with all subtotals.
+
+    Bands are named by where they begin. ``all_cities``, ``all_areas`` and ``all_prices`` tell a subtotal's
+    empty key from an unknown area or price. Listings are first summed by cell, and only cells are summed again.
+    """
+    keys = {"city_id": "all_cities", "area_from": "all_areas", "price_from": "all_prices"}
+    rows = priced.select("city_id", _band("area_sqft", areas).alias("area_from"), _band("price_inr", prices).alias("price_from"), "price_inr", "price_per_sqft")
+    sums = {"listings": F.count("*"), "priced": F.count("price_inr"), "price": F.sum("price_inr"), "rated": F.count("price_per_sqft"), "rate": F.sum("price_per_sqft")}
+    cells = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in sums.items()])
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    cube = cells.cube(*keys).agg(*flags, *[F.sum(name).alias(name) for name in sums])
+    return cube.select(
+        *keys, *keys.values(), "listings", "priced",
+        F.try_divide("price", "priced").alias("mean_price_inr"),
+        F.try_divide("rate", "rated").alias("mean_price_per_sqft"),
+    )
+
+
 def consolidated_listings(structured: DataFrame, deep: DataFrame) -> DataFrame:
     """One row per listing that either crawl found: structured values first, gaps filled from the deep crawl."""
     key, named = ["city_id", "url"], ["city", "city_slug"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from itertools import product
 from statistics import median
 
 import pytest
@@ -51,6 +52,25 @@ def test_city_summary_counts_and_medians(spark):
     assert {tuple(r) for r in got.collect()} == {(1, "A", 3, 2, 1, 20.0, 5.0), (2, "B", 1, 0, 0, None, None)}
 
 
+def test_cube_subtotals_equal_separate_sums(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice([1, 1, 1, 2, None]), draw.choice([None, 0.0, 499.0, 500.0, 9e3]), draw.choice([None, 2.5e6, 4e6, 6e7])) for _ in range(200)]
+    priced = spark.createDataFrame(rows, "city_id int, area_sqft double, price_inr double").selectExpr("*", "try_divide(price_inr, area_sqft) AS price_per_sqft")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in market.market_cube(priced).collect()}
+    areas, prices = {None: None, 0.0: 0, 499.0: 0, 500.0: 500, 9e3: 5000}, {None: None, 2.5e6: 2500000, 4e6: 2500000, 6e7: 50000000}
+    want = {}
+    for city, area, price in rows:
+        for over in product([False, True], repeat=3):
+            key = tuple(None if o else v for o, v in zip(over, (city, areas[area], prices[price])))
+            want.setdefault((*key, *over), []).append((price, price / area if price and area else None))
+    assert got.keys() == want.keys()
+    for key, members in want.items():
+        known = [[v for v in values if v is not None] for values in zip(*members)]
+        means = [pytest.approx(sum(v) / len(v)) if v else None for v in known]
+        assert got[key] == (len(members), len(known[0]), *means)
+    assert market.market_cube(priced.where("false")).where("listings > 0").count() == 0
+
+
 def test_merged_listings_take_structured_values_first(spark):
     one = [(1, "A", "a", "both", "5", "N/A", None, "Rao"), (1, "A", "a", "left", None, None, None, None)]
     two = [(1, "A", "a", "both", "6", "Loc", "9 sqft", None), (2, "B", "b", "right", "7", "N/A", None, None)]
@@ -79,5 +99,6 @@ def test_market_jobs_cover_every_listing(spark, data_root):
     n = jobs.structured_listings(spark, base).count()
     assert jobs.priced_listings(spark, base).where("price_inr > 0").count() > 0
     assert jobs.city_price_summary(spark, base).groupBy().sum("listings").first()[0] == n
+    assert jobs.market_cube(spark, base).where("all_cities AND all_areas AND all_prices").first().listings == n
     assert jobs.consolidated_listings(spark, base).where("found_by <> 'deep'").count() == n
     assert jobs.listing_history(spark, base).where("valid_to <= valid_from").count() == 0
