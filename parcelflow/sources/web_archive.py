@@ -1,15 +1,17 @@
 """Read captured pages from web-archive (WARC) files.
 
-Each file is read by one task, record by record: a record states its length, so nothing in a page is taken for the
-start of another. After a damaged record the reader goes on at the next start of a record that it finds.
+Files are cut wherever a record may start, and one task puts a file's parts together again, record by record: a record
+states its length, so nothing in a page is taken for the start of another. After a damaged record the reader goes on at the
+next start of a record that it finds. A task holds one record at a time, not the file.
 """
 
 from __future__ import annotations
 
-import gzip
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -23,6 +25,8 @@ from parcelflow.session import configure
 PAGE_ID = "urn:capture:"
 RECORD_END = "\r\n\r\n"
 _END, _START = RECORD_END.encode(), b"WARC/1."
+# Files are cut here. No part of it repeats its beginning, so a reader that starts anywhere finds the same cuts.
+_CUT = b"\n" + _START
 _TIME = re.compile(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?Z")
 _STATUS = re.compile(rb"HTTP/\d(?:\.\d)? (\d{3})\b")
 SCHEMA = "page_id bigint, url string, status int, html string, fetched_at timestamp, file string, position bigint, reason string"
@@ -39,29 +43,62 @@ def headers_of(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.removeprefix(" ") for name, _, value in pairs}
 
 
-def records(data: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes | str]]:
-    """(position, headers, content) of each record; for a damaged one no headers and the reason."""
-    at = 0
-    while at < len(data):
-        head = data.find(_END, at)
+def records(parts: Iterable[bytes]) -> Iterator[tuple[int, dict[str, str] | None, bytes | str]]:
+    """(position, headers, content) of each record of a file that comes in parts; for a damaged one no headers and the reason."""
+    parts, data, at = iter(parts), bytearray(), 0
+
+    def reaches(size: int) -> bool:
+        while len(data) < size and (part := next(parts, None)) is not None:
+            data.extend(part)
+        return len(data) >= size
+
+    def find(mark: bytes, start: int = 0) -> int:
+        while (found := data.find(mark, start)) < 0:
+            start = max(start, len(data) - len(mark) + 1)
+            if not reaches(len(data) + 1):
+                break
+        return found
+
+    while reaches(1):
         try:
-            if not data.startswith(_START, at):
+            reaches(len(_START))
+            if not data.startswith(_START):
                 raise Damaged("no record starts here")
+            head = find(_END)
             if head < 0:
                 raise Damaged("header without an end")
-            headers = headers_of(data[at:head])
+            headers = headers_of(bytes(data[:head]))
             length = headers.get("content-length", "").strip()
             if not (length.isascii() and length.isdigit()):
                 raise Damaged("no content length")
             stop = head + len(_END) + int(length)
+            reaches(stop + len(_END))
             if data[stop : stop + len(_END)] != _END:
                 raise Damaged("content of another length")
-            yield at, headers, data[head + len(_END) : stop]
-            at = stop + len(_END)
+            yield at, headers, bytes(data[head + len(_END) : stop])
+            size = stop + len(_END)
         except Damaged as why:
             yield at, None, str(why)
-            following = data.find(_END + _START, at + 1)
-            at = following + len(_END) if following >= 0 else len(data)
+            following = find(_END + _START, 1)
+            size = following + len(_END) if following >= 0 else len(data)
+        del data[:size]
+        at += size
+
+
+def unpacked(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The parts of a file, decompressed if they are compressed with gzip, in one member or many."""
+    first = next(parts)
+    if first[:2] != b"\x1f\x8b":
+        yield first
+        yield from parts
+        return
+    member = zlib.decompressobj(31)
+    for part in (p for ps in ([first], parts) for p in ps):
+        while part:
+            yield member.decompress(part, 1 << 22)
+            part = member.unconsumed_tail
+            if member.eof:
+                part, member = member.unused_data, zlib.decompressobj(31)
 
 
 def page_of(headers: dict[str, str], block: bytes) -> tuple:
@@ -84,8 +121,7 @@ def page_of(headers: dict[str, str], block: bytes) -> tuple:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each response record of the files under ``path`` as a page, and each damaged record with its file, position and reason.
 
-    Other kinds of record give no row. Files may be compressed with gzip; positions then count uncompressed bytes. A file must fit
-    a task's memory, which the usual size of archive files, 1 GB at most, allows.
+    Other kinds of record give no row. Files may be compressed with gzip; positions then count uncompressed bytes.
     """
     ship_package(configure(spark))
     types = [pa.int64(), pa.string(), pa.int32(), pa.string(), pa.timestamp("us", "UTC"), pa.string(), pa.int64(), pa.string()]
@@ -95,28 +131,31 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(*batch.columns):
-                file, data, rows, size = file.as_py(), content.as_py(), [], 0
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                for position, headers, content in records(data):
-                    try:
-                        if headers is None:
-                            raise Damaged(content)
-                        if headers.get("warc-type", "").strip() != "response":
-                            continue
-                        rows.append((*page_of(headers, content), None, None, None))
-                        size += len(content)
-                    except Damaged as why:
-                        rows.append((*[None] * 5, file, position, str(why)))
-                    if size > 1 << 22:
-                        yield packed(rows)
-                        rows, size = [], 0
-                if rows:
+        cuts = ((file.as_py(), part.as_py()) for batch in batches for file, part in zip(*batch.columns))
+        rows, size = [], 0
+        for file, found in groupby(cuts, key=lambda cut: cut[0]):
+            parts = (part if i == 0 else _CUT + part for i, (_, part) in enumerate(found))
+            for position, headers, content in records(unpacked(parts)):
+                try:
+                    if headers is None:
+                        raise Damaged(content)
+                    if headers.get("warc-type", "").strip() != "response":
+                        continue
+                    rows.append((*page_of(headers, content), None, None, None))
+                    size += len(content)
+                except Damaged as why:
+                    rows.append((*[None] * 5, file, position, str(why)))
+                if size > 1 << 22 or len(rows) == 10_000:
                     yield packed(rows)
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(run, SCHEMA)
+                    rows, size = [], 0
+        if rows:
+            yield packed(rows)
+
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", _CUT.decode()).text(path)
+    # Ids rise within a block of a file, and blocks within the file.
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")]
+    parts = files.select(*place, F.col("value").cast("binary").alias("part"))
+    return parts.repartition("file").sortWithinPartitions("file", "block", "id").select("file", "part").mapInArrow(run, SCHEMA)
 
 
 def read_web_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
