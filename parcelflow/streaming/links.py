@@ -2,23 +2,23 @@
 
 Search pages and detail pages arrive in any order. New link keys are deduplicated in
 streaming state, so each (city, URL) is emitted once however often it is listed. Listings
-need both a link and a usable detail page: a custom stateful step keyed by URL holds
-whichever half came first until the other arrives, then emits the row once.
+need both a link and a usable detail page: a join of the two streams holds whichever half
+came first in state until the other arrives, then emits the row once.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parcelflow.config import CrawlConfig
 from parcelflow.functions.pagepass import page_pass
+from parcelflow.functions.text import nullif_empty
 from parcelflow.operators.captures import usable_condition
-from parcelflow.operators.common import bounded_broadcast
+from parcelflow.operators.common import BROADCAST_MAX_BYTES, data_bytes
 from parcelflow.operators.frontier import search_frontier
 from parcelflow.operators.pages import links_all
 from parcelflow.plans.structured import structured_page_fields
@@ -28,21 +28,23 @@ LINK_KEY_SCHEMA = "city_id bigint, url string"
 STREAM_LISTING_SCHEMA = (
     "city_id bigint, url string, page_no int, price string, location string, size string, contact string"
 )
-_STATE_SCHEMA = (
-    "has_detail boolean, detail_page_id bigint, price string, jsonld_location string, size string, "
-    "contact string, links string"
-)
-_EVENT_FIELDS = [
-    ("kind", "string"), ("city_id", "bigint"), ("page_no", "int"), ("order_id", "bigint"),
-    ("link_pos", "int"), ("name", "string"), ("page_id", "bigint"), ("price", "string"),
-    ("jsonld_location", "string"), ("size", "string"), ("contact", "string"),
-]
 
 
-def structured_search_urls(cities: DataFrame, conf: CrawlConfig) -> DataFrame:
-    """(url, city_id, page_no) of the structured frontier; small (cities x pages), broadcast."""
+def listed_links(captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig) -> DataFrame:
+    """Every link of the usable structured search pages, once per city that requested the page."""
     front = search_frontier(cities, conf, ["structured"]).select("url", "city_id", "page_no")
-    return bounded_broadcast(front)
+    search = with_capture_defaults(captures_stream).filter(F.col("url").isNotNull() & usable_condition())
+    if data_bytes(front) <= BROADCAST_MAX_BYTES:
+        front = F.broadcast(front)
+        search = search.join(front.select("url"), "url", "left_semi")
+    # With more search URLs than that, every page is parsed here: its links are sent to a join, never its HTML.
+    parsed = page_pass(search.select("page_id", "url", "fetched_at", "html"), ["jsonld"], keep=["page_id", "url", "fetched_at"])
+    links = parsed.select(
+        F.col("url").alias("page_url"), "page_id", "fetched_at", F.posexplode(links_all("objects")).alias("link_pos", "l")
+    )
+    return links.join(front, links["page_url"] == front["url"], "inner").select(
+        "city_id", F.col("l.url").alias("url"), "page_no", F.col("l.name").alias("name"), "page_id", "link_pos", "fetched_at"
+    )
 
 
 def new_link_keys(
@@ -54,121 +56,48 @@ def new_link_keys(
     ``forget_after`` (say ``"30 days"``) bounds the state instead: a key is remembered for
     that long after the capture that listed it, and may be emitted again later.
     """
-    front = structured_search_urls(cities, conf)
-    caps = with_capture_defaults(captures_stream).filter(F.col("url").isNotNull() & usable_condition())
-    search = caps.join(front.select("url"), "url", "left_semi").select("page_id", "url", "fetched_at", "html")
-    parsed = page_pass(search, ["jsonld"], keep=["page_id", "url", "fetched_at"])
-    links = parsed.select(
-        F.col("url").alias("page_url"), "fetched_at", F.explode(links_all("objects")).alias("l")
-    )
-    mapped = links.join(front, links["page_url"] == front["url"], "inner").select(
-        "city_id", F.col("l.url").alias("url"), "fetched_at"
-    )
+    mapped = listed_links(captures_stream, cities, conf).select("city_id", "url", "fetched_at")
     if forget_after is None:
         return mapped.dropDuplicates(["city_id", "url"]).select("city_id", "url")
     timed = mapped.withWatermark("fetched_at", forget_after)
     return timed.dropDuplicatesWithinWatermark(["city_id", "url"]).select("city_id", "url")
 
 
-def _event(kind: str, url, **values) -> F.Column:
-    cols = [F.lit(kind).alias("kind")]
-    for name, dtype in _EVENT_FIELDS[1:]:
-        v = values.get(name)
-        cols.append((v if v is not None else F.lit(None)).cast(dtype).alias(name))
-    return F.struct(url.alias("url"), *cols)
+def first_arrivals(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row for each of ``keys``, emitted once; of rows that arrive together, the first by ``order``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, most = None, 100_000
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            if held.num_rows >= most:
+                held = firsts(held)
+                most = max(most, 2 * held.num_rows)
+        if held is not None:
+            yield from firsts(held).to_batches(max_chunksize=10_000)
 
-def crawl_events(captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig) -> DataFrame:
-    """One event per usable detail capture and one per link on a usable search page.
+    def firsts(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in order])
+        numbered = table.select(keys).append_column("_row", pa.array(range(table.num_rows), pa.int64()))
+        return table.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"])
 
-    Every usable capture is parsed once; a capture of a frontier URL also yields its links,
-    once per city that requested the URL.
-    """
-    front = structured_search_urls(cities, conf).withColumnRenamed("url", "page_url")
-    fields = structured_page_fields(captures_stream).filter("usable")
-    joined = fields.join(front, fields["url"] == front["page_url"], "left")
-    detail = _event(
-        "detail",
-        F.col("url"),
-        page_id=F.col("page_id"),
-        price=F.col("price"),
-        jsonld_location=F.col("jsonld_location"),
-        size=F.col("size"),
-        contact=F.col("contact"),
-    )
-    link_events = F.transform(
-        F.when(F.col("city_id").isNotNull(), F.col("links")).otherwise(F.array()),
-        lambda link, i: _event(
-            "link",
-            link["url"],
-            city_id=F.col("city_id"),
-            page_no=F.col("page_no"),
-            order_id=F.col("page_id"),
-            link_pos=i,
-            name=link["name"],
-        ),
-    )
-    events = joined.select(F.explode(F.concat(F.array(detail), link_events)).alias("e"))
-    return events.select("e.*")
-
-
-def _advance(key, batches, state):
-    """Fold one URL's new events into its state and emit listings that became complete."""
-    (url,) = key
-    if state.exists:
-        has_detail, detail_id, price, loc, size, contact, links_json = state.get
-        links = json.loads(links_json)
-    else:
-        has_detail, detail_id, price, loc, size, contact, links = False, None, None, None, None, None, {}
-    for pdf in batches:
-        details = pdf[pdf["kind"] == "detail"]
-        if not has_detail and len(details):
-            first = details.sort_values("page_id").iloc[0]
-            has_detail = True
-            detail_id = int(first["page_id"])
-            price, loc, size, contact = (
-                None if pd.isna(first[c]) else first[c] for c in ("price", "jsonld_location", "size", "contact")
-            )
-        for row in pdf[pdf["kind"] == "link"].itertuples(index=False):
-            city = str(int(row.city_id))
-            order = [int(row.order_id), int(row.link_pos)]
-            held = links.get(city)
-            if held is None or (not held["emitted"] and order < held["order"]):
-                links[city] = {
-                    "order": order,
-                    "page_no": int(row.page_no),
-                    "name": None if pd.isna(row.name) else row.name,
-                    "emitted": False,
-                }
-    out = []
-    if has_detail:
-        for city, held in links.items():
-            if held["emitted"]:
-                continue
-            held["emitted"] = True
-            out.append(
-                {
-                    "city_id": int(city),
-                    "url": url,
-                    "page_no": held["page_no"],
-                    "price": price,
-                    "location": loc if loc else (held["name"] or None),
-                    "size": size,
-                    "contact": contact,
-                }
-            )
-    state.update((has_detail, detail_id, price, loc, size, contact, json.dumps(links)))
-    cols = ["city_id", "url", "page_no", "price", "location", "size", "contact"]
-    yield pd.DataFrame(out, columns=cols).astype({"city_id": "int64", "page_no": "int32"})
+    return rows.repartition(*keys).mapInArrow(run, rows.schema).dropDuplicates(keys)
 
 
 def streamed_listings(captures_stream: DataFrame, cities: DataFrame, conf: CrawlConfig) -> DataFrame:
     """Structured listings emitted as soon as a link and its usable detail page have both arrived."""
-    events = crawl_events(captures_stream, cities, conf)
-    return events.groupBy("url").applyInPandasWithState(
-        _advance,
-        outputStructType=STREAM_LISTING_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    links = listed_links(captures_stream, cities, conf).drop("fetched_at")
+    links = first_arrivals(links, ["city_id", "url"], ["page_id", "link_pos"]).select("city_id", "url", "page_no", "name")
+    pages = structured_page_fields(captures_stream).filter("usable")
+    pages = pages.select(F.col("url").alias("page_url"), "page_id", "price", "jsonld_location", "size", "contact")
+    pages = first_arrivals(pages, ["page_url"], ["page_id"])
+    return links.join(pages, links["url"] == pages["page_url"], "inner").select(
+        "city_id",
+        "url",
+        "page_no",
+        "price",
+        F.coalesce(nullif_empty("jsonld_location"), nullif_empty("name")).alias("location"),
+        "size",
+        "contact",
     )

@@ -215,3 +215,9 @@ def test_new_links_with_bounded_state_cover_the_same_keys(spark, data_root, tmp_
     got = read_output(spark, out, stream_links.LINK_KEY_SCHEMA).collect()
     assert len(got) == len(set(got))
     assert set(got) == set(jobs.distinct_links(spark, src).select("city_id", "url").collect())
+
+
+def test_streamed_listings_run_no_python_for_each_url(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    rows = stream_links.streamed_listings(stream_table(spark, src, "captures"), read_table(spark, src, "cities"), jobs.crawl_config(spark))
+    assert "FlatMapGroups" not in rows._jdf.queryExecution().analyzed().toString()
