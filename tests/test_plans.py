@@ -53,3 +53,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(status), IsNotNull(html), EqualTo(status,200), Not(EqualTo(html,))]" in plan
     assert "ReadSchema: struct<page_id:bigint,url:string,final_url:string,status:int,html:string,fetched_at:timestamp>" in plan
+
+
+def _times_read(df, part: str) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count(part)
+
+
+def test_lines_are_not_split_anew_for_each_line(spark, data_root):
+    """The contact rule looks at the line before; once for the value and once for the filter on it is enough."""
+    assert _times_read(jobs.keyword_contact(spark, os.path.join(data_root, "sf0.001")), "split(") <= 2
