@@ -7,6 +7,8 @@ import os
 import pytest
 
 from parcelflow import jobs
+from parcelflow.plans.deep import deep_page_fields
+from parcelflow.sources.tables import read_table
 
 CRAWL_JOBS = [
     "structured_listings", "deep_listings", "card_listings", "crawl_rejects", "recrawl_queue",
@@ -62,3 +64,9 @@ def _times_read(df, part: str) -> int:
 def test_lines_are_not_split_anew_for_each_line(spark, data_root):
     """The contact rule looks at the line before; once for the value and once for the filter on it is enough."""
     assert _times_read(jobs.keyword_contact(spark, os.path.join(data_root, "sf0.001")), "split(") <= 2
+
+
+def test_links_and_lines_are_worked_out_once_per_page(spark, data_root):
+    fields = deep_page_fields(read_table(spark, os.path.join(data_root, "sf0.001"), "captures"))
+    assert _times_read(fields, ".deep_items") == 1
+    assert _times_read(fields, "split(") <= 2
