@@ -7,6 +7,7 @@ import os
 import pytest
 
 from parcelflow import jobs
+from parcelflow.operators.common import spread_small_scan
 from parcelflow.plans.deep import deep_page_fields
 from parcelflow.sources.tables import read_table
 
@@ -70,3 +71,9 @@ def test_links_and_lines_are_worked_out_once_per_page(spark, data_root):
     fields = deep_page_fields(read_table(spark, os.path.join(data_root, "sf0.001"), "captures"))
     assert _times_read(fields, ".deep_items") == 1
     assert _times_read(fields, "split(") <= 2
+
+
+def test_larger_captures_get_more_tasks(spark, data_root):
+    captures = read_table(spark, os.path.join(data_root, "sf0.01"), "captures")
+    assert spread_small_scan(captures, "page_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_small_scan(captures, "page_id", task_bytes=20_000).rdd.getNumPartitions() > 4 * spark.sparkContext.defaultParallelism
