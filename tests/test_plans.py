@@ -77,3 +77,13 @@ def test_larger_captures_get_more_tasks(spark, data_root):
     captures = read_table(spark, os.path.join(data_root, "sf0.01"), "captures")
     assert spread_small_scan(captures, "page_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_small_scan(captures, "page_id", task_bytes=20_000).rdd.getNumPartitions() > 4 * spark.sparkContext.defaultParallelism
+
+
+def test_search_captures_are_found_where_search_urls_are_too_many_to_broadcast(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    want = jobs.resolved_search_pages(spark, base).collect()
+    monkeypatch.setattr(jobs, "BROADCAST_MAX_BYTES", 0)
+    found = jobs.search_captures(spark, base, read_table(spark, base, "cities"), jobs.crawl_config(spark), "deep")
+    for node in _nodes(_physical(found)):
+        assert node.getClass().getSimpleName() != "SortMergeJoinExec"
+    assert sorted(jobs.resolved_search_pages(spark, base).collect()) == sorted(want)
