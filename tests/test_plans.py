@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow import jobs
 from parcelflow.operators.common import spread_small_scan
+from parcelflow.operators.frontier import search_frontier
 from parcelflow.plans.deep import deep_page_fields
 from parcelflow.sources.tables import read_table
 
@@ -79,6 +81,14 @@ def test_larger_captures_get_more_tasks(spark, data_root):
     assert spread_small_scan(captures, "page_id", task_bytes=20_000).rdd.getNumPartitions() > 4 * spark.sparkContext.defaultParallelism
 
 
+def test_search_pages_of_one_city_are_listed_by_several_tasks(spark):
+    cities = spark.createDataFrame([(1, "Agra", 100_001)], "city_id bigint, city string, max_pages int")
+    pages = search_frontier(cities, jobs.crawl_config(spark), ["structured"])
+    assert sorted(r.page_no for r in pages.select("page_no").collect()) == list(range(1, 100_002))
+    shares = pages.groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) > 1 and max(r["count"] for r in shares) < 70_000
+
+
 def test_search_captures_are_found_where_search_urls_are_too_many_to_broadcast(spark, data_root, monkeypatch):
     base = os.path.join(data_root, "sf0.001")
     want = jobs.resolved_search_pages(spark, base).collect()
