@@ -318,3 +318,14 @@ def test_long_texts_are_told_apart_by_finer_bits(spark):
     assert sorted(map(tuple, ngram_join.by_fine_sketches(pairs, docs, 1, 80).collect())) == [(30, 0), (31, 1)]
     found = {r.doc_id: r.component_id for r in ngram_join.similar(docs, 1, 80, count=False).collect()}
     assert found == {**{i: i for i in range(30)}, 30: 0, 31: 1}
+
+
+def test_frequent_words_stay_remembered(word_bpe, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 20)
+    with open(word_bpe) as f:
+        vocabulary = bpe.WordBpe(f.read())
+    text = "often often often <|im_end|> " + " ".join(f"rare{i}" for i in range(30))
+    want = vocabulary.encode([text])[0].tolist()
+    vocabulary.encode(["other"])
+    assert "often" in vocabulary.known and "rare29" not in vocabulary.known
+    assert vocabulary.encode([text])[0].tolist() == want
